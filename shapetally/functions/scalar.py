@@ -54,7 +54,7 @@ def parse_day(text: Column | str, trim: bool = False) -> Column:
     if trim:
         raw = F.trim(raw)
     return F.when(
-        raw.rlike(DAY_TEXT_PATTERN), F.try_to_date(raw, F.lit("yyyy-M-d"))
+        raw.rlike(DAY_TEXT_PATTERN), F.try_to_date(raw, "yyyy-M-d")
     )
 
 

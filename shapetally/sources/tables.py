@@ -57,3 +57,21 @@ def load_sources(spark: SparkSession, source_dir: str) -> SourceTables:
 def load_control(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan a control table (``pull_request`` or ``backfill_range``)."""
     return table_scan(spark, table_path(source_dir, name), schemas.CONTROL_SCHEMAS[name])
+
+
+def stream_table(
+    spark: SparkSession, source_dir: str, name: str, schema: T.StructType
+) -> DataFrame:
+    """Read a table as a stream of its files, under its declared schema.
+
+    A table stored as a folder streams that folder; a table stored as a single
+    file streams its parent folder restricted to that file name.
+    """
+    location = table_path(source_dir, name)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if fs.getFileStatus(path).isDirectory():
+        return reader.parquet(location)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
