@@ -188,7 +188,7 @@ def insert_json_rows(
     parsed = json_rows.select(F.col(text_col).alias("record"), raw.alias("_m"))
     unknown = F.array_except(F.map_keys("_m"), F.array(*[F.lit(n) for n in fields]))
     typed = {
-        f.name: F.try_cast(F.try_element_at(F.col("_m"), F.lit(f.name)), f.dataType)
+        f.name: F.try_element_at(F.col("_m"), F.lit(f.name)).try_cast(f.dataType)
         if not isinstance(f.dataType, T.StringType)
         else F.try_element_at(F.col("_m"), F.lit(f.name))
         for f in schema.fields
