@@ -60,6 +60,15 @@ def fanout_safe_sum(
     return out
 
 
+def by_submission(rows: DataFrame, submission_col: str = "submission_id") -> DataFrame:
+    """Hash rows by submission so every per-submission aggregate needs no shuffle.
+
+    Ids are unique per submission, so no partition can hold more than its
+    share; the partition count is left to adaptive execution.
+    """
+    return rows.repartition(F.col(submission_col))
+
+
 def group_report(
     rows: DataFrame,
     group_cols: Sequence[str],
@@ -71,14 +80,16 @@ def group_report(
 ) -> DataFrame:
     """Distinct submissions and their once-per-key shape total per group.
 
-    Three partial aggregations, none distinct: (group, submission, answer)
-    fixes each key's value, (group, submission) folds a submission to one row,
-    and the group level counts those rows and sums their totals.  Every level
-    combines on the map side, so a hot group (one task holding a large share
-    of all submissions) reaches the last shuffle as one row per partition.
+    Three aggregations, none distinct: (group, submission, answer) fixes each
+    key's value, (group, submission) folds a submission to one row, and the
+    group level counts those rows and sums their totals.  The rows are hashed
+    once by submission id, which already clusters both lower levels, so only
+    the group level shuffles again -- after a map-side partial aggregation,
+    so a hot group (one task holding a large share of all submissions)
+    crosses that shuffle as one row per partition.
     """
     key_cols = [*extra_key_cols, submission_col, answer_col]
-    per_key = keyed_values(rows, group_cols, key_cols, value_col)
+    per_key = keyed_values(by_submission(rows, submission_col), group_cols, key_cols, value_col)
     per_submission = per_key.groupBy(*group_cols, submission_col).agg(
         F.sum("value").alias("_sub_total")
     )

@@ -46,8 +46,9 @@ def join_answers(submissions: DataFrame, answers: DataFrame) -> DataFrame:
 def join_shapes(df: DataFrame, shapes: DataFrame) -> DataFrame:
     """Left join shape rows on answer id and the submission's exact time.
 
-    Rows without an answer cannot match; they bypass the join instead of all
-    hashing to the one partition of the NULL key, and get a NULL shape.
+    Rows without an answer keep their row with a NULL shape.  The time is
+    part of the join key, so those rows still hash across partitions by their
+    timestamp rather than meeting in the partition of one NULL key.
     """
     right = shapes.select(
         F.col("answer_id").alias("_s_answer_id"),
@@ -58,14 +59,4 @@ def join_shapes(df: DataFrame, shapes: DataFrame) -> DataFrame:
     cond = (F.col("answer_id") == F.col("_s_answer_id")) & (
         F.col("timestamp") == F.col("_s_time")
     )
-    matched = (
-        df.where(F.col("answer_id").isNotNull())
-        .join(right, cond, "left")
-        .drop("_s_answer_id", "_s_time")
-    )
-    unanswered = (
-        df.where(F.col("answer_id").isNull())
-        .withColumn("shape_name", F.lit(None).cast("string"))
-        .withColumn("count", F.lit(None).cast("long"))
-    )
-    return matched.unionByName(unanswered)
+    return df.join(right, cond, "left").drop("_s_answer_id", "_s_time")

@@ -37,7 +37,7 @@ from shapetally.functions.scalar import (
     key_fingerprint,
     reporting_date,
 )
-from shapetally.operators.aggregates import group_report, keyed_values
+from shapetally.operators.aggregates import by_submission, group_report, keyed_values
 from shapetally.operators.filters import (
     COUNTED_STATES,
     conform_report,
@@ -299,7 +299,7 @@ def report_detail(
     group = ["project_id", "reporting_day", "task_id", "task_string_id"]
     keys = ["submission_id", "answer_id", "shape_name"]
     value = F.coalesce(F.col("count"), F.lit(0))
-    per_key = rows.groupBy(*group, *keys).agg(
+    per_key = by_submission(rows).groupBy(*group, *keys).agg(
         F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.max("count").alias("_raw")
     )
     conflict = F.raise_error(
@@ -349,7 +349,9 @@ def project_day_summary(
     )
     rows = shape_rows(tables, scope, subs, start, end)
     group = ["project_id", "reporting_day", "ordinal"]
-    per_key = keyed_values(rows, group, ["task_id", "submission_id", "answer_id", "shape_name"], "count")
+    per_key = keyed_values(
+        by_submission(rows), group, ["task_id", "submission_id", "answer_id", "shape_name"], "count"
+    )
     per_submission = per_key.groupBy(*group, "submission_id", "task_id").agg(
         F.sum("value").alias("_sub_total")
     )
@@ -409,7 +411,7 @@ def shape_key_fingerprint(
     end = day + dt.timedelta(days=1)
     subs = counted_submissions(tables, scope, day, end, ordinal=int(step))
     rows = shape_rows(tables, scope, subs, day, end)
-    keys = rows.select("task_id", "submission_id", "answer_id", "shape_name").distinct()
+    keys = by_submission(rows).select("task_id", "submission_id", "answer_id", "shape_name").distinct()
     text = composite_key("task_id", "submission_id", "answer_id", "shape_name")
     keyed = keys.withColumn("key_text", text)
     high, low = key_fingerprint("key_text")
