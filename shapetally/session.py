@@ -8,9 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins from the
 # sizes it measures (broadcasting only sides that prove small), splits skewed
-# partitions and coalesces small ones.
+# partitions and coalesces small ones.  Runtime bloom filters let a selective
+# side (one day's submissions) prune the scan of a large one (all tasks)
+# before it is shuffled.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
