@@ -99,19 +99,22 @@ def approx_daily_submission_counts(
     project_ids: Iterable[int] | None,
     start: dt.date | str | None,
     end: dt.date | str | None,
-    relative_sd: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
     """Approximate distinct counted submissions and tasks per project and day.
 
-    HyperLogLog++ sketches merge map-side and need no shuffle of the ids
-    themselves, so long ranges over large tables stay cheap.  At the default
-    1% standard error, 5% is five standard errors.
+    Each group keeps a mergeable HyperLogLog sketch (Apache DataSketches).  A
+    sketch stays a short exact list while its group is small and grows to at
+    most ``2**lg_config_k`` registers, so map-side partial sketches stay
+    compact even when every task touches every (project, day) group, and the
+    ids themselves are never shuffled.  At ``lg_config_k=14`` the relative
+    standard error is about 0.8%, putting a 5% bound at some six errors.
     """
     scope = ReportScope.of(project_ids)
     subs = counted_submissions(tables, scope, _as_date(start), _as_date(end))
     out = subs.groupBy("project_id", "reporting_day").agg(
-        F.approx_count_distinct("submission_id", relative_sd).alias("submissions"),
-        F.approx_count_distinct("task_id", relative_sd).alias("tasks"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("submission_id", lg_config_k)).alias("submissions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("task_id", lg_config_k)).alias("tasks"),
     )
     return out.select(
         F.col("project_id").cast("long").alias("project_id"),
