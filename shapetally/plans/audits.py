@@ -66,18 +66,35 @@ def shape_timestamp_mismatch_audit(tables: SourceTables) -> DataFrame:
 
 
 def _orphans(name: str, referring: DataFrame, ref_col: str, target: DataFrame, key: str) -> DataFrame:
-    refs = referring.select(F.col(ref_col).alias("_v")).where(F.col("_v").isNotNull())
-    # Targets are folded to distinct keys on the map side before the join.
-    keys = target.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    flagged = refs.join(
-        keys.withColumn("_hit", F.lit(True)), F.col("_v") == F.col("_k"), "left"
+    """Rows and distinct values of ``ref_col`` that match no ``key`` of ``target``.
+
+    References are counted per value first (combined map-side), so a value
+    carried by a large share of all rows crosses the shuffle as one row per
+    partition; the join then pairs distinct values with distinct keys.
+    """
+    refs = (
+        referring.where(F.col(ref_col).isNotNull())
+        .groupBy(F.col(ref_col).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    keys = (
+        target.where(F.col(key).isNotNull())
+        .select(F.col(key).alias("_k"))
+        .distinct()
+        .withColumn("_hit", F.lit(True))
     )
+    flagged = refs.join(keys, F.col("_v") == F.col("_k"), "left")
     missing = F.col("_hit").isNull()
     return flagged.agg(
-        F.count(F.lit(1)).alias("referencing_rows"),
-        F.count(F.when(missing, F.lit(1))).alias("orphan_rows"),
-        F.count_distinct(F.when(missing, F.col("_v"))).alias("orphan_values"),
-    ).select(F.lit(name).alias("reference"), "referencing_rows", "orphan_rows", "orphan_values")
+        F.sum("_n").alias("referencing_rows"),
+        F.sum(F.when(missing, F.col("_n"))).alias("orphan_rows"),
+        F.count(F.when(missing, F.lit(1))).alias("orphan_values"),
+    ).select(
+        F.lit(name).alias("reference"),
+        F.coalesce(F.col("referencing_rows"), F.lit(0)).alias("referencing_rows"),
+        F.coalesce(F.col("orphan_rows"), F.lit(0)).alias("orphan_rows"),
+        "orphan_values",
+    )
 
 
 def orphan_reference_audit(tables: SourceTables) -> DataFrame:
@@ -109,9 +126,13 @@ def shape_count_conflicts(tables: SourceTables) -> DataFrame:
     """Shape keys carrying two or more different counts (NULL read as 0)."""
     value = F.coalesce(F.col("count"), F.lit(0))
     keys = ["answer_id", "submission_date", "shape_name"]
-    # Fold repeats to distinct (key, value) pairs first; only keys whose
-    # values disagree survive the second, much smaller aggregation.
-    pairs = tables.answer_to_shape.select(*keys, value.alias("_v")).distinct()
+    # Hash by answer once: both the distinct (key, value) pairs and the
+    # per-key counts are then computed without another shuffle.
+    pairs = (
+        tables.answer_to_shape.select(*keys, value.alias("_v"))
+        .repartition(F.col("answer_id"))
+        .distinct()
+    )
     return (
         pairs.groupBy(*keys)
         .agg(

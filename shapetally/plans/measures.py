@@ -24,9 +24,13 @@ def fixed_point_shape_total(shapes: DataFrame, measure: Column | None = None) ->
     cannot change the result.
     """
     v = measure if measure is not None else eighths("count")
-    triples = shapes.select(
-        "answer_id", "submission_date", "shape_name", v.alias("_v")
-    ).distinct()
+    # Hashed by answer once, the distinct triples and the per-answer sum need
+    # no second shuffle.
+    triples = (
+        shapes.select("answer_id", "submission_date", "shape_name", v.alias("_v"))
+        .repartition(F.col("answer_id"))
+        .distinct()
+    )
     return triples.groupBy("answer_id").agg(
         (F.sum(fixed_point("_v", SCALE)) / F.lit(float(10**SCALE))).alias("shape_total")
     ).select(F.col("answer_id").cast("long").alias("answer_id"), F.col("shape_total").cast("double"))
