@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     location = spark.conf.get("spark.checkpoint.dir", None)
     if not location:
         location = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not location:
+        location = spark.sparkContext.getCheckpointDir()
     if not location:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by the cluster"

@@ -60,6 +60,16 @@ def _check_target_schema(spark: SparkSession, target: str, schema: T.StructType)
         )
 
 
+def _by_partition(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    Without it every writing task emits one file per partition value it holds
+    (tasks x days small files).  ``rebalance`` lets adaptive execution split a
+    partition value that is too large across several tasks.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def read_table(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """Read a report table under its declared schema; empty if it does not exist."""
     if not path_exists(spark, target):
@@ -91,10 +101,10 @@ def guarded_load(
     rows = stored.count()
     if rows == 0:
         return LoadResult(rows=0, skipped=True, data=stored)
-    writer = stored.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+        _by_partition(stored, list(partition_by)).write.mode(mode).partitionBy(*partition_by).parquet(target)
+    else:
+        stored.write.mode(mode).parquet(target)
     return LoadResult(rows=rows, skipped=False, data=stored)
 
 
@@ -131,22 +141,25 @@ def replace_days(
     days: DataFrame,
     schema: T.StructType,
     day_col: str = "submission_date",
+    materialize: bool = True,
 ) -> LoadResult:
     """Replace the requested days of a day-partitioned table, and only those.
 
     Days with new rows are rewritten by a dynamic partition overwrite; a
     requested day that now has no rows is overwritten with an empty file set,
     so no stale rows survive.  Days not requested are untouched and a rerun
-    leaves the same stored rows.
+    leaves the same stored rows.  ``materialize=False`` skips the checkpoint
+    for a frame that is already stored data.
     """
     spark = df.sparkSession
     conformed = enforce_schema(df, schema)
     _check_target_schema(spark, target, schema)
-    stored = conformed.checkpoint(eager=True)
+    stored = conformed.checkpoint(eager=True) if materialize else conformed
     rows = stored.count()
     if rows:
         (
-            stored.write.mode("overwrite")
+            _by_partition(stored, [day_col])
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(day_col)
             .parquet(target)

@@ -45,9 +45,9 @@ def intake_submissions(
                 .select("id")
             )
             fresh = fresh.join(stored_ids, "id", "left_anti")
-        fresh.select(*STORE_SCHEMA.fieldNames()).write.mode("append").partitionBy(
-            "reporting_day"
-        ).parquet(store)
+        fresh.select(*STORE_SCHEMA.fieldNames()).hint("rebalance", "reporting_day").write.mode(
+            "append"
+        ).partitionBy("reporting_day").parquet(store)
 
     writer = submissions.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer

@@ -21,7 +21,7 @@ from shapetally.functions.scalar import format_day
 from shapetally.operators.filters import ingestion_stamp
 from shapetally.plans.reports import ReportScope, backfill_report
 from shapetally.plans.requests import validate_requests
-from shapetally.sinks.writers import append_load, read_table, replace_days
+from shapetally.sinks.writers import append_load, enforce_schema, read_table, replace_days
 from shapetally.sources.tables import SourceTables
 
 
@@ -50,13 +50,19 @@ REJECTED_SCHEMA = "message_id string, publish_time timestamp_ntz, reason string,
 def load_step_days(
     report: DataFrame, pairs: DataFrame, tables: StepTables, steps: Iterable[int] = (1, 2)
 ) -> int:
-    """Replace each (day, step) of ``pairs`` in that step's table; return rows written."""
-    stamped = ingestion_stamp(report)
+    """Replace each (day, step) of ``pairs`` in that step's table; return rows written.
+
+    The report is computed once and stored with ``checkpoint()``; each step's
+    load then reads its share of the stored rows.
+    """
+    stamped = enforce_schema(ingestion_stamp(report), schemas.STORED_STEP_REPORT).checkpoint(eager=True)
     written = 0
     for step in steps:
         rows = stamped.where(F.col("step") == F.lit(int(step))).drop("step")
         days = pairs.where(F.col("step") == F.lit(int(step))).select("day")
-        result = replace_days(rows, tables.step_table(step), days, schemas.STORED_REPORT)
+        result = replace_days(
+            rows, tables.step_table(step), days, schemas.STORED_REPORT, materialize=False
+        )
         written += result.rows
     return written
 
