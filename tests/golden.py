@@ -1,4 +1,4 @@
-"""A small hand-checked fixture of the five source tables.
+"""A small hand-checked fixture of the five source tables, made up for the tests.
 
 Each row exercises one counting rule; the expected report rows were worked out
 by hand from those rules.

@@ -13,7 +13,6 @@ from shapetally.functions.scalar import count_distinct_if
 from shapetally.operators import aggregates, ordering
 from shapetally.plans import progress, reports
 from shapetally.sources.tables import load_sources
-from tests import golden
 
 
 def test_fanout_safe_sum_counts_each_key_once(spark):

@@ -23,6 +23,7 @@ def _request(spark, rows):
 
 
 def test_validation_reasons(spark):
+    # Made-up requests, most of them deliberately malformed.
     rows = [
         ("m1", T0, "Date", ("2021-11-13", "1")),
         ("m1", T0, "Date", ("2021-11-13", "1")),  # redelivered copy

@@ -132,6 +132,7 @@ def test_json_insert_rejects_batch_with_bad_row(spark, tables, scratch):
 def test_json_insert_reports_unknown_and_malformed(spark, scratch):
     target = f"{scratch}/t"
     writers.reset_table(spark, target, schemas.REPORT)
+    # Made-up records: an unknown field and text that is not JSON.
     frame = spark.createDataFrame([('{"colour": "red"}',), ("{not json",)], "value string")
     errors, _ = writers.insert_json_rows(frame, target, schemas.REPORT)
     reasons = sorted(r["error"] for r in errors.collect())
