@@ -21,6 +21,27 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def cluster_conf(
+    input_bytes: int,
+    partition_bytes: int = 256 * 1024**2,
+    minimum_partitions: int = 200,
+) -> dict[str, str]:
+    """Partition sizing for a run over ``input_bytes`` of source data.
+
+    The initial shuffle partition count keeps each partition near
+    ``partition_bytes`` even if a shuffle carried all input, so sort and hash
+    buffers fit executor memory without spilling; adaptive execution then
+    coalesces partitions that turn out smaller.  Scans split files at the same
+    size.
+    """
+    partitions = max(minimum_partitions, -(-int(input_bytes) // int(partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "shapetally",
