@@ -124,6 +124,22 @@ def _step_report(pairs: str) -> str:
 
 BACKFILL_REPORT_SQL = _step_report(_BACKFILL_PAIRS)
 
+_ALL_DAYS_BOTH_STEPS = """
+    SELECT DISTINCT CAST(s.timestamp - INTERVAL 210 MINUTE AS DATE) AS day, o.step
+    FROM submission s, (SELECT 1 AS step UNION ALL SELECT 2) o
+"""
+
+STEP_PAIR_REPORT_SQL = f"""
+    WITH per_step AS ({_step_report(_ALL_DAYS_BOTH_STEPS)})
+    SELECT project_id, submission_date, task_id, shape_type,
+           MAX(CASE WHEN step = 1 THEN last_submission_count END) AS step1_submission_count,
+           MAX(CASE WHEN step = 1 THEN last_submission_shape_count END) AS step1_shape_count,
+           MAX(CASE WHEN step = 2 THEN last_submission_count END) AS step2_submission_count,
+           MAX(CASE WHEN step = 2 THEN last_submission_shape_count END) AS step2_shape_count
+    FROM per_step
+    GROUP BY ALL
+"""
+
 BACKFILL_ROW_COUNTS_SQL = f"""
     SELECT CAST(q.step AS INTEGER) AS step, q.day,
            CAST(COUNT(r.step) AS BIGINT) AS row_count
@@ -384,6 +400,7 @@ BY_JOB: dict[str, str] = {
     "step_calendar": STEP_CALENDAR_SQL,
     "backfill_report": BACKFILL_REPORT_SQL,
     "backfill_row_counts": BACKFILL_ROW_COUNTS_SQL,
+    "step_pair_report": STEP_PAIR_REPORT_SQL,
     "top_report_rows": TOP_REPORT_ROWS_SQL,
     "report_detail": REPORT_DETAIL_SQL,
     "project_day_summary": PROJECT_DAY_SUMMARY_SQL,

@@ -78,6 +78,17 @@ def range_report(
     return reports.range_report(load_sources(spark, source_dir), project_ids, start, end)
 
 
+def step_pair_report(
+    spark: SparkSession,
+    source_dir: str,
+    project_ids: Iterable[int] | None = None,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+) -> DataFrame:
+    """Step 1 and step 2 daily reports side by side per project, day, task and shape."""
+    return reports.step_pair_report(load_sources(spark, source_dir), project_ids, start, end)
+
+
 def step_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """The backfill windows expanded to one row per window and day."""
     return expand_calendar(load_control(spark, source_dir, "backfill_range"))

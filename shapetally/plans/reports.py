@@ -424,3 +424,52 @@ def shape_key_fingerprint(
         high.alias("hash_hi"),
         low.alias("hash_lo"),
     )
+
+
+def step_pair_report(
+    tables: SourceTables,
+    project_ids: Iterable[int] | None,
+    start: dt.date | str | None,
+    end: dt.date | str | None,
+    scope: ReportScope | None = None,
+) -> DataFrame:
+    """Step 1 and step 2 daily reports side by side, one row per report key.
+
+    For every (project, reporting day, task reference, shape type) that either
+    step reports, the step-1 and step-2 submission and shape counts, each
+    computed by the daily step report's rules (NULL where that step has no
+    row).  Both steps come from one scan and one aggregation; the steps are
+    then folded into columns by a second, small aggregation over report rows.
+    """
+    scope = scope or ReportScope.of(project_ids)
+    start, end = _as_date(start), _as_date(end)
+    subs = counted_submissions(tables, scope, start, end, with_ordinal=True).where(
+        F.col("ordinal").isin(1, 2)
+    )
+    rows = shape_rows(tables, scope, subs, start, end)
+    per_step = _report(rows, extra_group=["ordinal"])
+
+    def pick(step: int, measure: str) -> F.Column:
+        return F.max(F.when(F.col("ordinal") == step, F.col(measure)))
+
+    side_by_side = per_step.groupBy(*REPORT_GROUP).agg(
+        pick(1, "submissions").alias("step1_submission_count"),
+        pick(1, "shapes").alias("step1_shape_count"),
+        pick(2, "submissions").alias("step2_submission_count"),
+        pick(2, "shapes").alias("step2_shape_count"),
+    )
+    return side_by_side.select(
+        F.col("project_id").cast("string").alias("project_id"),
+        F.col("reporting_day").alias("submission_date"),
+        F.col("task_string_id").alias("task_id"),
+        F.col("shape_name").alias("shape_type"),
+        *[
+            F.col(c).cast("long").alias(c)
+            for c in (
+                "step1_submission_count",
+                "step1_shape_count",
+                "step2_submission_count",
+                "step2_shape_count",
+            )
+        ],
+    )

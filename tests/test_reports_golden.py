@@ -116,3 +116,17 @@ def test_repeated_input_rows_change_nothing(spark):
     )
     out = reports.daily_step_report(doubled, [1, 2], "2021-11-13", 1)
     assert golden.rows(out) == golden.EXPECTED_STEP1
+
+
+def test_step_pair_report(tables):
+    out = reports.step_pair_report(tables, [1, 2], "2021-11-13", "2021-11-14")
+    got = {tuple(r) for r in out.collect()}
+    day = dt.date(2021, 11, 13)
+    assert got == {
+        ("1", day, "A", "box", 2, 10, 1, 5),
+        ("1", day, "A", None, 1, None, None, None),
+        ("1", day, "A", "polygon", 1, 2, None, None),
+        ("1", day, "B", None, 2, None, None, None),
+        ("1", day, "E", "line", 1, None, None, None),
+        ("1", day, "E", "point", 1, None, None, None),
+    }
