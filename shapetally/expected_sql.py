@@ -12,6 +12,7 @@ run both and compare.
 from __future__ import annotations
 
 from shapetally.jobs import DEFAULT_DAY, DEFAULT_STEP
+from shapetally.schemas import SOURCE_SCHEMAS
 
 _STATES = "('acknowledged', 'approved', 'completed', 'delivered', 'in progress')"
 _DAY = "CAST(s.timestamp - INTERVAL 210 MINUTE AS DATE)"
@@ -387,6 +388,35 @@ BACKFILL_REQUESTS_PUBLISH_SQL = f"""
     FROM ({STEP_CALENDAR_SQL})
 """
 
+_DECLARED = ", ".join(
+    f"('{table}', '{field.name}', '{field.dataType.simpleString().upper()}')"
+    for table, schema in SOURCE_SCHEMAS.items()
+    for field in schema.fields
+)
+
+# DuckDB names its types differently; a zone-free Parquet timestamp is its
+# TIMESTAMP, a zoned one TIMESTAMP WITH TIME ZONE.
+SOURCE_SCHEMA_CHECK_SQL = f"""
+    WITH declared(table_name, column_name, declared_type) AS (VALUES {_DECLARED}),
+    found AS (
+        SELECT table_name, column_name,
+               CASE data_type
+                 WHEN 'INTEGER' THEN 'INT'
+                 WHEN 'VARCHAR' THEN 'STRING'
+                 WHEN 'TIMESTAMP' THEN 'TIMESTAMP_NTZ'
+                 WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'TIMESTAMP'
+                 ELSE data_type
+               END AS found_type
+        FROM information_schema.columns
+    )
+    SELECT d.table_name, d.column_name, d.declared_type, f.found_type,
+           CASE WHEN f.found_type IS NULL THEN 'missing'
+                WHEN f.found_type = d.declared_type THEN 'ok'
+                ELSE 'mismatch' END AS status
+    FROM declared d
+    LEFT JOIN found f ON f.table_name = d.table_name AND f.column_name = d.column_name
+"""
+
 SUBMISSION_STREAM_INTAKE_SQL = """
     SELECT DISTINCT id, project_id, task_id, task_string_id, step_id, round, timestamp,
            CAST(timestamp - INTERVAL 210 MINUTE AS DATE) AS reporting_day
@@ -421,4 +451,5 @@ BY_JOB: dict[str, str] = {
     "request_stream_pull": REQUEST_STREAM_PULL_SQL,
     "backfill_requests_publish": BACKFILL_REQUESTS_PUBLISH_SQL,
     "submission_stream_intake": SUBMISSION_STREAM_INTAKE_SQL,
+    "source_schema_check": SOURCE_SCHEMA_CHECK_SQL,
 }
