@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shapetally import schemas
@@ -21,9 +22,9 @@ def intake_submissions(
 
     No watermark drops late rows.  Instead of keeping every id in streaming
     state forever, each micro-batch is deduplicated against the stored rows of
-    only the reporting days it touches (partition pruning), so a replayed or
-    repeated submission is stored once and a batch replayed after a failure
-    writes nothing twice.
+    only the reporting days it touches (a partition filter on the store), so a
+    replayed or repeated submission is stored once and a batch replayed after
+    a failure writes nothing twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -36,11 +37,13 @@ def intake_submissions(
         if fresh.isEmpty():
             return
         if path_exists(spark, store):
-            days = fresh.select("reporting_day").distinct()
+            # The batch's reporting days (a short list of dates) become a
+            # literal partition filter, so only those days' files are read.
+            days = [r[0] for r in fresh.select("reporting_day").distinct().collect()]
             stored_ids = (
                 spark.read.schema(STORE_SCHEMA)
                 .parquet(store)
-                .join(days, "reporting_day", "left_semi")
+                .where(F.col("reporting_day").isin(days))
                 .select("id")
             )
             fresh = fresh.join(stored_ids, "id", "left_anti")
