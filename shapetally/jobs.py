@@ -342,16 +342,7 @@ def backfill_load(
     report = reports.backfill_report(load_sources(spark, source_dir), project_ids, pairs)
     rows = request_stream.load_step_days(report, pairs, tables)
     log.info("backfill load: %d rows loaded", rows)
-    parts = []
-    for step in (1, 2):
-        stored = read_table(spark, tables.step_table(step), schemas.STORED_REPORT)
-        days = pairs.where(F.col("step") == step).select(F.col("day").alias("submission_date"))
-        parts.append(
-            stored.join(days, "submission_date", "left_semi").select(
-                F.lit(step).cast("int").alias("step"), *schemas.STORED_REPORT.fieldNames()
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    return request_stream.stored_step_days(spark, tables, pairs)
 
 
 def request_stream_pull(

@@ -104,24 +104,36 @@ def serve_requests(
     return writer.start()
 
 
-def served_reports(spark, tables: StepTables) -> DataFrame:
-    """The stored report rows of every accepted (day, step), with ``step``."""
-    accepted = read_table(
-        spark, tables.accepted, _schema(spark, ACCEPTED_SCHEMA)
-    ).select(F.col("request_day").alias("_day"), F.col("step").alias("_step")).distinct()
+def stored_step_days(spark, tables: StepTables, pairs: DataFrame) -> DataFrame:
+    """The stored rows of the given (day, step) pairs, with a ``step`` column.
+
+    The pairs are a short list (bounded by a calendar or by the requested
+    days); they become literal partition filters, so only those days' files
+    are read.
+    """
+    wanted = {1: [], 2: []}
+    for row in pairs.select("day", "step").distinct().collect():
+        if row["step"] in wanted and row["day"] is not None:
+            wanted[row["step"]].append(row["day"])
     parts = []
-    for step in (1, 2):
+    for step, days in wanted.items():
         stored = read_table(spark, tables.step_table(step), schemas.STORED_REPORT)
         parts.append(
-            stored.join(
-                accepted.where(F.col("_step") == step),
-                F.col("submission_date") == F.col("_day"),
-                "left_semi",
-            ).select(F.lit(step).cast("int").alias("step"), *[f.name for f in schemas.REPORT.fields])
+            stored.where(F.col("submission_date").isin(days)).select(
+                F.lit(step).cast("int").alias("step"), *schemas.STORED_REPORT.fieldNames()
+            )
         )
     return parts[0].unionByName(parts[1])
 
 
+def served_reports(spark, tables: StepTables) -> DataFrame:
+    """The stored report rows of every accepted (day, step), with ``step``."""
+    accepted = read_table(spark, tables.accepted, _schema(spark, ACCEPTED_SCHEMA)).select(
+        F.col("request_day").alias("day"), "step"
+    )
+    return stored_step_days(spark, tables, accepted).drop("ingestion_timestamp")
+
+
 def _schema(spark, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
