@@ -10,6 +10,7 @@ same stored rows: the stream is at-least-once, the tables exactly-once.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapetally import schemas
-from shapetally.functions.scalar import format_day
+from shapetally.functions.scalar import format_day, timestamp_ntz_literal
 from shapetally.operators.filters import ingestion_stamp
 from shapetally.plans.reports import ReportScope, backfill_report
 from shapetally.plans.requests import validate_requests
@@ -138,14 +139,21 @@ def _schema(spark, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
-def emit_requests(calendar: DataFrame, target: str) -> DataFrame:
+def emit_requests(calendar: DataFrame, target: str, published: dt.datetime | None = None) -> DataFrame:
     """Write one request record per calendar row, as JSON lines.
 
-    Each record has the constant body ``Date`` and the text attributes
-    ``_date`` (``yyyy-MM-dd``) and ``step``.  Returns the written attributes,
-    read back from the files.
+    Each record has a fresh ``message_id``, the ``publish_time`` of this run
+    (UTC wall clock), the constant body ``Date`` and the text attributes
+    ``_date`` (``yyyy-MM-dd``) and ``step`` -- the shape the request stream
+    reads, so published requests can be served directly.  Returns the written
+    attributes, read back from the files.
     """
+    stamp = published or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # JSON keeps timestamps to the millisecond; the stamp must survive the trip.
+    stamp = stamp.replace(microsecond=stamp.microsecond // 1000 * 1000)
     records = calendar.select(
+        F.expr("uuid()").alias("message_id"),
+        timestamp_ntz_literal(stamp).alias("publish_time"),
         F.lit("Date").alias("data"),
         F.struct(
             format_day("day").alias("_date"), F.col("step").cast("string").alias("step")
@@ -153,5 +161,34 @@ def emit_requests(calendar: DataFrame, target: str) -> DataFrame:
     )
     records.write.mode("append").json(target)
     spark = calendar.sparkSession
-    written = spark.read.schema("data string, attributes struct<_date:string,step:string>").json(target)
-    return written.select("attributes._date", "attributes.step")
+    written = spark.read.schema(schemas.PULL_REQUEST).json(target)
+    return written.where(F.col("publish_time") == timestamp_ntz_literal(stamp)).select(
+        "attributes._date", "attributes.step"
+    )
+
+
+def _header(name: str) -> F.Column:
+    """The text of the first header called ``name``; NULL when absent."""
+    matches = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
+    return F.try_element_at(matches, F.lit(1))["value"].cast("string")
+
+
+def requests_from_messages(messages: DataFrame) -> DataFrame:
+    """Captured requests from message-queue records.
+
+    ``messages`` has the columns a Kafka source delivers: ``key`` (binary, the
+    message id), ``value`` (binary body), ``timestamp`` (publish instant) and
+    ``headers`` (array of key/binary-value pairs carrying the attributes).
+    Publish instants become UTC wall-clock values; a record without headers
+    has no attributes and a missing header a NULL attribute, so validation
+    reports both.
+    """
+    has_headers = F.size(F.coalesce(F.col("headers"), F.array())) > 0
+    return messages.select(
+        F.col("key").cast("string").alias("message_id"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("timestamp")).alias("publish_time"),
+        F.col("value").cast("string").alias("data"),
+        F.when(
+            has_headers, F.struct(_header("_date").alias("_date"), _header("step").alias("step"))
+        ).alias("attributes"),
+    )

@@ -170,3 +170,40 @@ def test_publish_requests(spark, source_dir, scratch):
     assert got == [("2021-11-12", "1"), ("2021-11-13", "2"), ("2021-11-14", "2"), ("2021-11-14", "2")]
     written = spark.read.json(f"{scratch}/requests")
     assert written.where(F.col("data") == "Date").count() == 4
+
+
+def test_published_requests_feed_the_stream(spark, source_dir, scratch):
+    published = f"{scratch}/published"
+    jobs.backfill_requests_publish(spark, source_dir, published)
+    tables = request_stream.StepTables(f"{scratch}/warehouse")
+    stream = spark.readStream.schema(schemas.PULL_REQUEST).json(published)
+    request_stream.serve_requests(
+        stream, load_sources(spark, source_dir), tables, f"{scratch}/checkpoint", [1, 2]
+    ).awaitTermination()
+    served = request_stream.served_reports(spark, tables)
+    assert golden.rows(served) == golden.rows(jobs.backfill_report(spark, source_dir, [1, 2]))
+
+
+def test_requests_from_queue_records(spark):
+    # Made-up queue records: one complete, one without headers, one missing a step.
+    records = spark.createDataFrame(
+        [
+            (b"m1", b"Date", dt.datetime(2021, 11, 14, 4, 0), [("_date", b"2021-11-13"), ("step", b"1")]),
+            (b"m2", b"Date", dt.datetime(2021, 11, 14, 4, 0), []),
+            (b"m3", b"Date", dt.datetime(2021, 11, 14, 4, 0), [("_date", b"2021-11-13")]),
+        ],
+        "key binary, value binary, timestamp timestamp, headers array<struct<key:string,value:binary>>",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        requests = request_stream.requests_from_messages(records)
+        from shapetally.plans.requests import request_validation
+
+        out = {r["message_id"]: r for r in request_validation(requests).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out["m1"]["request_day"] == dt.date(2021, 11, 13) and out["m1"]["step"] == 1
+    assert out["m1"]["publish_time"] == dt.datetime(2021, 11, 14, 4, 0)
+    assert out["m2"]["reason"] == "no_attributes"
+    assert out["m3"]["reason"] == "missing_attribute"
