@@ -378,6 +378,13 @@ REQUEST_QUEUE_STATE_SQL = f"""
     GROUP BY ALL
 """
 
+REQUEST_LATENESS_SQL = f"""
+    SELECT DISTINCT message_id, parsed_day AS request_day, CAST(step_text AS INTEGER) AS step,
+           publish_time, CAST(CAST(publish_time AS DATE) - parsed_day AS INTEGER) AS days_late
+    FROM ({_VALIDATED})
+    WHERE reason IS NULL
+"""
+
 REQUEST_STREAM_PULL_SQL = _step_report(
     f"SELECT DISTINCT parsed_day AS day, CAST(step_text AS INTEGER) AS step "
     f"FROM ({_VALIDATED}) WHERE reason IS NULL"
@@ -449,6 +456,7 @@ BY_JOB: dict[str, str] = {
     "request_validation": REQUEST_VALIDATION_SQL,
     "request_queue_state": REQUEST_QUEUE_STATE_SQL,
     "request_stream_pull": REQUEST_STREAM_PULL_SQL,
+    "request_lateness": REQUEST_LATENESS_SQL,
     "backfill_requests_publish": BACKFILL_REQUESTS_PUBLISH_SQL,
     "submission_stream_intake": SUBMISSION_STREAM_INTAKE_SQL,
     "source_schema_check": SOURCE_SCHEMA_CHECK_SQL,

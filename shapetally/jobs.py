@@ -257,6 +257,11 @@ def request_queue_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.request_queue_state(load_control(spark, source_dir, "pull_request"))
 
 
+def request_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per valid request: days between the requested day and its publication."""
+    return requests.request_lateness(load_control(spark, source_dir, "pull_request"))
+
+
 # ---------------------------------------------------------------- loads
 
 

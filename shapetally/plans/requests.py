@@ -63,3 +63,21 @@ def request_queue_state(requests: DataFrame) -> DataFrame:
         F.min("publish_time").alias("first_publish"),
         F.max("publish_time").alias("last_publish"),
     ).select("request_day", F.col("step").cast("int").alias("step"), "messages", "deliveries", "first_publish", "last_publish")
+
+
+def request_lateness(requests: DataFrame) -> DataFrame:
+    """Per valid request: how many days after its requested day it was published.
+
+    A daily trigger published the morning after its day shows 1; redelivered
+    copies count once.  Late triggers (and backfill requests for old days)
+    show how far back recomputation must reach.
+    """
+    checked = validate_requests(requests.dropDuplicates(["message_id"]))
+    valid = checked.where(F.col("reason").isNull())
+    return valid.select(
+        "message_id",
+        "request_day",
+        F.col("step").cast("int").alias("step"),
+        "publish_time",
+        F.datediff(F.to_date("publish_time"), F.col("request_day")).cast("int").alias("days_late"),
+    )

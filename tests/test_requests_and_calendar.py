@@ -169,3 +169,14 @@ def test_parameterized_query_binds_values(spark):
     )
     assert [r["name"] for r in out.collect()] == ["b"]
     assert parameterized_query(spark, "SELECT 1 AS one").first()["one"] == 1
+
+
+def test_request_lateness(spark):
+    rows = [
+        ("m1", T0, "Date", ("2021-11-13", "1")),
+        ("m1", T0, "Date", ("2021-11-13", "1")),
+        ("m2", T0 + dt.timedelta(days=9), "Date", ("2021-11-13", "2")),
+        ("m3", T0, "Date", ("2021-11-13", "3")),
+    ]
+    out = {r["message_id"]: r["days_late"] for r in requests.request_lateness(_request(spark, rows)).collect()}
+    assert out == {"m1": 1, "m2": 10}
