@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shapetally import schemas
@@ -54,6 +55,30 @@ def load_sources(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(**frames)
 
 
+def catalog_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    """A catalog table (or view) projected and cast to its declared schema.
+
+    Only the declared columns are selected, so the scan reads just those and
+    filters on them still reach the table's source.  A missing column fails
+    here, before any job starts.
+    """
+    frame = spark.table(name)
+    missing = [f.name for f in schema.fields if f.name not in frame.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks columns {missing}")
+    return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def catalog_sources(spark: SparkSession, database: str | None = None) -> SourceTables:
+    """The five source relations from the session catalog (tables or views)."""
+    prefix = f"{database}." if database else ""
+    frames = {
+        name: catalog_table(spark, f"{prefix}{name}", schema)
+        for name, schema in schemas.SOURCE_SCHEMAS.items()
+    }
+    return SourceTables(**frames)
+
+
 def load_control(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan a control table (``pull_request`` or ``backfill_range``)."""
     return table_scan(spark, table_path(source_dir, name), schemas.CONTROL_SCHEMAS[name])

@@ -130,3 +130,15 @@ def test_step_pair_report(tables):
         ("1", day, "E", "line", 1, None, None, None),
         ("1", day, "E", "point", 1, None, None, None),
     }
+
+
+def test_reports_over_catalog_views(spark):
+    from shapetally.sources import catalog_sources
+
+    base = golden.golden_tables(spark)
+    for name, frame in base.views().items():
+        # Extra columns in a table are ignored; declared ones are cast.
+        frame.withColumn("extra", F.lit(1)).createOrReplaceTempView(name)
+    tables = catalog_sources(spark)
+    out = reports.daily_step_report(tables, [1, 2], "2021-11-13", 1)
+    assert golden.rows(out) == golden.EXPECTED_STEP1
