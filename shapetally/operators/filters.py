@@ -49,21 +49,35 @@ def reporting_window(
     start: dt.date | None,
     end: dt.date | None,
     offset_minutes: int = DAY_OFFSET_MINUTES,
+    day_col: str | None = None,
 ) -> DataFrame:
     """Keep rows whose reporting day lies in ``[start, end)``.
 
     The offset is applied to the bounds, so the scan sees ``ts >= a AND ts < b``
-    and can skip row groups.  ``None`` leaves that side open.
+    and can skip row groups.  ``day_col``, a DATE partition column holding the
+    UTC date of ``ts``, is bounded by the UTC dates of ``a`` and ``b`` as well,
+    so whole partitions are pruned.  ``None`` leaves that side open.
     """
-    cond = None
+    offset = dt.timedelta(minutes=offset_minutes)
+    conds = []
     if start is not None:
         lo, _ = day_bounds(start, offset_minutes=offset_minutes)
-        cond = F.col(ts_col) >= lo
+        conds.append(F.col(ts_col) >= lo)
+        if day_col:
+            first = (dt.datetime.combine(start, dt.time()) + offset).date()
+            conds.append(F.col(day_col) >= F.lit(first))
     if end is not None:
         hi, _ = day_bounds(end, offset_minutes=offset_minutes)
-        upper = F.col(ts_col) < hi
-        cond = upper if cond is None else cond & upper
-    return df if cond is None else df.where(cond)
+        conds.append(F.col(ts_col) < hi)
+        if day_col:
+            last_instant = dt.datetime.combine(end, dt.time()) + offset - dt.timedelta(microseconds=1)
+            conds.append(F.col(day_col) <= F.lit(last_instant.date()))
+    if not conds:
+        return df
+    cond = conds[0]
+    for extra in conds[1:]:
+        cond = cond & extra
+    return df.where(cond)
 
 
 def state_filter(

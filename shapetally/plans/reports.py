@@ -93,7 +93,15 @@ def counted_submissions(
     one-job backfill).  Without either there is no step condition at all.
     """
     ids = scope.project_ids
-    subs = tables.submission.select(
+    in_window = reporting_window(
+        project_filter(tables.submission, ids),
+        "timestamp",
+        start,
+        end,
+        scope.offset_minutes,
+        tables.day_partitions.get("submission"),
+    )
+    subs = in_window.select(
         F.col("id").alias("submission_id"),
         "project_id",
         "task_id",
@@ -102,9 +110,6 @@ def counted_submissions(
         "round",
         "timestamp",
     )
-    subs = reporting_window(
-        project_filter(subs, ids), "timestamp", start, end, scope.offset_minutes
-    )
     tasks = state_filter(project_filter(tables.task, ids), scope.states)
     subs = current_round(subs, tasks)
     if ordinal is not None:
@@ -136,9 +141,15 @@ def shape_rows(
         start,
         end,
         scope.offset_minutes,
+        tables.day_partitions.get("answer"),
     ).select("submission_id", "submission_date", "answer_id")
     shapes = reporting_window(
-        tables.answer_to_shape, "submission_date", start, end, scope.offset_minutes
+        tables.answer_to_shape,
+        "submission_date",
+        start,
+        end,
+        scope.offset_minutes,
+        tables.day_partitions.get("answer_to_shape"),
     ).select("answer_id", "submission_date", "shape_name", "count")
     return join_shapes(join_answers(submissions, answers), shapes)
 

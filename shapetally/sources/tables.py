@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,20 @@ def table_scan(spark: SparkSession, location: str, schema: T.StructType) -> Data
 
 @dataclass(frozen=True)
 class SourceTables:
-    """The relations the report jobs read, each under its declared schema."""
+    """The relations the report jobs read, each under its declared schema.
+
+    ``day_partitions`` names, per table, a DATE partition column holding the
+    UTC date of the table's time column (``timestamp`` or
+    ``submission_date``).  Time windows then also bound that column, so the
+    scan skips whole partitions instead of opening every file.
+    """
 
     submission: DataFrame
     task: DataFrame
     step: DataFrame
     answer: DataFrame
     answer_to_shape: DataFrame
+    day_partitions: Mapping[str, str] = field(default_factory=dict)
 
     def views(self) -> dict[str, DataFrame]:
         return {
@@ -46,13 +54,21 @@ class SourceTables:
         }
 
 
-def load_sources(spark: SparkSession, source_dir: str) -> SourceTables:
-    """Scan the five source relations of a folder of Parquet tables."""
-    frames = {
-        name: table_scan(spark, table_path(source_dir, name), schema)
-        for name, schema in schemas.SOURCE_SCHEMAS.items()
-    }
-    return SourceTables(**frames)
+def load_sources(
+    spark: SparkSession, source_dir: str, day_partitions: Mapping[str, str] | None = None
+) -> SourceTables:
+    """Scan the five source relations of a folder of Parquet tables.
+
+    ``day_partitions`` maps a table to its DATE partition column (see
+    ``SourceTables``); that column is read alongside the declared ones.
+    """
+    parts = dict(day_partitions or {})
+    frames = {}
+    for name, schema in schemas.SOURCE_SCHEMAS.items():
+        if name in parts:
+            schema = T.StructType(schema.fields + [T.StructField(parts[name], T.DateType())])
+        frames[name] = table_scan(spark, table_path(source_dir, name), schema)
+    return SourceTables(**frames, day_partitions=parts)
 
 
 def catalog_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
