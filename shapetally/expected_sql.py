@@ -314,6 +314,16 @@ PROJECT_MISMATCH_AUDIT_SQL = """
        OR COALESCE(s.project_id <> p.project_id, FALSE)
 """
 
+SHARED_TASK_REFERENCE_AUDIT_SQL = """
+    SELECT task_string_id, CAST(COUNT(DISTINCT task_id) AS BIGINT) AS tasks,
+           CAST(COUNT(*) AS BIGINT) AS submissions,
+           MIN(timestamp) AS first_time, MAX(timestamp) AS last_time
+    FROM submission
+    WHERE task_string_id IS NOT NULL AND task_id IS NOT NULL
+    GROUP BY task_string_id
+    HAVING COUNT(DISTINCT task_id) > 1
+"""
+
 TASK_ROUND_PROGRESS_SQL = """
     SELECT s.task_id, s.round,
            CAST(COUNT(DISTINCT s.id) AS BIGINT) AS submissions,
@@ -450,6 +460,7 @@ BY_JOB: dict[str, str] = {
     "shape_count_conflicts": SHAPE_COUNT_CONFLICTS_SQL,
     "repeated_row_counts": REPEATED_ROW_COUNTS_SQL,
     "project_mismatch_audit": PROJECT_MISMATCH_AUDIT_SQL,
+    "shared_task_reference_audit": SHARED_TASK_REFERENCE_AUDIT_SQL,
     "task_round_progress": TASK_ROUND_PROGRESS_SQL,
     "tasks_without_current_submission": TASKS_WITHOUT_CURRENT_SUBMISSION_SQL,
     "step_handoff_lag": STEP_HANDOFF_LAG_SQL,

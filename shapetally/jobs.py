@@ -221,6 +221,11 @@ def project_mismatch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.project_mismatch_audit(load_sources(spark, source_dir))
 
 
+def shared_task_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Task references shared by several tasks, which the reports merge."""
+    return audits.shared_task_reference_audit(load_sources(spark, source_dir))
+
+
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared source columns and types against the stored tables."""
     return audits.source_schema_check(spark, source_dir)

@@ -202,6 +202,42 @@ def project_mismatch_audit(tables: SourceTables) -> DataFrame:
     )
 
 
+def shared_task_reference_audit(tables: SourceTables) -> DataFrame:
+    """Task references carried by submissions of more than one task.
+
+    The reports group by the reference, so such tasks are merged into one
+    report row.  Submissions are folded per (reference, task) first, map-side,
+    so a reference holding a large share of all submissions crosses the
+    shuffle as one row per partition.
+    """
+    per_task = (
+        tables.submission.where(F.col("task_string_id").isNotNull() & F.col("task_id").isNotNull())
+        .groupBy("task_string_id", "task_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("timestamp").alias("_first"),
+            F.max("timestamp").alias("_last"),
+        )
+    )
+    return (
+        per_task.groupBy("task_string_id")
+        .agg(
+            F.count(F.lit(1)).alias("tasks"),
+            F.sum("_n").alias("submissions"),
+            F.min("_first").alias("first_time"),
+            F.max("_last").alias("last_time"),
+        )
+        .where(F.col("tasks") > 1)
+        .select(
+            "task_string_id",
+            F.col("tasks").cast("long").alias("tasks"),
+            F.col("submissions").cast("long").alias("submissions"),
+            "first_time",
+            "last_time",
+        )
+    )
+
+
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared (table, column) against what each table holds: ok, missing, mismatch.
 

@@ -111,3 +111,30 @@ def test_plans_have_no_python_or_cartesian_products(spark, data_dir, name):
 def test_report_reads_only_needed_columns(spark, data_dir):
     plan = _plan(jobs.range_report(spark, os.path.join(data_dir, "sf0.01")))
     assert "last_update_timestamp" not in plan
+
+
+def test_cluster_conf_sizes_partitions():
+    from shapetally.session import cluster_conf
+
+    big = cluster_conf(100 * 1024**4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert cluster_conf(1)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_shared_references_merge_tasks(spark):
+    from shapetally.plans import audits
+
+    # Made-up submissions: reference "R" is carried by two tasks.
+    subs = spark.createDataFrame(
+        [
+            (1, 1, 10, "R", 1, 1, dt.datetime(2021, 1, 1)),
+            (2, 1, 11, "R", 1, 1, dt.datetime(2021, 1, 2)),
+            (3, 1, 11, "R", 1, 1, dt.datetime(2021, 1, 3)),
+            (4, 1, 12, "S", 1, 1, dt.datetime(2021, 1, 3)),
+        ],
+        "id long, project_id long, task_id long, task_string_id string, step_id long, round int, timestamp timestamp_ntz",
+    )
+    empty = spark.createDataFrame([], "a int")
+    tables = reports.SourceTables(subs, empty, empty, empty, empty)
+    rows = audits.shared_task_reference_audit(tables).collect()
+    assert [(r["task_string_id"], r["tasks"], r["submissions"]) for r in rows] == [("R", 2, 3)]
