@@ -6,7 +6,9 @@ project and, for range views, every reporting day.  The daily views default to
 one example day and step; pass ``day``/``step`` to choose.
 
 Jobs that load tables write under ``warehouse``; by default a fresh folder per
-run under the cluster's shared folder (``spark.checkpoint.dir``).
+run under the cluster's shared folder (``spark.checkpoint.dir``).  Jobs that
+read the source tables take ``day_partitions``, the DATE partition column of
+each day-partitioned source table, so time windows prune partitions.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +64,11 @@ def daily_step_report(
     project_ids: Iterable[int] | None = None,
     day: str | dt.date = DEFAULT_DAY,
     step: int = DEFAULT_STEP,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per project, day, task and shape: current-round submissions of one step."""
-    return reports.daily_step_report(load_sources(spark, source_dir), project_ids, day, step)
+    tables = load_sources(spark, source_dir, day_partitions)
+    return reports.daily_step_report(tables, project_ids, day, step)
 
 
 def range_report(
@@ -73,9 +77,11 @@ def range_report(
     project_ids: Iterable[int] | None = None,
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The same counts over reporting days [start, end) for all steps."""
-    return reports.range_report(load_sources(spark, source_dir), project_ids, start, end)
+    tables = load_sources(spark, source_dir, day_partitions)
+    return reports.range_report(tables, project_ids, start, end)
 
 
 def step_pair_report(
@@ -84,9 +90,11 @@ def step_pair_report(
     project_ids: Iterable[int] | None = None,
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Step 1 and step 2 daily reports side by side per project, day, task and shape."""
-    return reports.step_pair_report(load_sources(spark, source_dir), project_ids, start, end)
+    tables = load_sources(spark, source_dir, day_partitions)
+    return reports.step_pair_report(tables, project_ids, start, end)
 
 
 def step_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,19 +107,23 @@ def _backfill_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def backfill_report(
-    spark: SparkSession, source_dir: str, project_ids: Iterable[int] | None = None
+    spark: SparkSession, source_dir: str, project_ids: Iterable[int] | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The daily step report for every calendar (day, step), as one job."""
     pairs = _backfill_pairs(spark, source_dir)
-    return reports.backfill_report(load_sources(spark, source_dir), project_ids, pairs)
+    tables = load_sources(spark, source_dir, day_partitions)
+    return reports.backfill_report(tables, project_ids, pairs)
 
 
 def backfill_row_counts(
-    spark: SparkSession, source_dir: str, project_ids: Iterable[int] | None = None
+    spark: SparkSession, source_dir: str, project_ids: Iterable[int] | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Report rows per calendar (day, step), zero included."""
     pairs = _backfill_pairs(spark, source_dir)
-    return reports.backfill_row_counts(load_sources(spark, source_dir), project_ids, pairs)
+    tables = load_sources(spark, source_dir, day_partitions)
+    return reports.backfill_row_counts(tables, project_ids, pairs)
 
 
 def top_report_rows(
@@ -121,9 +133,11 @@ def top_report_rows(
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
     n: int = 5000,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The first n range-report rows under the report order, ranked."""
-    return reports.top_report_rows(load_sources(spark, source_dir), project_ids, start, end, n)
+    tables = load_sources(spark, source_dir, day_partitions)
+    return reports.top_report_rows(tables, project_ids, start, end, n)
 
 
 def report_detail(
@@ -132,9 +146,11 @@ def report_detail(
     project_ids: Iterable[int] | None = None,
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Each counted submission, answer and shape type beneath the range report."""
-    return reports.report_detail(load_sources(spark, source_dir), project_ids, start, end)
+    tables = load_sources(spark, source_dir, day_partitions)
+    return reports.report_detail(tables, project_ids, start, end)
 
 
 def project_day_summary(
@@ -143,9 +159,11 @@ def project_day_summary(
     project_ids: Iterable[int] | None = None,
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per project, day and step ordinal: submissions, tasks and shapes."""
-    return reports.project_day_summary(load_sources(spark, source_dir), project_ids, start, end)
+    tables = load_sources(spark, source_dir, day_partitions)
+    return reports.project_day_summary(tables, project_ids, start, end)
 
 
 def shape_type_daily_totals(
@@ -154,9 +172,11 @@ def shape_type_daily_totals(
     project_ids: Iterable[int] | None = None,
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per project, day and shape type across all tasks."""
-    return reports.shape_type_daily_totals(load_sources(spark, source_dir), project_ids, start, end)
+    tables = load_sources(spark, source_dir, day_partitions)
+    return reports.shape_type_daily_totals(tables, project_ids, start, end)
 
 
 def shape_key_fingerprint(
@@ -165,9 +185,11 @@ def shape_key_fingerprint(
     project_ids: Iterable[int] | None = None,
     day: str | dt.date = DEFAULT_DAY,
     step: int = DEFAULT_STEP,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Each counted shape key of a daily step report with its MD5 halves."""
-    return reports.shape_key_fingerprint(load_sources(spark, source_dir), project_ids, day, step)
+    tables = load_sources(spark, source_dir, day_partitions)
+    return reports.shape_key_fingerprint(tables, project_ids, day, step)
 
 
 def approx_daily_submission_counts(
@@ -176,11 +198,11 @@ def approx_daily_submission_counts(
     project_ids: Iterable[int] | None = None,
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Approximate counted submissions and tasks per project and day."""
-    return progress.approx_daily_submission_counts(
-        load_sources(spark, source_dir), project_ids, start, end
-    )
+    tables = load_sources(spark, source_dir, day_partitions)
+    return progress.approx_daily_submission_counts(tables, project_ids, start, end)
 
 
 def fixed_point_shape_total(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,6 +303,7 @@ def daily_pull(
     day_text: str = DEFAULT_DAY,
     step_text: str = str(DEFAULT_STEP),
     warehouse: str | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Serve one request: append the stamped daily report to its step's table.
 
@@ -291,7 +314,8 @@ def daily_pull(
     day, step = parse_request(day_text, step_text)
     root = _warehouse(spark, warehouse, "daily-pull")
     target = request_stream.StepTables(root).step_table(step)
-    report = reports.daily_step_report(load_sources(spark, source_dir), project_ids, day, step)
+    tables = load_sources(spark, source_dir, day_partitions)
+    report = reports.daily_step_report(tables, project_ids, day, step)
     now = wall_clock_now()
     result = append_load(
         ingestion_stamp(report, now=now),
@@ -316,6 +340,7 @@ def range_pull(
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
     warehouse: str | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Recompute the range report and replace the stored range table with it.
 
@@ -324,7 +349,8 @@ def range_pull(
     """
     root = _warehouse(spark, warehouse, "range-pull")
     target = f"{root}/range_report"
-    report = ingestion_stamp(reports.range_report(load_sources(spark, source_dir), project_ids, start, end))
+    tables = load_sources(spark, source_dir, day_partitions)
+    report = ingestion_stamp(reports.range_report(tables, project_ids, start, end))
     result = overwrite_load(report, target, schemas.STORED_REPORT)
     if result.skipped:
         log.info("range pull: no rows, stored table left unchanged")
@@ -338,6 +364,7 @@ def backfill_load(
     source_dir: str,
     project_ids: Iterable[int] | None = None,
     warehouse: str | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the backfill report, replacing each calendar day whole.
 
@@ -349,7 +376,7 @@ def backfill_load(
     root = _warehouse(spark, warehouse, "backfill-load")
     tables = request_stream.StepTables(root)
     pairs = _backfill_pairs(spark, source_dir).checkpoint(eager=True)
-    report = reports.backfill_report(load_sources(spark, source_dir), project_ids, pairs)
+    report = reports.backfill_report(load_sources(spark, source_dir, day_partitions), project_ids, pairs)
     rows = request_stream.load_step_days(report, pairs, tables)
     log.info("backfill load: %d rows loaded", rows)
     return request_stream.stored_step_days(spark, tables, pairs)
@@ -360,6 +387,7 @@ def request_stream_pull(
     source_dir: str,
     project_ids: Iterable[int] | None = None,
     warehouse: str | None = None,
+    day_partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Serve the captured requests as a stream; return the served reports.
 
@@ -371,7 +399,7 @@ def request_stream_pull(
     tables = request_stream.StepTables(root)
     stream = stream_table(spark, source_dir, "pull_request", schemas.PULL_REQUEST)
     query = request_stream.serve_requests(
-        stream, load_sources(spark, source_dir), tables, f"{root}/_checkpoint", project_ids
+        stream, load_sources(spark, source_dir, day_partitions), tables, f"{root}/_checkpoint", project_ids
     )
     query.awaitTermination()
     return request_stream.served_reports(spark, tables)

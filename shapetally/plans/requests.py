@@ -62,7 +62,14 @@ def request_queue_state(requests: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("deliveries"),
         F.min("publish_time").alias("first_publish"),
         F.max("publish_time").alias("last_publish"),
-    ).select("request_day", F.col("step").cast("int").alias("step"), "messages", "deliveries", "first_publish", "last_publish")
+    ).select(
+        "request_day",
+        F.col("step").cast("int").alias("step"),
+        "messages",
+        "deliveries",
+        "first_publish",
+        "last_publish",
+    )
 
 
 def request_lateness(requests: DataFrame) -> DataFrame:

@@ -47,9 +47,10 @@ def report_drift(
     left = stored.select(*keys, *[F.col(m).alias(f"stored_{m}") for m in MEASURES]).withColumn(
         "_in_stored", F.lit(True)
     )
-    right = fresh.select(*[F.col(k).alias(f"_f_{k}") for k in keys], *[F.col(m).alias(f"fresh_{m}") for m in MEASURES]).withColumn(
-        "_in_fresh", F.lit(True)
-    )
+    right = fresh.select(
+        *[F.col(k).alias(f"_f_{k}") for k in keys],
+        *[F.col(m).alias(f"fresh_{m}") for m in MEASURES],
+    ).withColumn("_in_fresh", F.lit(True))
     joined = left.join(
         right, [left[k].eqNullSafe(right[f"_f_{k}"]) for k in keys], "full_outer"
     )
