@@ -125,9 +125,11 @@ def _step_report(pairs: str) -> str:
 
 BACKFILL_REPORT_SQL = _step_report(_BACKFILL_PAIRS)
 
-_ALL_DAYS_BOTH_STEPS = """
-    SELECT DISTINCT CAST(s.timestamp - INTERVAL 210 MINUTE AS DATE) AS day, o.step
-    FROM submission s, (SELECT 1 AS step UNION ALL SELECT 2) o
+_ALL_DAYS = "SELECT DISTINCT CAST(timestamp - INTERVAL 210 MINUTE AS DATE) AS day FROM submission"
+_ALL_DAYS_BOTH_STEPS = f"""
+    SELECT day, 1 AS step FROM ({_ALL_DAYS})
+    UNION ALL
+    SELECT day, 2 AS step FROM ({_ALL_DAYS})
 """
 
 STEP_PAIR_REPORT_SQL = f"""
