@@ -47,11 +47,15 @@ def build_session(
     app_name: str = "shapetally",
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create or reuse a session with the recommended settings applied."""
+    """Create or reuse a session with the recommended settings applied.
+
+    The web UI stays off (it opens a port) unless ``conf`` turns it on.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    settings = {"spark.ui.enabled": "false", **RECOMMENDED_CONF, **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
