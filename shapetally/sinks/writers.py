@@ -152,7 +152,9 @@ def replace_days(
     for a frame that is already stored data.
     """
     spark = df.sparkSession
-    conformed = enforce_schema(df, schema)
+    requested = days.select(F.col("day").alias(day_col)).distinct()
+    # Only rows of requested days are written, so no other day is touched.
+    conformed = enforce_schema(df, schema).join(requested, day_col, "left_semi")
     _check_target_schema(spark, target, schema)
     stored = conformed.checkpoint(eager=True) if materialize else conformed
     rows = stored.count()
@@ -165,12 +167,7 @@ def replace_days(
             .parquet(target)
         )
     # The requested days without rows: a small set, bounded by the calendar.
-    empty_days = (
-        days.select(F.col("day").alias(day_col))
-        .distinct()
-        .join(stored.select(day_col).distinct(), day_col, "left_anti")
-        .collect()
-    )
+    empty_days = requested.join(stored.select(day_col).distinct(), day_col, "left_anti").collect()
     if empty_days:
         blank = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != day_col]))
         for row in empty_days:

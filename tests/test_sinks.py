@@ -151,3 +151,17 @@ def test_step_tables_route_by_step(spark, tables, scratch):
     assert golden.rows(one.drop("ingestion_timestamp").select(*schemas.REPORT.fieldNames())) == golden.EXPECTED_STEP1
     assert golden.rows(two.drop("ingestion_timestamp").select(*schemas.REPORT.fieldNames())) == golden.EXPECTED_STEP2
     assert one.select("ingestion_timestamp").distinct().count() == 1
+
+
+def test_replace_days_leaves_other_days_alone(spark, tables, scratch):
+    target = f"{scratch}/t"
+    later = DAY + dt.timedelta(days=1)
+    kept = spark.createDataFrame([("1", later, "Z", None, 1, None)], schemas.REPORT)
+    writers.replace_days(kept, target, spark.createDataFrame([(later,)], "day date"), schemas.REPORT)
+    # Rows of a day that was not requested are not written.
+    stray = spark.createDataFrame([("1", later, "Y", None, 5, None)], schemas.REPORT)
+    only_day = spark.createDataFrame([(DAY,)], "day date")
+    writers.replace_days(_step1(tables).unionByName(stray), target, only_day, schemas.REPORT)
+    stored = writers.read_table(spark, target, schemas.REPORT)
+    assert {r["task_id"] for r in stored.where(F.col("submission_date") == later).collect()} == {"Z"}
+    assert stored.where(F.col("submission_date") == DAY).count() == 6
