@@ -16,13 +16,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shapetally import schemas
 from shapetally.functions.scalar import format_day, timestamp_ntz_literal
 from shapetally.operators.filters import ingestion_stamp
 from shapetally.plans.reports import ReportScope, backfill_report
 from shapetally.plans.requests import validate_requests
-from shapetally.sinks.writers import append_load, enforce_schema, read_table, replace_days
+from shapetally.sinks.writers import enforce_schema, read_table, replace_days
 from shapetally.sources.tables import SourceTables
 
 
@@ -44,8 +45,42 @@ class StepTables:
         return f"{self.root}/rejected_requests"
 
 
-ACCEPTED_SCHEMA = "message_id string, publish_time timestamp_ntz, request_day date, step int"
-REJECTED_SCHEMA = "message_id string, publish_time timestamp_ntz, reason string, attributes string"
+# Request logs, one partition per micro-batch.
+ACCEPTED_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.StringType()),
+        T.StructField("publish_time", T.TimestampNTZType()),
+        T.StructField("request_day", T.DateType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+REJECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.StringType()),
+        T.StructField("publish_time", T.TimestampNTZType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("attributes", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def log_batch(frame: DataFrame, target: str, schema: T.StructType, batch_id: int) -> None:
+    """Store a micro-batch's log rows as that batch's own partition.
+
+    The partition is overwritten, not appended to, so a batch replayed after
+    a failure leaves one copy of its rows.
+    """
+    rows = enforce_schema(frame.withColumn("batch_id", F.lit(int(batch_id))), schema)
+    if rows.isEmpty():
+        return
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(target)
+    )
 
 
 def load_step_days(
@@ -88,7 +123,7 @@ def serve_requests(
         rejected = checked.where(F.col("reason").isNotNull()).select(
             "message_id", "publish_time", "reason", F.to_json("attributes").alias("attributes")
         )
-        append_load(rejected, tables.rejected)
+        log_batch(rejected, tables.rejected, REJECTED_SCHEMA, batch_id)
         accepted = checked.where(F.col("reason").isNull()).select(
             "message_id", "publish_time", "request_day", "step"
         )
@@ -98,7 +133,7 @@ def serve_requests(
         report = backfill_report(sources, scope.project_ids, pairs, scope)
         load_step_days(report, pairs, tables)
         # Logged last: a batch that failed before this point is replayed whole.
-        append_load(accepted, tables.accepted)
+        log_batch(accepted, tables.accepted, ACCEPTED_SCHEMA, batch_id)
 
     writer = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer
@@ -129,16 +164,12 @@ def stored_step_days(spark, tables: StepTables, pairs: DataFrame) -> DataFrame:
 
 def served_reports(spark, tables: StepTables) -> DataFrame:
     """The stored report rows of every accepted (day, step), with ``step``."""
-    accepted = read_table(spark, tables.accepted, _schema(spark, ACCEPTED_SCHEMA)).select(
+    accepted = read_table(spark, tables.accepted, ACCEPTED_SCHEMA).select(
         F.col("request_day").alias("day"), "step"
     )
     return stored_step_days(spark, tables, accepted).drop("ingestion_timestamp")
 
 
-def _schema(spark, ddl: str):
-    return spark.createDataFrame([], ddl).schema
-
-
 def emit_requests(calendar: DataFrame, target: str, published: dt.datetime | None = None) -> DataFrame:
     """Write one request record per calendar row, as JSON lines.
 

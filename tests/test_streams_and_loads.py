@@ -207,3 +207,16 @@ def test_requests_from_queue_records(spark):
     assert out["m1"]["publish_time"] == dt.datetime(2021, 11, 14, 4, 0)
     assert out["m2"]["reason"] == "no_attributes"
     assert out["m3"]["reason"] == "missing_attribute"
+
+
+def test_request_logs_are_written_once_per_batch(spark, scratch):
+    log = f"{scratch}/log"
+    frame = spark.createDataFrame(
+        [("m1", T0, "no_attributes", None)],
+        "message_id string, publish_time timestamp_ntz, reason string, attributes string",
+    )
+    for _ in range(2):  # the same batch, replayed
+        request_stream.log_batch(frame, log, request_stream.REJECTED_SCHEMA, 7)
+    request_stream.log_batch(frame, log, request_stream.REJECTED_SCHEMA, 8)
+    stored = spark.read.schema(request_stream.REJECTED_SCHEMA).parquet(log)
+    assert sorted(r["batch_id"] for r in stored.collect()) == [7, 8]
