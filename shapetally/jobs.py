@@ -27,7 +27,7 @@ from shapetally.operators.calendar import step_calendar as expand_calendar
 from shapetally.operators.calendar import step_day_pairs
 from shapetally.operators.filters import ingestion_stamp, wall_clock_now
 from shapetally.plans import audits, measures, progress, reports, requests
-from shapetally.session import new_run_dir
+from shapetally.session import materialize, new_run_dir
 from shapetally.sinks.writers import append_load, overwrite_load, read_table
 from shapetally.sources.tables import load_control, load_sources, stream_table
 from shapetally.streaming import intake
@@ -375,7 +375,7 @@ def backfill_load(
     """
     root = _warehouse(spark, warehouse, "backfill-load")
     tables = request_stream.StepTables(root)
-    pairs = _backfill_pairs(spark, source_dir).checkpoint(eager=True)
+    pairs = materialize(_backfill_pairs(spark, source_dir))
     report = reports.backfill_report(load_sources(spark, source_dir, day_partitions), project_ids, pairs)
     rows = request_stream.load_step_days(report, pairs, tables)
     log.info("backfill load: %d rows loaded", rows)

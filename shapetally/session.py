@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins from the
 # sizes it measures (broadcasting only sides that prove small), splits skewed
@@ -78,6 +78,20 @@ def shared_dir(spark: SparkSession) -> str:
     return location.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store a frame with a reliable ``checkpoint()`` in the shared folder.
+
+    Later actions read the stored data instead of recomputing the plan, and a
+    lost executor's share is read back rather than recomputed from sources.
+    The context's checkpoint folder is taken from the session's setting when
+    it has none of its own.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/shapetally/{label}-{uuid.uuid4().hex}"

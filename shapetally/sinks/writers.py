@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shapetally.session import path_exists
+from shapetally.session import materialize, path_exists
 
 WRITE_MODES = ("append", "overwrite")
 
@@ -97,7 +97,7 @@ def guarded_load(
     conformed = enforce_schema(df, schema) if schema is not None else df
     if schema is not None:
         _check_target_schema(spark, target, schema)
-    stored = conformed.checkpoint(eager=True)
+    stored = materialize(conformed)
     rows = stored.count()
     if rows == 0:
         return LoadResult(rows=0, skipped=True, data=stored)
@@ -141,14 +141,14 @@ def replace_days(
     days: DataFrame,
     schema: T.StructType,
     day_col: str = "submission_date",
-    materialize: bool = True,
+    stored_input: bool = False,
 ) -> LoadResult:
     """Replace the requested days of a day-partitioned table, and only those.
 
     Days with new rows are rewritten by a dynamic partition overwrite; a
     requested day that now has no rows is overwritten with an empty file set,
     so no stale rows survive.  Days not requested are untouched and a rerun
-    leaves the same stored rows.  ``materialize=False`` skips the checkpoint
+    leaves the same stored rows.  ``stored_input=True`` skips the checkpoint
     for a frame that is already stored data.
     """
     spark = df.sparkSession
@@ -156,7 +156,7 @@ def replace_days(
     # Only rows of requested days are written, so no other day is touched.
     conformed = enforce_schema(df, schema).join(requested, day_col, "left_semi")
     _check_target_schema(spark, target, schema)
-    stored = conformed.checkpoint(eager=True) if materialize else conformed
+    stored = conformed if stored_input else materialize(conformed)
     rows = stored.count()
     if rows:
         (
@@ -220,9 +220,9 @@ def insert_json_rows(
         .when(F.size(unknown) > 0, F.concat(F.lit("unknown fields: "), F.array_join(unknown, ",")))
         .when(F.size(bad_fields) > 0, F.concat(F.lit("invalid values: "), F.array_join(bad_fields, ",")))
     )
-    checked = parsed.select(
-        "record", error.alias("error"), *[typed[n].alias(n) for n in fields]
-    ).checkpoint(eager=True)
+    checked = materialize(
+        parsed.select("record", error.alias("error"), *[typed[n].alias(n) for n in fields])
+    )
     errors = checked.where(F.col("error").isNotNull()).select("record", "error")
     if not skip_invalid and not errors.isEmpty():
         return errors, LoadResult(rows=0, skipped=True)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from shapetally import schemas
 from shapetally.functions.scalar import reporting_date
-from shapetally.session import path_exists
+from shapetally.session import materialize, path_exists
 
 STORE_SCHEMA = T.StructType(
     schemas.SUBMISSION.fields + [T.StructField("reporting_day", T.DateType())]
@@ -29,10 +29,8 @@ def intake_submissions(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = (
-            batch.dropDuplicates(["id"])
-            .withColumn("reporting_day", reporting_date("timestamp"))
-            .checkpoint(eager=True)
+        fresh = materialize(
+            batch.dropDuplicates(["id"]).withColumn("reporting_day", reporting_date("timestamp"))
         )
         if fresh.isEmpty():
             return

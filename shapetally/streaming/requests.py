@@ -23,6 +23,7 @@ from shapetally.functions.scalar import format_day, timestamp_ntz_literal
 from shapetally.operators.filters import ingestion_stamp
 from shapetally.plans.reports import ReportScope, backfill_report
 from shapetally.plans.requests import validate_requests
+from shapetally.session import materialize
 from shapetally.sinks.writers import enforce_schema, read_table, replace_days
 from shapetally.sources.tables import SourceTables
 
@@ -91,13 +92,13 @@ def load_step_days(
     The report is computed once and stored with ``checkpoint()``; each step's
     load then reads its share of the stored rows.
     """
-    stamped = enforce_schema(ingestion_stamp(report), schemas.STORED_STEP_REPORT).checkpoint(eager=True)
+    stamped = materialize(enforce_schema(ingestion_stamp(report), schemas.STORED_STEP_REPORT))
     written = 0
     for step in steps:
         rows = stamped.where(F.col("step") == F.lit(int(step))).drop("step")
         days = pairs.where(F.col("step") == F.lit(int(step))).select("day")
         result = replace_days(
-            rows, tables.step_table(step), days, schemas.STORED_REPORT, materialize=False
+            rows, tables.step_table(step), days, schemas.STORED_REPORT, stored_input=True
         )
         written += result.rows
     return written
@@ -119,7 +120,7 @@ def serve_requests(
     scope = ReportScope.of(project_ids)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_requests(batch.dropDuplicates(["message_id"])).checkpoint(eager=True)
+        checked = materialize(validate_requests(batch.dropDuplicates(["message_id"])))
         rejected = checked.where(F.col("reason").isNotNull()).select(
             "message_id", "publish_time", "reason", F.to_json("attributes").alias("attributes")
         )
