@@ -37,6 +37,7 @@ def skew_conf(spark):
 
 
 def test_hot_task_is_split(spark, skew_conf):
+    # Made-up submissions and tasks, generated for the test.
     n = 60_000
     base = dt.datetime(2024, 1, 1)
     subs = (

@@ -12,6 +12,7 @@ T1, T2 = dt.datetime(2021, 11, 14, 6), dt.datetime(2021, 11, 15, 6)
 
 
 def test_latest_load_per_day(spark):
+    # Made-up stored report rows from two loads.
     stored = spark.createDataFrame(
         [
             ("1", D1, "A", "box", 2, 10, T1),
@@ -26,6 +27,7 @@ def test_latest_load_per_day(spark):
 
 
 def test_drift_statuses(spark):
+    # Made-up stored and freshly computed report rows.
     stored = spark.createDataFrame(
         [
             ("1", D1, "A", "box", 2, 10),
