@@ -442,6 +442,14 @@ SUBMISSION_STREAM_INTAKE_SQL = """
     FROM submission
 """
 
+DASHBOARD_REFRESH_SQL = f"""
+    SELECT 'range_report' AS view, CAST(COUNT(*) AS BIGINT) AS rows FROM ({RANGE_REPORT_SQL})
+    UNION ALL
+    SELECT 'shape_type_daily_totals', CAST(COUNT(*) AS BIGINT) FROM ({SHAPE_TYPE_DAILY_TOTALS_SQL})
+    UNION ALL
+    SELECT 'project_day_summary', CAST(COUNT(*) AS BIGINT) FROM ({PROJECT_DAY_SUMMARY_SQL})
+"""
+
 # Job name -> the SQL stating its result.
 BY_JOB: dict[str, str] = {
     "daily_step_report": DAILY_STEP_REPORT_SQL,
@@ -450,6 +458,7 @@ BY_JOB: dict[str, str] = {
     "backfill_report": BACKFILL_REPORT_SQL,
     "backfill_row_counts": BACKFILL_ROW_COUNTS_SQL,
     "step_pair_report": STEP_PAIR_REPORT_SQL,
+    "dashboard_refresh": DASHBOARD_REFRESH_SQL,
     "top_report_rows": TOP_REPORT_ROWS_SQL,
     "report_detail": REPORT_DETAIL_SQL,
     "project_day_summary": PROJECT_DAY_SUMMARY_SQL,

@@ -359,6 +359,31 @@ def range_pull(
     return read_table(spark, target, schemas.STORED_REPORT)
 
 
+def dashboard_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    project_ids: Iterable[int] | None = None,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+    warehouse: str | None = None,
+    day_partitions: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Refresh the range report, shape-type totals and project-day summary.
+
+    All three come from one pass over the sources and each replaces its own
+    table under ``warehouse`` (an empty view leaves its table as it was).
+    Returns one row per view with the rows written.
+    """
+    root = _warehouse(spark, warehouse, "dashboard")
+    tables = load_sources(spark, source_dir, day_partitions)
+    written = []
+    for name, view in reports.dashboard_views(tables, project_ids, start, end).items():
+        result = overwrite_load(view, f"{root}/{name}", view.schema)
+        log.info("dashboard %s: %d rows loaded", name, result.rows)
+        written.append((name, result.rows))
+    return spark.createDataFrame(written, "view string, rows bigint")
+
+
 def backfill_load(
     spark: SparkSession,
     source_dir: str,

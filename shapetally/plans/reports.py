@@ -484,3 +484,75 @@ def step_pair_report(
             )
         ],
     )
+
+
+def dashboard_views(
+    tables: SourceTables,
+    project_ids: Iterable[int] | None,
+    start: dt.date | str | None,
+    end: dt.date | str | None,
+) -> dict[str, DataFrame]:
+    """The range report, shape-type totals and project-day summary in one pass.
+
+    The sources are scanned and joined once; each (submission, answer,
+    shape) key's value is fixed once and stored in the shared folder, and the
+    three views are small aggregations over those stored keys.  Each view
+    equals the one computed on its own.
+    """
+    from shapetally.session import materialize
+
+    scope = ReportScope.of(project_ids)
+    start, end = _as_date(start), _as_date(end)
+    subs = counted_submissions(tables, scope, start, end)
+    ordinals = tables.step.select(F.col("id").alias("_step_id"), F.col("ordinal").alias("ordinal"))
+    subs = subs.join(ordinals, F.col("step_id") == F.col("_step_id"), "left").drop("_step_id")
+    rows = shape_rows(tables, scope, subs, start, end)
+    group = ["project_id", "reporting_day", "task_string_id", "ordinal"]
+    keys = ["task_id", "submission_id", "answer_id", "shape_name"]
+    per_key = materialize(keyed_values(by_submission(rows), group, keys, "count"))
+
+    def per_submission(cols: list[str]) -> DataFrame:
+        return per_key.groupBy(*cols, "submission_id", "task_id").agg(F.sum("value").alias("_t"))
+
+    report = (
+        per_submission(REPORT_GROUP)
+        .groupBy(*REPORT_GROUP)
+        .agg(F.count(F.lit(1)).alias("submissions"), F.sum("_t").alias("shapes"))
+        .withColumn("submissions", F.nullif("submissions", F.lit(0)))
+        .withColumn("shapes", F.nullif("shapes", F.lit(0)))
+    )
+    shape_group = ["project_id", "reporting_day", "shape_name"]
+    shape_totals = (
+        per_submission(shape_group)
+        .groupBy(*shape_group)
+        .agg(F.count(F.lit(1)).alias("submissions"), F.sum("_t").alias("shapes"))
+    )
+    day_group = ["project_id", "reporting_day", "ordinal"]
+    by_day = (
+        per_key.groupBy(*day_group, "submission_id", "task_id")
+        .agg(F.sum("value").alias("_t"))
+        .groupBy(*day_group)
+        .agg(
+            F.count(F.lit(1)).alias("submissions"),
+            F.count_distinct("task_id").alias("tasks"),
+            F.sum("_t").alias("shapes"),
+        )
+    )
+    return {
+        "range_report": conform_report(report),
+        "shape_type_daily_totals": shape_totals.select(
+            F.col("project_id").cast("long").alias("project_id"),
+            "reporting_day",
+            F.col("shape_name").alias("shape_type"),
+            F.nullif("submissions", F.lit(0)).cast("long").alias("submissions"),
+            F.nullif("shapes", F.lit(0)).cast("long").alias("shapes"),
+        ),
+        "project_day_summary": by_day.select(
+            F.col("project_id").cast("long").alias("project_id"),
+            "reporting_day",
+            F.col("ordinal").cast("int").alias("ordinal"),
+            F.col("submissions").cast("long").alias("submissions"),
+            F.col("tasks").cast("long").alias("tasks"),
+            F.coalesce(F.col("shapes"), F.lit(0)).cast("long").alias("shapes"),
+        ),
+    }

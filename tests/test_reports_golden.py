@@ -142,3 +142,11 @@ def test_reports_over_catalog_views(spark):
     tables = catalog_sources(spark)
     out = reports.daily_step_report(tables, [1, 2], "2021-11-13", 1)
     assert golden.rows(out) == golden.EXPECTED_STEP1
+
+
+def test_dashboard_views_equal_the_separate_views(spark, tables):
+    views = reports.dashboard_views(tables, [1, 2, 9], "2021-11-12", "2021-11-15")
+    for name, view in views.items():
+        alone = getattr(reports, name)(tables, [1, 2, 9], "2021-11-12", "2021-11-15")
+        assert view.schema == alone.schema, name
+        assert golden.rows(view) == golden.rows(alone), name
