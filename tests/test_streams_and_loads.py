@@ -220,3 +220,71 @@ def test_request_logs_are_written_once_per_batch(spark, scratch):
     request_stream.log_batch(frame, log, request_stream.REJECTED_SCHEMA, 8)
     stored = spark.read.schema(request_stream.REJECTED_SCHEMA).parquet(log)
     assert sorted(r["batch_id"] for r in stored.collect()) == [7, 8]
+
+
+def test_request_stream_survives_a_failed_batch(spark, source_dir, scratch, monkeypatch):
+    incoming = f"{scratch}/incoming"
+    tables = request_stream.StepTables(f"{scratch}/warehouse")
+    checkpoint = f"{scratch}/checkpoint"
+    sources = load_sources(spark, source_dir)
+    spark.createDataFrame(
+        [("m1", T0, "Date", ("2021-11-13", "1")), ("m2", T0, "Date", ("2021-11-13", "2"))],
+        schemas.PULL_REQUEST,
+    ).write.parquet(incoming)
+
+    real_log = request_stream.log_batch
+    failures = []
+
+    def failing_log(frame, target, schema, batch_id):
+        # Fail once, after the step tables were written, before the batch is logged.
+        if target == tables.accepted and not failures:
+            failures.append(batch_id)
+            raise RuntimeError("lost executor")
+        real_log(frame, target, schema, batch_id)
+
+    monkeypatch.setattr(request_stream, "log_batch", failing_log)
+
+    def run():
+        stream = spark.readStream.schema(schemas.PULL_REQUEST).parquet(incoming)
+        request_stream.serve_requests(stream, sources, tables, checkpoint, [1, 2]).awaitTermination()
+
+    with pytest.raises(Exception):
+        run()
+    run()  # the failed batch is replayed from the checkpoint
+    served = request_stream.served_reports(spark, tables)
+    assert golden.rows(served.where("step = 1").select(*REPORT_COLS)) == golden.EXPECTED_STEP1
+    assert golden.rows(served.where("step = 2").select(*REPORT_COLS)) == golden.EXPECTED_STEP2
+    assert served.count() == 7
+    accepted = spark.read.schema(request_stream.ACCEPTED_SCHEMA).parquet(tables.accepted)
+    assert sorted(r["message_id"] for r in accepted.collect()) == ["m1", "m2"]
+
+
+def test_intake_survives_a_failure_after_writing(spark, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    incoming = f"{scratch}/incoming"
+    store = f"{scratch}/store"
+    checkpoint = f"{scratch}/checkpoint"
+    spark.createDataFrame(golden.SUBMISSIONS, schemas.SUBMISSION).write.parquet(incoming)
+    real_parquet = DataFrameWriter.parquet
+    failures = []
+
+    def write_then_fail(self, path, *args, **kwargs):
+        real_parquet(self, path, *args, **kwargs)
+        # The rows are stored, then the batch dies before it is committed.
+        if path == store and not failures:
+            failures.append(path)
+            raise RuntimeError("lost executor")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_fail)
+
+    def run():
+        stream = spark.readStream.schema(schemas.SUBMISSION).parquet(incoming)
+        intake.intake_submissions(stream, store, checkpoint).awaitTermination()
+
+    with pytest.raises(Exception):
+        run()
+    run()  # the batch is replayed and meets its own stored rows
+    stored = intake.stored_submissions(spark, store)
+    assert stored.count() == len(golden.SUBMISSIONS)
+    assert stored.select("id").distinct().count() == len(golden.SUBMISSIONS)
