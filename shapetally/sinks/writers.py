@@ -11,6 +11,7 @@ modes.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,13 +169,16 @@ def replace_days(
         )
     # The requested days without rows: a small set, bounded by the calendar.
     empty_days = requested.join(stored.select(day_col).distinct(), day_col, "left_anti").collect()
-    if empty_days:
+    stale = [
+        f"{target}/{day_col}={row[day_col].isoformat()}"
+        for row in empty_days
+        if path_exists(spark, f"{target}/{day_col}={row[day_col].isoformat()}")
+    ]
+    if stale:
         blank = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != day_col]))
-        for row in empty_days:
-            if path_exists(spark, f"{target}/{day_col}={row[day_col].isoformat()}"):
-                blank.write.mode("overwrite").parquet(
-                    f"{target}/{day_col}={row[day_col].isoformat()}"
-                )
+        # Each stale day is one small, independent write; run them side by side.
+        with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
+            list(pool.map(lambda folder: blank.write.mode("overwrite").parquet(folder), stale))
     return LoadResult(rows=rows, skipped=rows == 0, data=stored)
 
 

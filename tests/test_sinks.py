@@ -165,3 +165,15 @@ def test_replace_days_leaves_other_days_alone(spark, tables, scratch):
     stored = writers.read_table(spark, target, schemas.REPORT)
     assert {r["task_id"] for r in stored.where(F.col("submission_date") == later).collect()} == {"Z"}
     assert stored.where(F.col("submission_date") == DAY).count() == 6
+
+
+def test_many_days_that_become_empty_are_cleared(spark, scratch):
+    target = f"{scratch}/t"
+    days = [DAY + dt.timedelta(days=i) for i in range(12)]
+    rows = spark.createDataFrame([("1", d, "A", None, 1, None) for d in days], schemas.REPORT)
+    requested = spark.createDataFrame([(d,) for d in days], "day date")
+    writers.replace_days(rows, target, requested, schemas.REPORT)
+    keep = rows.where(F.col("submission_date") == days[0])
+    writers.replace_days(keep, target, requested, schemas.REPORT)
+    stored = writers.read_table(spark, target, schemas.REPORT)
+    assert [r["submission_date"] for r in stored.collect()] == [days[0]]
