@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shapetally import schemas
+from shapetally.session import path_exists
 from shapetally.sources.tables import SourceTables, table_path
 
 
@@ -241,14 +242,15 @@ def shared_task_reference_audit(tables: SourceTables) -> DataFrame:
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared (table, column) against what each table holds: ok, missing, mismatch.
 
-    Only file footers are read; no data is scanned.
+    Only file footers are read; no data is scanned.  A table that does not
+    exist reports each declared column as missing.
     """
     rows = []
     for table, declared in schemas.SOURCE_SCHEMAS.items():
-        found = {
-            f.name: f.dataType.simpleString().upper()
-            for f in spark.read.parquet(table_path(source_dir, table)).schema.fields
-        }
+        location = table_path(source_dir, table)
+        # A table that is not there at all has every declared column missing.
+        fields = spark.read.parquet(location).schema.fields if path_exists(spark, location) else []
+        found = {f.name: f.dataType.simpleString().upper() for f in fields}
         for field in declared.fields:
             want = field.dataType.simpleString().upper()
             have = found.get(field.name)

@@ -138,3 +138,18 @@ def test_shared_references_merge_tasks(spark):
     tables = reports.SourceTables(subs, empty, empty, empty, empty)
     rows = audits.shared_task_reference_audit(tables).collect()
     assert [(r["task_string_id"], r["tasks"], r["submissions"]) for r in rows] == [("R", 2, 3)]
+
+
+def test_schema_check_reports_missing_tables_and_mismatches(spark, scratch):
+    from shapetally.plans import audits
+
+    # Made-up tables: submission stores round as text, task is absent.
+    spark.createDataFrame([(1, "2")], "id long, round string").write.parquet(f"{scratch}/submission.parquet")
+    for name in ("step", "answer", "answer_to_shape"):
+        spark.createDataFrame([], audits.schemas.SOURCE_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    out = {(r["table_name"], r["column_name"]): r["status"] for r in audits.source_schema_check(spark, scratch).collect()}
+    assert out[("submission", "id")] == "ok"
+    assert out[("submission", "round")] == "mismatch"
+    assert out[("submission", "timestamp")] == "missing"
+    assert all(status == "missing" for (table, _), status in out.items() if table == "task")
+    assert out[("step", "ordinal")] == "ok"
