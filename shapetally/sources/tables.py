@@ -12,6 +12,11 @@ from pyspark.sql import types as T
 from shapetally import schemas
 
 
+# Locations whose files were found to hold the declared columns, so repeated
+# reads in one process skip the footer check.
+_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Where a table lives in a folder of Parquet tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -22,8 +27,18 @@ def table_scan(spark: SparkSession, location: str, schema: T.StructType) -> Data
 
     The declared schema becomes the Parquet read schema, so only the declared
     columns are read, filters on them are pushed into the scan, and a column
-    of an incompatible type fails the read instead of flowing on silently.
+    of an incompatible type fails the read instead of flowing on silently.  A
+    declared column the files do not have would read as NULLs, so it fails
+    here instead (only the file footers are consulted, once per location and
+    column set in a process).
     """
+    key = (location, tuple(schema.fieldNames()))
+    if key not in _CHECKED:
+        present = set(spark.read.parquet(location).schema.fieldNames())
+        missing = [name for name in schema.fieldNames() if name not in present]
+        if missing:
+            raise ValueError(f"{location} lacks declared columns {missing}")
+        _CHECKED.add(key)
     return spark.read.schema(schema).parquet(location)
 
 

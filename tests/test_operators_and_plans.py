@@ -153,3 +153,13 @@ def test_schema_check_reports_missing_tables_and_mismatches(spark, scratch):
     assert out[("submission", "timestamp")] == "missing"
     assert all(status == "missing" for (table, _), status in out.items() if table == "task")
     assert out[("step", "ordinal")] == "ok"
+
+
+def test_scan_fails_on_a_missing_declared_column(spark, scratch):
+    from shapetally import schemas
+    from shapetally.sources.tables import table_scan
+
+    # A made-up task table without its state column.
+    spark.createDataFrame([(1, 7301, 2)], "id long, project_id long, round int").write.parquet(f"{scratch}/task.parquet")
+    with pytest.raises(ValueError, match="state"):
+        table_scan(spark, f"{scratch}/task.parquet", schemas.TASK)
