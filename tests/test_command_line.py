@@ -34,3 +34,16 @@ def test_runs_a_report(spark, scratch):
     out = os.path.join(scratch, "out")
     main(["daily_step_report", source, "--projects", "1,2", "--day", "2021-11-13", "--step", "1", "--out", out])
     assert golden.rows(spark.read.parquet(out)) == golden.EXPECTED_STEP1
+
+
+def test_runs_a_load_job(spark, scratch):
+    source = os.path.join(scratch, "sources")
+    for name, frame in golden.golden_tables(spark).views().items():
+        frame.write.parquet(f"{source}/{name}.parquet")
+    warehouse = os.path.join(scratch, "warehouse")
+    out = os.path.join(scratch, "out")
+    main(["daily_pull", source, "--projects", "1,2", "--day", "2021-11-13", "--step", "2",
+          "--warehouse", warehouse, "--out", out])
+    stored = spark.read.parquet(f"{warehouse}/step_2_report")
+    assert stored.count() == 1
+    assert spark.read.parquet(out).count() == 1
