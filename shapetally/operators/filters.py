@@ -25,6 +25,7 @@ COUNTED_STATES: tuple[str, ...] = (
     "in progress",
 )
 
+# Load times are stamped with the wall clock of this zone.
 INGESTION_TIME_ZONE = "Africa/Nairobi"
 
 
