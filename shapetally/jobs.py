@@ -328,9 +328,11 @@ def daily_pull(
         return spark.createDataFrame([], schemas.STORED_REPORT)
     log.info("daily pull %s step %s: %d rows loaded", day, step, result.rows)
     stored = read_table(spark, target, schemas.STORED_REPORT)
-    return stored.where(F.col("ingestion_timestamp") == timestamp_ntz_literal(now)).select(
-        *schemas.STORED_REPORT.fieldNames()
+    # The day is the table's partition column, so only that day's files are read.
+    this_run = (F.col("submission_date") == F.lit(day)) & (
+        F.col("ingestion_timestamp") == timestamp_ntz_literal(now)
     )
+    return stored.where(this_run).select(*schemas.STORED_REPORT.fieldNames())
 
 
 def range_pull(
