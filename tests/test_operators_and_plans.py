@@ -99,9 +99,28 @@ def test_daily_plan_pushes_time_bounds_and_has_no_python(spark, data_dir):
         assert bad not in plan, bad
 
 
-@pytest.mark.parametrize(
-    "name", ["range_report", "backfill_report", "report_detail", "project_day_summary", "orphan_reference_audit"]
+WRITING_JOBS = {
+    "daily_pull",
+    "range_pull",
+    "backfill_load",
+    "dashboard_refresh",
+    "request_stream_pull",
+    "backfill_requests_publish",
+    "submission_stream_intake",
+    "source_schema_check",
+}
+READ_ONLY_JOBS = sorted(
+    name
+    for name, fn in vars(jobs).items()
+    if callable(fn)
+    and getattr(fn, "__module__", "") == jobs.__name__
+    and name not in WRITING_JOBS
+    and not name.startswith("_")
+    and name != "parse_request"
 )
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_plans_have_no_python_or_cartesian_products(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
