@@ -43,3 +43,18 @@ def test_session_time_zone_does_not_change_the_report(spark, tables):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
     assert sum(results[0].values()) > 0
+
+
+def test_repeating_every_input_row_changes_nothing(spark, tables):
+    doubled = reports.SourceTables(
+        *(frame.unionAll(frame) for frame in tables.views().values())
+    )
+    pairs = spark.createDataFrame(PAIRS, "day date, step int")
+    for build in (
+        lambda t: reports.range_report(t, None, "2025-06-01", "2025-06-15"),
+        lambda t: reports.backfill_report(t, None, pairs),
+        lambda t: reports.project_day_summary(t, None, "2025-06-01", "2025-06-15"),
+    ):
+        once = canonical(tuple(r) for r in build(tables).collect())
+        twice = canonical(tuple(r) for r in build(doubled).collect())
+        assert once == twice
