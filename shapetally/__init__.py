@@ -16,6 +16,8 @@ Layout:
 * ``sinks``     -- append, overwrite, per-day replacement and JSON inserts
 * ``streaming`` -- request-driven and intake streams
 * ``jobs``      -- entry points that read a folder of source tables
+  (also runnable as ``python -m shapetally JOB SOURCE_DIR``)
+* ``expected_sql`` -- each entry point's result stated as plain SQL, for tests
 """
 
 __version__ = "0.1.0"
