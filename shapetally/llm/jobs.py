@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapetally.llm.exact_copies import exact_copies
+from shapetally.llm.near_duplicates import near_duplicates
 from shapetally.llm.tables import corpus_table
 from shapetally.llm.token_counts import prefix_token_counts
 
@@ -30,3 +31,8 @@ def document_token_counts(
     with open(path, encoding="utf-8") as file:
         counts = prefix_token_counts(corpus_table(spark, source_dir, "documents"), file.read(), context)
     return counts.withColumn("over_limit", F.col("n_tokens") > context)
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its class of near-duplicate texts and its number of links."""
+    return near_duplicates(corpus_table(spark, source_dir, "documents"))
