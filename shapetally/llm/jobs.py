@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapetally.llm.exact_copies import exact_copies
+from shapetally.llm.mixing import mix_sources, word_count
 from shapetally.llm.near_duplicates import near_duplicates
+from shapetally.llm.packing import pack_batches
 from shapetally.llm.tables import corpus_table
 from shapetally.llm.token_counts import prefix_token_counts
 
@@ -36,3 +38,14 @@ def document_token_counts(
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its class of near-duplicate texts and its number of links."""
     return near_duplicates(corpus_table(spark, source_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mixture of all sources by weight takes from every document."""
+    return mix_sources(corpus_table(spark, source_dir, "documents")).documents
+
+
+def packed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's length bucket and batch, lengths counted in words."""
+    docs = corpus_table(spark, source_dir, "documents")
+    return pack_batches(docs, word_count(docs["text"]))
