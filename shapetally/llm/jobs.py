@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapetally.llm.exact_copies import exact_copies
@@ -13,6 +13,7 @@ from shapetally.llm.near_duplicates import near_duplicates
 from shapetally.llm.packing import pack_batches
 from shapetally.llm.tables import corpus_table
 from shapetally.llm.token_counts import prefix_token_counts
+from shapetally.llm.toxicity import toxicity_scores
 
 CONTEXT_TOKENS = 512
 
@@ -49,3 +50,21 @@ def packed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's length bucket and batch, lengths counted in words."""
     docs = corpus_table(spark, source_dir, "documents")
     return pack_batches(docs, word_count(docs["text"]))
+
+
+def held_out(doc_id: Column) -> Column:
+    """The fifth of all documents whose labels are never learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Toxicity of ``docs``, learned from their labels outside the held-out fifth."""
+    marked = labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")).where(~held_out(F.col("id")))
+    examples = docs.select(F.col("doc_id").alias("id"), "text").join(marked, "id")
+    return toxicity_scores(docs, examples)
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the labelled documents behind it."""
+    scores = score_documents(corpus_table(spark, source_dir, "documents"), corpus_table(spark, source_dir, "labels"))
+    return scores.withColumn("held_out", held_out(F.col("doc_id")))

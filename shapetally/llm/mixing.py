@@ -146,15 +146,16 @@ def mix_sources(
         f"(source_size + {block_words - 1}) div {block_words} as blocks",
         "words div source_size as passes", "words % source_size as rest",
     ).withColumn("slots", F.expr(f"passes * blocks + (rest + {block_words - 1}) div {block_words}"))
-    shards = F.greatest(F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_SLOTS), F.lit(1))
-    chunks = plan.withColumn("shards", shards).where("slots > 0").withColumn(
+    slot_count = words.agg(F.sum("size")).first()[0] or 0
+    slot_count = slot_count // block_words + (most + 1) * targets.count()
+    chunks = plan.where("slots > 0").withColumn(
         "chunk", F.explode(F.expr(f"sequence(0, (slots - 1) div {_SLOTS_PER_ROW})"))
-    ).repartition("source_index", "chunk")
+    ).repartition(partitions_for(slot_count, SHARD_SLOTS), "source_index", "chunk")
     slots = chunks.withColumn(
         "slot", F.explode(F.expr(f"sequence(chunk * {_SLOTS_PER_ROW}, least(slots, (chunk + 1) * {_SLOTS_PER_ROW}) - 1)"))
     ).selectExpr("*", "slot div blocks as pass", "slot % blocks as position")
     slots = slots.select(
-        F.pmod(F.xxhash64(F.lit("shard"), "source_index", "slot"), F.col("shards")).alias("shard"),
+        F.pmod(F.xxhash64(F.lit("shard"), "source_index", "slot"), F.lit(partitions_for(slot_count, SHARD_SLOTS))).alias("shard"),
         "source_index", "slot",
         F.when(
             F.col("position") < F.col("whole_blocks"),
@@ -170,7 +171,8 @@ def mix_sources(
         F.coalesce(F.max(F.when(F.col("words") < block, F.col("words"))), F.lit(0)).alias("part"),
     )
     cut = F.greatest(F.least("part", "to_word") - F.col("from_word"), F.lit(0))
-    taken = pieces.join(uses, ["source_index", "block"]).groupBy("source_index", "stretch", "place").agg(
+    # Generated slots look tiny to the optimizer; the hint keeps it from broadcasting them.
+    taken = pieces.join(uses.hint("merge"), ["source_index", "block"]).groupBy("source_index", "stretch", "place").agg(
         F.sum(F.col("whole") * (F.col("to_word") - F.col("from_word")) + cut).alias("taken")
     )
     documents = line.join(taken, ["source_index", "stretch", "place"], "left").select(
