@@ -93,8 +93,8 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """Group the rows of ``docs`` by identical text; the largest id of a group stays.
 
     Returns one row per input row: the id, ``keep_id`` (id of the row that
-    stays), ``group_size``, ``kept`` and ``text_sha256``.  A NULL text equals
-    an empty one.  A NULL id stays only where its group has no other.  Of
+    stays), ``group_size``, ``kept``, ``text_sha256`` and ``text_key``, the text's
+    ``xxhash64``.  A NULL text equals an empty one.  A NULL id stays only where its group has no other.  Of
     several rows with the id that stays, exactly one is kept.  Other columns
     are left out.
     """
@@ -132,5 +132,6 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
             (F.col("keep_row").isNull() | (F.col("row") == F.col("keep_row"))).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
+            F.col("fingerprint").alias("text_key"),
         )
     )

@@ -94,14 +94,14 @@ def mix_sources(
 
     ``documents`` has one row per input row: the id, ``size`` (words),
     ``source_size``, ``target`` (of its source) and ``taken``, the words the
-    mixture takes from it, repeats counted; never more than ``most`` times its
-    size.  NULL texts have size 0, NULL sources form one source.  Repeated rows
+    mixture takes from it, repeats counted, never more than ``most`` times its
+    size, and ``text_key``, the text's ``xxhash64``.  NULL texts have size 0, NULL sources form one source.  Repeated rows
     count one by one.  Reruns over the same rows agree.
     """
     words = stored(
         docs.select(
             docs[id_column].alias("id"), docs[source_column].alias("source"),
-            word_count(docs[text_column]).alias("size"), F.xxhash64(docs[text_column]).alias("text_key"),
+            word_count(docs[text_column]).alias("size"), F.xxhash64(F.coalesce(docs[text_column], F.lit(""))).alias("text_key"),
         ),
         "document-sizes",
     )
@@ -122,7 +122,7 @@ def mix_sources(
     starts = lengths.select("source_index", "stretch", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("start"))
     line = stored(
         rows.join(starts, ["source_index", "stretch"]).select(
-            "id", "source_index", "stretch", "place", "size", "source_size", "target",
+            "id", "text_key", "source_index", "stretch", "place", "size", "source_size", "target",
             (F.col("start") + F.col("end") - F.col("size")).alias("low"), (F.col("start") + F.col("end")).alias("high"),
         ),
         "source-lines",
@@ -176,6 +176,6 @@ def mix_sources(
         F.sum(F.col("whole") * (F.col("to_word") - F.col("from_word")) + cut).alias("taken")
     )
     documents = line.join(taken, ["source_index", "stretch", "place"], "left").select(
-        F.col("id").alias(id_column), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
+        F.col("id").alias(id_column), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "text_key"
     )
     return Mixture(documents, slots, pieces.withColumnRenamed("id", id_column))
