@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapetally.llm.exact_copies import exact_copies
+from shapetally.llm.main_text import ChainField, main_texts, markup_labels
 from shapetally.llm.mixing import mix_sources, word_count
 from shapetally.llm.near_duplicates import near_duplicates
 from shapetally.llm.packing import pack_batches
+from shapetally.llm.personal_data import personal_data
 from shapetally.llm.tables import corpus_table
 from shapetally.llm.token_counts import prefix_token_counts
 from shapetally.llm.toxicity import toxicity_scores
+from shapetally.llm.vector_duplicates import vector_duplicates
 
 CONTEXT_TOKENS = 512
 
@@ -68,3 +71,19 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of every document, with the labelled documents behind it."""
     scores = score_documents(corpus_table(spark, source_dir, "documents"), corpus_table(spark, source_dir, "labels"))
     return scores.withColumn("held_out", held_out(F.col("doc_id")))
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document, disguised forms included."""
+    return personal_data(corpus_table(spark, source_dir, "documents"))
+
+
+def duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding with its near-duplicates of the same label."""
+    return vector_duplicates(corpus_table(spark, source_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page, by a field trained on pages that mark their article."""
+    pages = corpus_table(spark, source_dir, "pages")
+    return main_texts(pages, ChainField.fit(markup_labels(pages)))
