@@ -31,6 +31,7 @@ _SPREAD = 1.2
 _BEAM = 8
 _QUERIES = 256
 _AUDITED = 256
+_STEPS = 100_000
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -80,11 +81,13 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, le
             if not len(query):
                 break
             done[query, node] = True
-            step = graph[node]
-            query, step = np.repeat(query, step.shape[1]), step.ravel()
-            fresh = (step >= 0) & (seen[query, step] == -2)
-            query, step = query[fresh], step[fresh]
-            seen[query, step] = np.einsum("nd,nd->n", vectors[own[query]], vectors[step])
+            part = max(1, _STEPS // graph.shape[1])
+            for low in range(0, len(query), part):  # a dense region opens many nodes at once
+                step = graph[node[low : low + part]]
+                source, step = np.repeat(query[low : low + part], step.shape[1]), step.ravel()
+                fresh = (step >= 0) & (seen[source, step] == -2)
+                source, step = source[fresh], step[fresh]
+                seen[source, step] = np.einsum("nd,nd->n", vectors[own[source]], vectors[step])
         results += [np.flatnonzero(row >= least) for row in seen]
     return results
 
