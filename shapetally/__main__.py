@@ -34,7 +34,7 @@ def _options(args: argparse.Namespace, fn) -> dict:
         "project_ids": [int(p) for p in args.projects.split(",")] if args.projects else None,
         "day": args.day,
         "day_text": args.day,
-        "step": int(args.step) if args.step and args.step.isdigit() else None,
+        "step": int(args.step) if args.step else None,
         "step_text": args.step,
         "start": args.start,
         "end": args.end,
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet (overwrite)")
     parser.add_argument("--projects", help="comma-separated project ids (default: all)")
     parser.add_argument("--day", help="reporting day, year-month-day")
-    parser.add_argument("--step", help="workflow step, 1 or 2")
+    parser.add_argument("--step", choices=["1", "2"], help="workflow step")
     parser.add_argument("--start", help="first reporting day of a range")
     parser.add_argument("--end", help="reporting day after the range")
     parser.add_argument("--warehouse", help="folder of the report tables")

@@ -39,14 +39,14 @@ log = logging.getLogger("shapetally.jobs")
 DEFAULT_DAY = "2025-06-14"
 DEFAULT_STEP = 1
 
-REQUEST_DAY = re.compile(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+REQUEST_DAY = re.compile(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
 
 
 def parse_request(day_text: str, step_text: str) -> tuple[dt.date, int]:
     """Check a request's day and step text; raise ``ValueError`` if invalid."""
     if step_text not in ("1", "2"):
         raise ValueError(f"invalid step {step_text!r}: expected '1' or '2'")
-    if day_text is None or not REQUEST_DAY.match(day_text):
+    if day_text is None or not REQUEST_DAY.fullmatch(day_text):
         raise ValueError(f"invalid day {day_text!r}: expected year-month-day")
     year, month, day = (int(p) for p in day_text.split("-"))
     try:

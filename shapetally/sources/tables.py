@@ -115,19 +115,24 @@ def load_control(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return table_scan(spark, table_path(source_dir, name), schemas.CONTROL_SCHEMAS[name])
 
 
+# Longer than any history; by default Spark skips files a week older than the newest.
+_ANY_FILE_AGE = "36500d"
+
+
 def stream_table(
     spark: SparkSession, source_dir: str, name: str, schema: T.StructType
 ) -> DataFrame:
     """Read a table as a stream of its files, under its declared schema.
 
     A table stored as a folder streams that folder; a table stored as a single
-    file streams its parent folder restricted to that file name.
+    file streams its parent folder restricted to that file name.  Files count
+    however old they are, so one that arrives late is still read.
     """
     location = table_path(source_dir, name)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if fs.getFileStatus(path).isDirectory():
         return reader.parquet(location)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
