@@ -51,7 +51,8 @@ _PLAIN = _plain_characters()
 _DIGIT = "|".join(_DIGIT_WORDS)
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 _DISGUISE = re.compile(
-    rf"(?P<plain>[{re.escape(''.join(_PLAIN))}])"
+    # The styled letters are one range: single ones beyond U+FFFF make the class slow.
+    rf"(?P<plain>(?-i:[{re.escape(''.join(c for c in _PLAIN if c <= chr(0xFFFF)))}]|[\U0001D400-\U0001D7FF]))"
     rf"|(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}at\s{{1,3}}(?=[\w-]+(?:\s{{1,3}}dot\s|{_OPEN}(?:dot|\.){_CLOSE}|\.\w)))"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|\s{{1,3}}dot\s{{1,3}})"
     rf"|(?P<plus>\bplus\s{{1,3}}(?=(?:{_DIGIT}|[0-9])))"
