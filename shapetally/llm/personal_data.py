@@ -14,7 +14,9 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 KINDS = ("email", "ip", "card", "phone")
@@ -60,6 +62,30 @@ _DISGUISE = re.compile(
     re.IGNORECASE,
 )
 
+# No identifier or disguise holds one of these, so the pieces between them are independent.
+_SEPARATORS = r'[,;:!?"]'
+
+
+def _hint() -> str:
+    """A linear-time pattern that every piece with a disguised identifier matches.
+
+    It may match more: it only says which pieces are worth rewriting.
+    """
+    blank = r"\s\x0b\x1c-\x1f\x{85}\p{Z}"
+    dot = rf"(?:dot|[\[({{<][{blank}]{{0,3}}\.)"
+    gap = rf"(?:dot|[{blank}\[\](){{}}<>.\-])*"
+    wide = "".join(c for c in _PLAIN if c <= chr(0xFFFF))
+    return "|".join([
+        rf"[{wide}\x{{1D400}}-\x{{1D7FF}}]",
+        rf"(?is:@.*{dot}|{dot}.*@)",
+        rf"(?i:[\[({{<][{blank}]{{0,3}}(?:at|@)[{blank}]{{0,3}}[\])}}>])",
+        rf"(?i:[{blank}]at[{blank}]{{1,3}}[^{blank}.]+(?:[{blank}\[({{<]{{0,7}}{dot}|\.[^{blank}]))",
+        rf"(?i:(?:{_DIGIT}){gap}(?:{_DIGIT}|[0-9])|[0-9]{gap}(?:{_DIGIT})|[0-9]{gap}{dot}{gap}[0-9]|plus[{blank}]{{1,3}}[0-9])",
+    ])
+
+
+_HINT = _hint()
+
 
 def _luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -98,7 +124,7 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
         kind, found = match.lastgroup, match[0]
         new = {"at": "@", "dot": ".", "plus": "+"}.get(kind)
         if new is None:
-            new = _PLAIN.get(found, found) if kind == "plain" else _DIGIT_WORDS[found.lower()]
+            new = _PLAIN.get(found, found) if kind == "plain" else _DIGIT_WORDS[found.casefold()]
         parts += [text[done : match.start()], new]
         length += match.start() - done
         rewrites.append((length, length + len(new), match.start(), match.end()))
@@ -131,6 +157,29 @@ def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
     return added
 
 
+def pieces_to_rewrite(texts: pa.Array) -> dict[int, list[tuple[int, str]]]:
+    """Per text number, the pieces that may hold a disguised identifier and where they start."""
+    split = pc.split_pattern_regex(texts, _SEPARATORS)
+    pieces, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    ends = np.cumsum(pc.utf8_length(pieces).to_numpy().astype(np.int64) + 1)
+    starts = np.concatenate([[0], ends])
+    first = np.searchsorted(owners, np.arange(len(texts)))
+    found: dict[int, list[tuple[int, str]]] = {}
+    for n in np.flatnonzero(pc.match_substring_regex(pieces, _HINT).to_numpy(zero_copy_only=False)):
+        owner = int(owners[n])
+        found.setdefault(owner, []).append((int(starts[n] - starts[first[owner]]), pieces[n].as_py()))
+    return found
+
+
+def hidden_identifiers(pieces: list[tuple[int, str]], plain: list[Span]) -> list[Span]:
+    """Disguised identifiers of a text's pieces, as spans of the whole text."""
+    hidden = []
+    for offset, piece in pieces:
+        inside = [(s - offset, k, e - offset) for s, k, e in plain if offset <= s < offset + len(piece)]
+        hidden += [(s + offset, k, e + offset) for s, k, e in disguised_identifiers(piece, inside)]
+    return hidden
+
+
 def _joined(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
 
@@ -149,11 +198,12 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for value in batch.column(1):
-                text = value.as_py() or ""
+            rows, texts = [], batch.column(1).fill_null("")
+            candidates = pieces_to_rewrite(texts)
+            for n, value in enumerate(texts):
+                text = value.as_py()
                 plain = identifiers(text)
-                hidden = disguised_identifiers(text, plain)
+                hidden = hidden_identifiers(candidates.get(n, []), plain)
                 number = [sum(s[1] == k for s in plain) for k in range(len(KINDS))]
                 digest = hashlib.sha256(_joined(plain).encode()).hexdigest()
                 rows.append((*number, digest, _joined(plain + hidden), len(hidden)))

@@ -6,7 +6,17 @@ All identifiers are made up for the tests.
 import random
 import re
 
-from shapetally.llm.personal_data import KINDS, _luhn, disguised_identifiers, identifiers, personal_data
+import pyarrow as pa
+
+from shapetally.llm.personal_data import (
+    KINDS,
+    _luhn,
+    disguised_identifiers,
+    hidden_identifiers,
+    identifiers,
+    personal_data,
+    pieces_to_rewrite,
+)
 
 
 def _plain(text):
@@ -46,6 +56,23 @@ def test_disguises_map_back():
         assert disguised_identifiers(text, identifiers(text)) == []
 
 
+def test_piecewise_search_finds_what_a_whole_scan_finds():
+    rng = random.Random(4)
+    pieces = [
+        "jo", " at ", " AT\u00a0", "[at]", " ( @ ) ", "@", " dot ", "(.)", "{dot}", ".", "example", "org", ", ", "; ", "!", "\n", " ", "-", "é",
+        "\u0430", "１", "\u200b", "𝟕", "one", "Two ", "three ", "nine", "ſix", "oh ", "plus ", "+", "12", "4111", "1111", "0", "127", "(555)",
+    ]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 24))) for _ in range(10_000)]
+    texts += ["four one one one 1111 1111 1111 one one one one", "call plus 1 555 010 9999 now", "127 dot 0 dot 0 dot 1, 10 (.) 0 (.) 0 (.) 7"]
+    candidates, found = pieces_to_rewrite(pa.array(texts)), 0
+    for n, text in enumerate(texts):
+        plain = identifiers(text)
+        whole = sorted(disguised_identifiers(text, plain))
+        assert sorted(hidden_identifiers(candidates.get(n, []), plain)) == whole, text
+        found += len(whole)
+    assert found > 300
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, None), (None, "a@b.cd"), (2, "1" * 200_000), (3, "jo [at] b.cd and a@b.cd")]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, spans int")
