@@ -40,6 +40,8 @@ def _options(args: argparse.Namespace, fn) -> dict:
         "end": args.end,
         "warehouse": args.warehouse,
         "n": args.n,
+        "store": args.store,
+        "target": args.target,
     }
     return {k: v for k, v in given.items() if k in wanted and v is not None}
 
@@ -55,6 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--start", help="first reporting day of a range")
     parser.add_argument("--end", help="reporting day after the range")
     parser.add_argument("--warehouse", help="folder of the report tables")
+    parser.add_argument("--store", help="folder of streamed submissions; name it again to resume")
+    parser.add_argument("--target", help="folder for published requests")
     parser.add_argument("-n", type=int, help="rows to keep (top_report_rows)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)

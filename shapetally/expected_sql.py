@@ -84,7 +84,7 @@ _DATE_PARTS = r"'^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$'"
 
 
 def _parse_day(text: str) -> str:
-    return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+    return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND NOT starts_with({text}, '0000')
         THEN TRY_CAST(printf('%04d-%02d-%02d',
                 CAST(regexp_extract({text}, {_DATE_PARTS}, 1) AS INTEGER),
                 CAST(regexp_extract({text}, {_DATE_PARTS}, 2) AS INTEGER),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 DAY_OFFSET_MINUTES = 210
 
 # A calendar date as people type it: four-digit year, one- or two-digit month
-# and day, joined by hyphens.
-DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# and day, joined by hyphens.  There is no year 0.
+DAY_TEXT_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +31,12 @@ def reporting_date(ts: Column | str, offset_minutes: int = DAY_OFFSET_MINUTES) -
 
 def timestamp_ntz_literal(value: dt.datetime) -> Column:
     """A zone-free timestamp literal that Catalyst folds and pushes to scans."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def date_literal(value: dt.date) -> Column:
+    """A date literal, also for years before 1000."""
+    return F.lit(value.isoformat()).cast("date")
 
 
 def day_bounds(
@@ -41,11 +46,36 @@ def day_bounds(
 
     The offset is added to the bounds rather than subtracted from the column,
     so the comparison stays a plain range on the stored column and reaches the
-    Parquet reader as a pushed filter.
+    Parquet reader as a pushed filter.  Spark adds them up, so the bounds of
+    the last calendar day are valid too.
+    """
+    midnight = timestamp_ntz_literal(dt.datetime.combine(day, dt.time()))
+    start = midnight + F.make_dt_interval(mins=F.lit(offset_minutes))
+    return start, start + F.make_dt_interval(days=F.lit(days))
+
+
+def next_day(day: dt.date) -> dt.date | None:
+    """The day after; ``None``, an open end, after the last calendar day."""
+    return None if day == dt.date.max else day + dt.timedelta(days=1)
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """A zoned timestamp as its UTC wall-clock time, whatever the session's zone."""
+    seconds = F.unix_micros(_col(instant)).cast("decimal(18,0)") / F.lit(1_000_000)
+    epoch = timestamp_ntz_literal(dt.datetime(1970, 1, 1))
+    return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def micros_between(later: Column | str, earlier: Column | str) -> Column:
+    """``later - earlier`` of zone-free times in microseconds; NULL when either is NULL.
+
+    The parts of the difference are summed, because ``timestamp_diff`` reads
+    zone-free times in the session's zone and so skips or repeats an hour.
     """
-    start = dt.datetime.combine(day, dt.time()) + dt.timedelta(minutes=offset_minutes)
-    end = start + dt.timedelta(days=days)
-    return timestamp_ntz_literal(start), timestamp_ntz_literal(end)
+    gap = _col(later) - _col(earlier)
+    hours = F.extract(F.lit("DAY"), gap).cast("long") * 24 + F.extract(F.lit("HOUR"), gap)
+    minutes = hours * 60 + F.extract(F.lit("MINUTE"), gap)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("long")
 
 
 def parse_day(text: Column | str, trim: bool = False) -> Column:

@@ -29,7 +29,7 @@ from shapetally.operators.filters import ingestion_stamp, wall_clock_now
 from shapetally.plans import audits, measures, progress, reports, requests
 from shapetally.session import materialize, new_run_dir
 from shapetally.sinks.writers import append_load, overwrite_load, read_table
-from shapetally.sources.tables import load_control, load_sources, stream_table
+from shapetally.sources.tables import load_control, load_sources, stream_table, table_path
 from shapetally.streaming import intake
 from shapetally.streaming import requests as request_stream
 
@@ -234,8 +234,9 @@ def shape_count_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact repeats per source table."""
-    return audits.repeated_row_counts(load_sources(spark, source_dir))
+    """Exact repeats per source table, over every column its files hold."""
+    names = schemas.SOURCE_SCHEMAS
+    return audits.repeated_row_counts({n: spark.read.parquet(table_path(source_dir, n)) for n in names})
 
 
 def project_mismatch_audit(spark: SparkSession, source_dir: str) -> DataFrame:

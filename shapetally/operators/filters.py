@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_, or_
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shapetally.functions.scalar import (
     DAY_OFFSET_MINUTES,
+    date_literal,
     day_bounds,
     timestamp_ntz_literal,
 )
@@ -44,6 +47,10 @@ def project_filter(
     return df.where(in_projects(column, project_ids))
 
 
+# A range of reporting days: the first one and the one after the last.
+Days = tuple[dt.date | None, dt.date | None]
+
+
 def reporting_window(
     df: DataFrame,
     ts_col: str,
@@ -52,13 +59,33 @@ def reporting_window(
     offset_minutes: int = DAY_OFFSET_MINUTES,
     day_col: str | None = None,
 ) -> DataFrame:
-    """Keep rows whose reporting day lies in ``[start, end)``.
+    """Keep rows whose reporting day lies in ``[start, end)``."""
+    return reporting_windows(df, ts_col, [(start, end)], offset_minutes, day_col)
+
+
+def reporting_windows(
+    df: DataFrame,
+    ts_col: str,
+    windows: Sequence[Days],
+    offset_minutes: int = DAY_OFFSET_MINUTES,
+    day_col: str | None = None,
+) -> DataFrame:
+    """Keep rows whose reporting day lies in one of the ranges ``[start, end)``.
 
     The offset is applied to the bounds, so the scan sees ``ts >= a AND ts < b``
     and can skip row groups.  ``day_col``, a DATE partition column holding the
     UTC date of ``ts``, is bounded by the UTC dates of ``a`` and ``b`` as well,
     so whole partitions are pruned.  ``None`` leaves that side open.
     """
+    ranges = [_range_conditions(ts_col, start, end, offset_minutes, day_col) for start, end in windows]
+    if not all(ranges):
+        return df  # a range without bounds holds every row
+    return df.where(reduce(or_, [reduce(and_, conds) for conds in ranges]))
+
+
+def _range_conditions(
+    ts_col: str, start: dt.date | None, end: dt.date | None, offset_minutes: int, day_col: str | None
+) -> list[Column]:
     offset = dt.timedelta(minutes=offset_minutes)
     conds = []
     if start is not None:
@@ -66,19 +93,14 @@ def reporting_window(
         conds.append(F.col(ts_col) >= lo)
         if day_col:
             first = (dt.datetime.combine(start, dt.time()) + offset).date()
-            conds.append(F.col(day_col) >= F.lit(first))
+            conds.append(F.col(day_col) >= date_literal(first))
     if end is not None:
         hi, _ = day_bounds(end, offset_minutes=offset_minutes)
         conds.append(F.col(ts_col) < hi)
         if day_col:
             last_instant = dt.datetime.combine(end, dt.time()) + offset - dt.timedelta(microseconds=1)
-            conds.append(F.col(day_col) <= F.lit(last_instant.date()))
-    if not conds:
-        return df
-    cond = conds[0]
-    for extra in conds[1:]:
-        cond = cond & extra
-    return df.where(cond)
+            conds.append(F.col(day_col) <= date_literal(last_instant.date()))
+    return conds
 
 
 def state_filter(
@@ -88,9 +110,9 @@ def state_filter(
     return tasks.where(F.col(column).isin(list(states)))
 
 
-def step_filter(steps: DataFrame, ordinal: int) -> DataFrame:
-    """Pick the workflow steps with the given ordinal."""
-    return steps.where(F.col("ordinal") == F.lit(int(ordinal)))
+def step_filter(steps: DataFrame, *ordinals: int) -> DataFrame:
+    """Pick the workflow steps with one of the given ordinals."""
+    return steps.where(F.col("ordinal").isin([int(n) for n in ordinals]))
 
 
 def current_round(

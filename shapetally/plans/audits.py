@@ -7,20 +7,18 @@ with conflicting counts, exact repeats and cross-project submissions.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shapetally import schemas
+from shapetally.functions.scalar import micros_between
 from shapetally.session import path_exists
 from shapetally.sources.tables import SourceTables, table_path
 
 
-def _micros_between(later: str, earlier: str) -> F.Column:
-    """``later - earlier`` in microseconds; NULL when either is NULL."""
-    return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later))
-
-
 def answer_timestamp_mismatch_audit(tables: SourceTables) -> DataFrame:
     """Answers of an existing submission whose time is NULL or differs from it.
 
@@ -40,7 +38,7 @@ def answer_timestamp_mismatch_audit(tables: SourceTables) -> DataFrame:
         "submission_id",
         "answer_time",
         "submission_time",
-        _micros_between("answer_time", "submission_time").alias("difference_us"),
+        micros_between("answer_time", "submission_time").alias("difference_us"),
     ).dropDuplicates(["answer_id"])
 
 
@@ -62,7 +60,7 @@ def shape_timestamp_mismatch_audit(tables: SourceTables) -> DataFrame:
         "shape_name",
         "shape_time",
         "answer_time",
-        _micros_between("shape_time", "answer_time").alias("difference_us"),
+        micros_between("shape_time", "answer_time").alias("difference_us"),
     ).distinct()
 
 
@@ -151,14 +149,14 @@ def shape_count_conflicts(tables: SourceTables) -> DataFrame:
     )
 
 
-def repeated_row_counts(tables: SourceTables) -> DataFrame:
-    """Per source table: all rows, distinct rows and exact repeats.
+def repeated_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: all rows, distinct rows and exact repeats.
 
     One aggregation per table groups on every column (NULLs equal), counting
     copies map-side, then a global sum and count.
     """
     parts = []
-    for name, frame in tables.views().items():
+    for name, frame in tables.items():
         copies = frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             copies.agg(

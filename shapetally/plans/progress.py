@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shapetally.functions.scalar import micros_between
 from shapetally.operators.filters import COUNTED_STATES, state_filter
 from shapetally.plans.reports import ReportScope, _as_date, counted_submissions
 from shapetally.sources.tables import SourceTables
@@ -88,9 +89,7 @@ def step_handoff_lag(tables: SourceTables) -> DataFrame:
         F.col("round").cast("int").alias("round"),
         "first_step1",
         "first_step2",
-        F.timestamp_diff("MICROSECOND", F.col("first_step1"), F.col("first_step2"))
-        .cast("long")
-        .alias("lag_us"),
+        micros_between("first_step2", "first_step1").alias("lag_us"),
     )
 
 
@@ -111,7 +110,7 @@ def approx_daily_submission_counts(
     standard error is about 0.8%, putting a 5% bound at some six errors.
     """
     scope = ReportScope.of(project_ids)
-    subs = counted_submissions(tables, scope, _as_date(start), _as_date(end))
+    subs = counted_submissions(tables, scope, [(_as_date(start), _as_date(end))])
     out = subs.groupBy("project_id", "reporting_day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("submission_id", lg_config_k)).alias("submissions"),
         F.hll_sketch_estimate(F.hll_sketch_agg("task_id", lg_config_k)).alias("tasks"),

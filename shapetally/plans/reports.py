@@ -25,25 +25,27 @@ sizes and splits skewed partitions.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapetally.functions.scalar import (
     DAY_OFFSET_MINUTES,
     composite_key,
     key_fingerprint,
+    next_day,
     reporting_date,
 )
 from shapetally.operators.aggregates import by_submission, group_report, keyed_values
 from shapetally.operators.filters import (
     COUNTED_STATES,
+    Days,
     conform_report,
     current_round,
     project_filter,
-    reporting_window,
+    reporting_windows,
     state_filter,
     step_filter,
 )
@@ -53,6 +55,9 @@ from shapetally.sources.tables import SourceTables
 
 REPORT_GROUP = ["project_id", "reporting_day", "task_string_id", "shape_name"]
 
+# Ordinals of the workflow steps that have a report of their own.
+STEPS = (1, 2)
+
 
 @dataclass(frozen=True)
 class ReportScope:
@@ -81,23 +86,22 @@ def _as_date(value: dt.date | str | None) -> dt.date | None:
 def counted_submissions(
     tables: SourceTables,
     scope: ReportScope,
-    start: dt.date | None,
-    end: dt.date | None,
-    ordinal: int | None = None,
+    windows: Sequence[Days],
+    ordinals: Iterable[int] | None = None,
     with_ordinal: bool = False,
 ) -> DataFrame:
     """Submissions the reports count, with their reporting day.
 
-    ``ordinal`` keeps only submissions of an in-scope step with that ordinal;
-    ``with_ordinal`` instead adds the ordinal of any in-scope step (used by the
-    one-job backfill).  Without either there is no step condition at all.
+    ``ordinals`` keeps only submissions of an in-scope step with one of those
+    ordinals, and ``with_ordinal`` adds it; without ``ordinals`` there is no
+    step condition at all.  The few steps are met first, so only wanted
+    submissions are shuffled to meet their tasks.
     """
     ids = scope.project_ids
-    in_window = reporting_window(
+    in_window = reporting_windows(
         project_filter(tables.submission, ids),
         "timestamp",
-        start,
-        end,
+        windows,
         scope.offset_minutes,
         tables.day_partitions.get("submission"),
     )
@@ -111,12 +115,13 @@ def counted_submissions(
         "timestamp",
     )
     tasks = state_filter(project_filter(tables.task, ids), scope.states)
-    subs = current_round(subs, tasks)
-    if ordinal is not None:
-        subs = join_step(subs, step_filter(project_filter(tables.step, ids), ordinal))
-    elif with_ordinal:
-        steps = project_filter(tables.step, ids).where(F.col("ordinal").isNotNull())
-        subs = join_step(subs, steps, keep_ordinal=True)
+    if ordinals is None:
+        subs = current_round(subs, tasks)
+    else:
+        steps = step_filter(project_filter(tables.step, ids), *ordinals)
+        subs = current_round(join_step(subs, steps), tasks)
+        if with_ordinal:
+            subs = join_step(subs, steps, keep_ordinal=True)
     return subs.withColumn(
         "reporting_day", reporting_date("timestamp", scope.offset_minutes)
     )
@@ -126,28 +131,25 @@ def shape_rows(
     tables: SourceTables,
     scope: ReportScope,
     submissions: DataFrame,
-    start: dt.date | None,
-    end: dt.date | None,
+    windows: Sequence[Days],
 ) -> DataFrame:
     """Counted submissions joined to their answers and shape rows.
 
     Both right sides are cut to scope before the left joins (project for the
-    answers, the time window for both), so a submission without a match keeps
+    answers, the time windows for both), so a submission without a match keeps
     its row with a NULL answer or shape.
     """
-    answers = reporting_window(
+    answers = reporting_windows(
         project_filter(tables.answer, scope.project_ids),
         "submission_date",
-        start,
-        end,
+        windows,
         scope.offset_minutes,
         tables.day_partitions.get("answer"),
     ).select("submission_id", "submission_date", "answer_id")
-    shapes = reporting_window(
+    shapes = reporting_windows(
         tables.answer_to_shape,
         "submission_date",
-        start,
-        end,
+        windows,
         scope.offset_minutes,
         tables.day_partitions.get("answer_to_shape"),
     ).select("answer_id", "submission_date", "shape_name", "count")
@@ -173,9 +175,9 @@ def daily_step_report(
     """
     scope = scope or ReportScope.of(project_ids)
     day = _as_date(day)
-    end = day + dt.timedelta(days=1)
-    subs = counted_submissions(tables, scope, day, end, ordinal=int(step))
-    rows = shape_rows(tables, scope, subs, day, end)
+    end = next_day(day)
+    subs = counted_submissions(tables, scope, [(day, end)], ordinals=[int(step)])
+    rows = shape_rows(tables, scope, subs, [(day, end)])
     return conform_report(_report(rows))
 
 
@@ -193,20 +195,33 @@ def range_report(
     """
     scope = scope or ReportScope.of(project_ids)
     start, end = _as_date(start), _as_date(end)
-    subs = counted_submissions(tables, scope, start, end)
-    rows = shape_rows(tables, scope, subs, start, end)
+    subs = counted_submissions(tables, scope, [(start, end)])
+    rows = shape_rows(tables, scope, subs, [(start, end)])
     return conform_report(_report(rows))
 
 
-def calendar_span(pairs: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """First day and the day after the last of a (day, step) calendar.
+def calendar_windows(pairs: DataFrame, most: int = 32) -> list[Days]:
+    """The days of a (day, step) calendar as ranges ``[first, day after the last)``.
 
-    One tiny aggregate; the bounds become literal time filters on the scans.
+    They become literal time filters on the scans, so days between two distant
+    requests are not read.  A calendar with more than ``most`` runs of days is
+    split at its widest gaps; the few days between are dropped by the join with
+    the calendar.
     """
-    row = pairs.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None, None
-    return row["lo"], row["hi"] + dt.timedelta(days=1)
+    days = pairs.select("day").where(F.col("day").isNotNull()).distinct()
+    in_order = Window.orderBy("day")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = (
+        days.select("day", F.lag("day").over(in_order).alias("before"), F.max("day").over(everything).alias("last"))
+        .withColumn("gap", F.datediff("day", "before"))
+        .where("gap is null or gap > 1")
+        .orderBy(F.col("gap").desc_nulls_first(), "day")
+        .limit(most)
+        .collect()
+    )
+    starts.sort(key=lambda row: row["day"])
+    ends = [row["before"] for row in starts[1:]] + [row["last"] for row in starts[:1]]
+    return [(row["day"], next_day(end)) for row, end in zip(starts, ends)]
 
 
 def backfill_rows(
@@ -219,8 +234,8 @@ def backfill_rows(
     Submissions take the ordinal of their in-scope step and are kept when
     (reporting day, ordinal) is a calendar pair; the ordinal becomes ``step``.
     """
-    start, end = calendar_span(pairs)
-    subs = counted_submissions(tables, scope, start, end, with_ordinal=True)
+    windows = calendar_windows(pairs) or [(dt.date.min, dt.date.min)]
+    subs = counted_submissions(tables, scope, windows, ordinals=STEPS, with_ordinal=True)
     wanted = pairs.select(
         F.col("day").alias("_cal_day"), F.col("step").cast("int").alias("_cal_step")
     )
@@ -230,7 +245,7 @@ def backfill_rows(
         & (F.col("ordinal") == F.col("_cal_step")),
         "left_semi",
     ).withColumn("step", F.col("ordinal").cast("int"))
-    return shape_rows(tables, scope, subs, start, end)
+    return shape_rows(tables, scope, subs, windows)
 
 
 def backfill_report(
@@ -264,10 +279,14 @@ def backfill_row_counts(
     pairs: DataFrame,
     scope: ReportScope | None = None,
 ) -> DataFrame:
-    """Report rows per calendar (day, step), zero included."""
-    report = backfill_report(tables, project_ids, pairs, scope)
-    counts = report.groupBy(
-        F.col("step").alias("_step"), F.col("submission_date").alias("_day")
+    """Report rows per calendar (day, step), zero included.
+
+    Counts the distinct report keys; shape totals play no part.
+    """
+    scope = scope or ReportScope.of(project_ids)
+    keys = backfill_rows(tables, scope, pairs).select("step", *REPORT_GROUP).distinct()
+    counts = keys.groupBy(
+        F.col("step").alias("_step"), F.col("reporting_day").alias("_day")
     ).agg(F.count(F.lit(1)).alias("_rows"))
     joined = pairs.select(F.col("step").cast("int").alias("step"), "day").join(
         counts,
@@ -305,8 +324,8 @@ def report_detail(
     """
     scope = scope or ReportScope.of(project_ids)
     start, end = _as_date(start), _as_date(end)
-    subs = counted_submissions(tables, scope, start, end)
-    rows = shape_rows(tables, scope, subs, start, end)
+    subs = counted_submissions(tables, scope, [(start, end)])
+    rows = shape_rows(tables, scope, subs, [(start, end)])
     group = ["project_id", "reporting_day", "task_id", "task_string_id"]
     keys = ["submission_id", "answer_id", "shape_name"]
     value = F.coalesce(F.col("count"), F.lit(0))
@@ -351,14 +370,14 @@ def project_day_summary(
     """
     scope = scope or ReportScope.of(project_ids)
     start, end = _as_date(start), _as_date(end)
-    subs = counted_submissions(tables, scope, start, end)
+    subs = counted_submissions(tables, scope, [(start, end)])
     ordinals = tables.step.select(
         F.col("id").alias("_step_id"), F.col("ordinal").alias("ordinal")
     )
     subs = subs.join(ordinals, F.col("step_id") == F.col("_step_id"), "left").drop(
         "_step_id"
     )
-    rows = shape_rows(tables, scope, subs, start, end)
+    rows = shape_rows(tables, scope, subs, [(start, end)])
     group = ["project_id", "reporting_day", "ordinal"]
     per_key = keyed_values(
         by_submission(rows), group, ["task_id", "submission_id", "answer_id", "shape_name"], "count"
@@ -391,8 +410,8 @@ def shape_type_daily_totals(
     """Per project, reporting day and shape type across all tasks."""
     scope = scope or ReportScope.of(project_ids)
     start, end = _as_date(start), _as_date(end)
-    subs = counted_submissions(tables, scope, start, end)
-    rows = shape_rows(tables, scope, subs, start, end)
+    subs = counted_submissions(tables, scope, [(start, end)])
+    rows = shape_rows(tables, scope, subs, [(start, end)])
     group = ["project_id", "reporting_day", "shape_name"]
     out = group_report(rows, group)
     return out.select(
@@ -419,9 +438,9 @@ def shape_key_fingerprint(
     """
     scope = scope or ReportScope.of(project_ids)
     day = _as_date(day)
-    end = day + dt.timedelta(days=1)
-    subs = counted_submissions(tables, scope, day, end, ordinal=int(step))
-    rows = shape_rows(tables, scope, subs, day, end)
+    end = next_day(day)
+    subs = counted_submissions(tables, scope, [(day, end)], ordinals=[int(step)])
+    rows = shape_rows(tables, scope, subs, [(day, end)])
     keys = by_submission(rows).select("task_id", "submission_id", "answer_id", "shape_name").distinct()
     text = composite_key("task_id", "submission_id", "answer_id", "shape_name")
     keyed = keys.withColumn("key_text", text)
@@ -454,10 +473,8 @@ def step_pair_report(
     """
     scope = scope or ReportScope.of(project_ids)
     start, end = _as_date(start), _as_date(end)
-    subs = counted_submissions(tables, scope, start, end, with_ordinal=True).where(
-        F.col("ordinal").isin(1, 2)
-    )
-    rows = shape_rows(tables, scope, subs, start, end)
+    subs = counted_submissions(tables, scope, [(start, end)], ordinals=STEPS, with_ordinal=True)
+    rows = shape_rows(tables, scope, subs, [(start, end)])
     per_step = _report(rows, extra_group=["ordinal"])
 
     def pick(step: int, measure: str) -> F.Column:
@@ -503,10 +520,10 @@ def dashboard_views(
 
     scope = ReportScope.of(project_ids)
     start, end = _as_date(start), _as_date(end)
-    subs = counted_submissions(tables, scope, start, end)
+    subs = counted_submissions(tables, scope, [(start, end)])
     ordinals = tables.step.select(F.col("id").alias("_step_id"), F.col("ordinal").alias("ordinal"))
     subs = subs.join(ordinals, F.col("step_id") == F.col("_step_id"), "left").drop("_step_id")
-    rows = shape_rows(tables, scope, subs, start, end)
+    rows = shape_rows(tables, scope, subs, [(start, end)])
     group = ["project_id", "reporting_day", "task_string_id", "ordinal"]
     keys = ["task_id", "submission_id", "answer_id", "shape_name"]
     per_key = materialize(keyed_values(by_submission(rows), group, keys, "count"))

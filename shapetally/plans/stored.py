@@ -76,12 +76,15 @@ def step_table_drift(
     sources: SourceTables,
     warehouse: str,
     project_ids: Iterable[int] | None = None,
+    loaded: DataFrame | None = None,
 ) -> DataFrame:
     """Drift of both step report tables against a fresh computation.
 
     For each step table, the latest load of every stored day is compared
     with the daily step report of that day computed now (one backfill-style
-    job for all stored days), since rounds and states keep changing.
+    job for all days), since rounds and states keep changing.  A day loaded
+    without rows leaves no trace in the table; name the loaded (day, step)
+    pairs in ``loaded`` to have such days compared too.
     """
     tables = StepTables(warehouse)
     parts = []
@@ -90,6 +93,8 @@ def step_table_drift(
         pairs = stored.select(F.col("submission_date").alias("day")).distinct().withColumn(
             "step", F.lit(step).cast("int")
         )
+        if loaded is not None:
+            pairs = pairs.union(loaded.where(F.col("step") == step).select("day", "step")).distinct()
         fresh = backfill_report(sources, project_ids, pairs).drop("step")
         parts.append(
             report_drift(stored, fresh).select(F.lit(step).cast("int").alias("step"), "*")

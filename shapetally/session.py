@@ -18,6 +18,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.filterPushdown": "true",
+    # Long-running streams would otherwise fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -103,3 +105,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(conf).exists(path)
+
+
+def folder_names(spark: SparkSession, location: str) -> list[str]:
+    """Names of the entries of a folder, from one listing; none if it does not exist."""
+    if not path_exists(spark, location):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    entries = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return [entry.getPath().getName() for entry in entries]

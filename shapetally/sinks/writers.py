@@ -10,6 +10,8 @@ modes.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shapetally.session import materialize, path_exists
+from shapetally.session import folder_names, materialize, path_exists
 
 WRITE_MODES = ("append", "overwrite")
 
@@ -78,6 +80,19 @@ def read_table(spark: SparkSession, target: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(target)
 
 
+def stored_days(
+    spark: SparkSession, target: str, days: DataFrame, day_col: str = "submission_date"
+) -> list[dt.date]:
+    """Which of ``days`` (column ``day``) a day-partitioned table has a folder for.
+
+    The table is listed once, so the list is bounded by its stored days however
+    long the calendar is.
+    """
+    found = [re.fullmatch(rf"{day_col}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})", name) for name in folder_names(spark, target)]
+    present = [dt.date.fromisoformat(m[1]) for m in found if m]
+    return [row["day"] for row in days.where(F.col("day").isin(present)).select("day").distinct().collect()]
+
+
 def guarded_load(
     df: DataFrame,
     target: str,
@@ -153,7 +168,8 @@ def replace_days(
     for a frame that is already stored data.
     """
     spark = df.sparkSession
-    requested = days.select(F.col("day").alias(day_col)).distinct()
+    # Merged, never broadcast: a calendar may name every day there is.
+    requested = days.select(F.col("day").alias(day_col)).distinct().hint("merge")
     # Only rows of requested days are written, so no other day is touched.
     conformed = enforce_schema(df, schema).join(requested, day_col, "left_semi")
     _check_target_schema(spark, target, schema)
@@ -167,13 +183,8 @@ def replace_days(
             .partitionBy(day_col)
             .parquet(target)
         )
-    # The requested days without rows: a small set, bounded by the calendar.
-    empty_days = requested.join(stored.select(day_col).distinct(), day_col, "left_anti").collect()
-    stale = [
-        f"{target}/{day_col}={row[day_col].isoformat()}"
-        for row in empty_days
-        if path_exists(spark, f"{target}/{day_col}={row[day_col].isoformat()}")
-    ]
+    filled = {row[day_col] for row in stored.select(day_col).distinct().collect()}
+    stale = [f"{target}/{day_col}={day.isoformat()}" for day in stored_days(spark, target, days, day_col) if day not in filled]
     if stale:
         blank = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != day_col]))
         # Each stale day is one small, independent write; run them side by side.

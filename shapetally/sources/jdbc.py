@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shapetally.sources.tables import declared_column
+
 
 def partition_predicates(
     column: str, lower: int, upper: int, num_partitions: int
@@ -44,7 +45,7 @@ def jdbc_source(
     ``partitioning`` is ``(column, lower, upper, num_partitions)``; the read is
     split into disjoint range predicates on that integer column so the
     executors pull in parallel.  With a declared ``schema`` the result is
-    projected and cast to it, and source timestamps become zone-free
+    projected and cast to it, and zoned source timestamps become UTC
     wall-clock values.
     """
     props = dict(properties or {})
@@ -66,9 +67,4 @@ def jdbc_source(
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
     if missing:
         raise ValueError(f"relation {table_or_query} lacks columns {missing}")
-    return frame.select(
-        *[
-            F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    return frame.select(*[declared_column(frame, by_lower[f.name.lower()], f) for f in schema.fields])

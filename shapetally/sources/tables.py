@@ -5,17 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shapetally import schemas
-
-
-# Locations whose files were found to hold the declared columns, so repeated
-# reads in one process skip the footer check.
-_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
-
+from shapetally.functions.scalar import utc_wall_clock
 
 def table_path(source_dir: str, name: str) -> str:
     """Where a table lives in a folder of Parquet tables."""
@@ -29,16 +23,12 @@ def table_scan(spark: SparkSession, location: str, schema: T.StructType) -> Data
     columns are read, filters on them are pushed into the scan, and a column
     of an incompatible type fails the read instead of flowing on silently.  A
     declared column the files do not have would read as NULLs, so it fails
-    here instead (only the file footers are consulted, once per location and
-    column set in a process).
+    here instead (only file footers are consulted).
     """
-    key = (location, tuple(schema.fieldNames()))
-    if key not in _CHECKED:
-        present = set(spark.read.parquet(location).schema.fieldNames())
-        missing = [name for name in schema.fieldNames() if name not in present]
-        if missing:
-            raise ValueError(f"{location} lacks declared columns {missing}")
-        _CHECKED.add(key)
+    present = set(spark.read.parquet(location).schema.fieldNames())
+    missing = [name for name in schema.fieldNames() if name not in present]
+    if missing:
+        raise ValueError(f"{location} lacks declared columns {missing}")
     return spark.read.schema(schema).parquet(location)
 
 
@@ -86,6 +76,14 @@ def load_sources(
     return SourceTables(**frames, day_partitions=parts)
 
 
+def declared_column(frame: DataFrame, name: str, declared: T.StructField) -> Column:
+    """Column ``name`` under its declared name and type; zoned times become UTC wall-clock times."""
+    column = frame[name]
+    if isinstance(declared.dataType, T.TimestampNTZType) and isinstance(frame.schema[name].dataType, T.TimestampType):
+        column = utc_wall_clock(column)
+    return column.cast(declared.dataType).alias(declared.name)
+
+
 def catalog_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
     """A catalog table (or view) projected and cast to its declared schema.
 
@@ -97,7 +95,7 @@ def catalog_table(spark: SparkSession, name: str, schema: T.StructType) -> DataF
     missing = [f.name for f in schema.fields if f.name not in frame.columns]
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
-    return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return frame.select(*[declared_column(frame, f.name, f) for f in schema.fields])
 
 
 def catalog_sources(spark: SparkSession, database: str | None = None) -> SourceTables:

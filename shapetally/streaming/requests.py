@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shapetally import schemas
-from shapetally.functions.scalar import format_day, timestamp_ntz_literal
+from shapetally.functions.scalar import format_day, timestamp_ntz_literal, utc_wall_clock
 from shapetally.operators.filters import ingestion_stamp
-from shapetally.plans.reports import ReportScope, backfill_report
+from shapetally.plans.reports import STEPS, ReportScope, backfill_report
 from shapetally.plans.requests import validate_requests
 from shapetally.session import materialize
-from shapetally.sinks.writers import enforce_schema, read_table, replace_days
+from shapetally.sinks.writers import enforce_schema, read_table, replace_days, stored_days
 from shapetally.sources.tables import SourceTables
 
 
@@ -144,16 +144,12 @@ def serve_requests(
 def stored_step_days(spark, tables: StepTables, pairs: DataFrame) -> DataFrame:
     """The stored rows of the given (day, step) pairs, with a ``step`` column.
 
-    The pairs are a short list (bounded by a calendar or by the requested
-    days); they become literal partition filters, so only those days' files
-    are read.
+    Days that the table holds become literal partition filters, so only their
+    files are read.
     """
-    wanted = {1: [], 2: []}
-    for row in pairs.select("day", "step").distinct().collect():
-        if row["step"] in wanted and row["day"] is not None:
-            wanted[row["step"]].append(row["day"])
     parts = []
-    for step, days in wanted.items():
+    for step in STEPS:
+        days = stored_days(spark, tables.step_table(step), pairs.where(F.col("step") == step))
         stored = read_table(spark, tables.step_table(step), schemas.STORED_REPORT)
         parts.append(
             stored.where(F.col("submission_date").isin(days)).select(
@@ -218,7 +214,7 @@ def requests_from_messages(messages: DataFrame) -> DataFrame:
     has_headers = F.size(F.coalesce(F.col("headers"), F.array())) > 0
     return messages.select(
         F.col("key").cast("string").alias("message_id"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("timestamp")).alias("publish_time"),
+        utc_wall_clock("timestamp").alias("publish_time"),
         F.col("value").cast("string").alias("data"),
         F.when(
             has_headers, F.struct(_header("_date").alias("_date"), _header("step").alias("step"))

@@ -16,7 +16,7 @@ def test_options_follow_the_signature():
     import argparse
 
     args = argparse.Namespace(
-        projects="1,2", day="2021-11-13", step="1", start=None, end=None, warehouse="/w", n=None
+        projects="1,2", day="2021-11-13", step="1", start=None, end=None, warehouse="/w", n=None, store="/s", target=None
     )
     assert _options(args, JOBS["daily_step_report"]) == {"project_ids": [1, 2], "day": "2021-11-13", "step": 1}
     assert _options(args, JOBS["daily_pull"]) == {
@@ -47,3 +47,12 @@ def test_runs_a_load_job(spark, scratch):
     stored = spark.read.parquet(f"{warehouse}/step_2_report")
     assert stored.count() == 1
     assert spark.read.parquet(out).count() == 1
+
+
+def test_streams_can_name_their_store():
+    import argparse
+
+    args = argparse.Namespace(
+        projects=None, day=None, step=None, start=None, end=None, warehouse=None, n=None, store="/s", target=None
+    )
+    assert _options(args, JOBS["submission_stream_intake"]) == {"store": "/s"}

@@ -68,7 +68,7 @@ def test_approximate_counts_within_bounds(spark, data_dir):
     approx = progress.approx_daily_submission_counts(tables, None, None, None)
     scope = reports.ReportScope.of(None)
     exact = (
-        reports.counted_submissions(tables, scope, None, None)
+        reports.counted_submissions(tables, scope, [(None, None)])
         .groupBy("project_id", "reporting_day")
         .agg(F.count_distinct("submission_id").alias("xs"), F.count_distinct("task_id").alias("xt"))
     )
