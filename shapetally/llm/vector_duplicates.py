@@ -4,9 +4,11 @@ Vectors join the shards of their nearest centres, so shards overlap.  Every
 shard links its vectors to near ones in clearly different directions (robust
 pruning), and the shards' adjacency lists are united.  Each vector then searches
 its own shard: from the medoid and itself, greedily towards closer vectors, and
-on through everything within range.  Found pairs are verified in double
-precision.  An audit compares a sample with brute force; if the recall is too
-low, shards overlap more and the search runs again.
+on through everything within range.  Found links are verified in double
+precision.  A shard hands on how many links each vector has and one link per
+vector that holds the found groups together, never all pairs of a group.  An
+audit compares a sample with brute force; if the recall is too low, shards
+overlap more and the search runs again.
 """
 
 from __future__ import annotations
@@ -62,10 +64,9 @@ def pruned_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float) -> list[np.ndarray]:
-    """Indexes within cosine ``least`` of each query, by walking ``graph`` (padded with -1)."""
+def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each query with the indexes within cosine ``least`` of it, by walking ``graph`` (padded with -1)."""
     medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
-    results = []
     for start in range(0, len(queries), _QUERIES):
         own = queries[start : start + _QUERIES]
         line = np.arange(len(own))
@@ -88,8 +89,8 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, le
                 fresh = (step >= 0) & (seen[source, step] == -2)
                 source, step = source[fresh], step[fresh]
                 seen[source, step] = np.einsum("nd,nd->n", vectors[own[source]], vectors[step])
-        results += [np.flatnonzero(row >= least) for row in seen]
-    return results
+        for query, row in zip(own, seen):
+            yield int(query), np.flatnonzero(row >= least)
 
 
 def _centres(heads: DataFrame, rows: int) -> np.ndarray:
@@ -105,7 +106,12 @@ def _centres(heads: DataFrame, rows: int) -> np.ndarray:
 
 
 def _links(heads: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
-    """Pairs (a < b) of rows with the same label and a cosine of at least ``least``."""
+    """What each shard finds on its linked rows.
+
+    Returns ``row``; ``partners``, the rows linked with it there; ``near``, the
+    same with every copy counted; and ``other``, a row of the same linked group.
+    Sums over a row's shards count each link once.
+    """
     shared = heads.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +119,11 @@ def _links(heads: DataFrame, centres: np.ndarray, overlap: int, least: float) ->
             if not len(batch):
                 continue
             order = np.argsort(-(_matrix(batch.column(2)) @ shared.value.T), axis=1, kind="stable")[:, :overlap]
+            places = pa.array(order.tolist(), pa.list_(pa.int64()))
             for rank in range(order.shape[1]):
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(order[:, rank], pa.int64()), pa.array([rank == 0] * len(batch))],
-                    names=["row", "label", "vector", "centre", "home"],
+                    [*batch.columns, places, pa.array(order[:, rank], pa.int64())],
+                    names=["row", "label", "vector", "copies", "places", "centre"],
                 )
 
     def build(table: pa.Table) -> pa.Table:
@@ -137,28 +144,42 @@ def _links(heads: DataFrame, centres: np.ndarray, overlap: int, least: float) ->
         graph = np.full((len(rows), max(1, *map(len, known))), -1)
         for n, others in enumerate(known):
             graph[n, : len(others)] = others
-        queries = np.flatnonzero(table.column("home").to_numpy(zero_copy_only=False))
-        found = range_search(vectors, graph, queries, least)
-        a = np.repeat(queries, [len(f) for f in found])
-        b = np.concatenate(found) if found else a
-        a, b = rows[a[a != b]], rows[b[a != b]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        here, copies = table.column("centre")[0].as_py(), table.column("copies").to_numpy()
+        places = np.array(table.column("places").to_pylist())
+        home = places[:, 0]
+        partners, near, group = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for query, found in range_search(vectors, graph, np.flatnonzero(home == here), least):
+            others = found[found != query]
+            partners[query] += len(others)
+            near[query] += copies[others].sum()
+            # The rest count the link themselves, in the shard they search.
+            unaware = others[~np.isin(home[others], places[query])]
+            partners[unaware] += 1
+            near[unaware] += copies[query]
+            if len(groups := np.unique(group[found])) > 1:
+                group[np.isin(group, groups)] = groups[0]
+        linked = (partners > 0) | (group != np.arange(len(rows)))
+        return pa.table({"row": rows[linked], "partners": partners[linked], "near": near[linked], "other": rows[group[linked]]})
 
     kind = heads.schema["label"].dataType.simpleString()
     placed = stored(
-        heads.select("row", "label", "vector").mapInArrow(
-            assign, f"row bigint, label {kind}, vector {heads.schema['vector'].dataType.simpleString()}, centre bigint, home boolean"
+        heads.select("row", "label", "vector", "copies").mapInArrow(
+            assign,
+            f"row bigint, label {kind}, vector {heads.schema['vector'].dataType.simpleString()}, "
+            "copies bigint, places array<bigint>, centre bigint",
         ),
         "vector-shards",
     )
     edges = placed.groupBy("label", "centre").applyInArrow(build, "a bigint, b bigint")
     adjacency = stored(edges.groupBy(F.col("a").alias("row")).agg(F.collect_set("b").alias("near")), "vector-graph")
-    pairs = placed.join(adjacency, "row", "left").groupBy("label", "centre").applyInArrow(search, "a bigint, b bigint")
-    return stored(pairs.distinct(), "vector-links")
+    found = placed.join(adjacency, "row", "left").groupBy("label", "centre").applyInArrow(
+        search, "row bigint, partners bigint, near bigint, other bigint"
+    )
+    return stored(found, "vector-links")
 
 
 def measured_recall(heads: DataFrame, links: DataFrame, least: float, sample: int = _AUDITED) -> float:
-    """Share of a sample's true links, by brute force over all vectors, that ``links`` holds."""
+    """Share of a sample's true links, by brute force over all vectors, that ``links`` counts."""
     asked = heads.orderBy(F.xxhash64("row", F.lit("audit"))).limit(sample).select("row", "label", "vector").collect()
     if not asked:
         return 1.0
@@ -169,15 +190,13 @@ def measured_recall(heads: DataFrame, links: DataFrame, least: float, sample: in
         for batch in batches:
             if len(batch):
                 hit = (_matrix(batch.column(2)) @ matrix.T >= least) & (batch.column(1).to_numpy()[:, None] == labels)
-                own, other = np.nonzero(hit)
-                own = batch.column(0).to_numpy()[own]
-                real = own != numbers[other]
-                low, high = np.minimum(own, numbers[other])[real], np.maximum(own, numbers[other])[real]
-                yield pa.RecordBatch.from_pydict({"a": low, "b": high})
+                hit &= batch.column(0).to_numpy()[:, None] != numbers
+                yield pa.RecordBatch.from_pydict({"row": numbers, "true": hit.sum(axis=0)})
 
-    truth = stored(heads.select("row", "label", "vector").mapInArrow(compare, "a bigint, b bigint").distinct(), "vector-audit")
-    total = truth.count()
-    return truth.join(links, ["a", "b"]).count() / total if total else 1.0
+    truth = heads.select("row", "label", "vector").mapInArrow(compare, "row bigint, true bigint")
+    total = truth.agg(F.sum("true")).first()[0]
+    found = links.where(F.col("row").isin(numbers.tolist())).agg(F.sum("partners")).first()[0]
+    return (found or 0) / total if total else 1.0
 
 
 def vector_duplicates(
@@ -214,10 +233,9 @@ def vector_duplicates(
         overlap *= 2
         links = _links(heads, centres, overlap, least)
 
-    both = links.union(links.select("b", "a"))
-    weights = heads.select(F.col("row").alias("b"), "copies")
-    counts = both.join(weights, "b").groupBy("a").agg(F.sum("copies").alias("near")).withColumnRenamed("a", "row")
-    parts = connected_components(links).withColumnRenamed("node", "row")
+    counts = links.groupBy("row").agg(F.sum("near").alias("near"))
+    ties = links.where("row <> other").select(F.col("row").alias("a"), F.col("other").alias("b"))
+    parts = connected_components(ties).withColumnRenamed("node", "row")
     classes = heads.join(counts, "row", "left").join(parts, "row", "left").select(
         F.col("label").alias("its_label"), F.col("vector").alias("its_vector"),
         F.coalesce("component", "row").alias("component"), (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
