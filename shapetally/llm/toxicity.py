@@ -28,7 +28,7 @@ TERMS = 4000
 NEIGHBOURS = 25
 _LEAST_DOCUMENTS = 5
 _LEAST_CHI_SQUARE = 30.0
-_BEGINNINGS = (4, 5, 6, 7)
+_BEGINNINGS = (2, 3, 4, 5, 6, 7)
 _BLOCK = 64
 _CACHED_WORDS = 300_000
 _WORDS = re.compile(r"\w+")
