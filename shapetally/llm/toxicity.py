@@ -143,15 +143,15 @@ class ExampleIndex:
     def nearest(self, terms: list[int], values: np.ndarray, count: int, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` examples of highest cosine, and their cosines."""
         bounds = values @ self.highest[terms]
-        blocks = self.highest.shape[1]
+        runs = np.asarray(terms) * self.highest.shape[1]
         best, found = np.empty(0), np.empty(0, np.int64)
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or (len(best) == count and bounds[block] < best[-1]):
                 break
-            scores = np.zeros(_BLOCK)
-            for term, value in zip(terms, values):
-                low, high = self.starts[term * blocks + block : term * blocks + block + 2]
-                scores[self.postings[low:high] - block * _BLOCK] += value * self.weights[low:high]
+            low, high = self.starts[runs + block], self.starts[runs + block + 1]
+            sizes = high - low
+            at = np.repeat(high - np.cumsum(sizes), sizes) + np.arange(sizes.sum())  # all terms' postings in the block
+            scores = np.bincount(self.postings[at] - block * _BLOCK, np.repeat(values, sizes) * self.weights[at], _BLOCK)
             if own // _BLOCK == block:
                 scores[own % _BLOCK] = 0
             hit = np.flatnonzero(scores > 0)
