@@ -1,8 +1,8 @@
 """Format conversations as training windows within a token budget.
 
-Running sums of the turns' tokens cut a conversation between turns.  Each window
-repeats the system turn and as much of the previous window's end as a quarter of
-the budget holds.  Only assistant texts are trained on, each once: where a
+A conversation within the budget is one window.  Running sums of the turns'
+tokens cut a longer one between turns, and each window repeats the system turn
+and as many of the turns before it as the budget leaves.  Only assistant texts are trained on, each once: where a
 window repeats them they are masked.  Everything is DataFrame expressions.
 """
 
@@ -34,8 +34,8 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     Returns one row per window: ``conv_id``, ``window`` (from 1), ``text``,
     ``loss_spans`` (start and length, in code points, of the text to train on) and
     ``repeated_turns``, how many leading turns earlier windows hold already.
-    A turn is never cut: one above a quarter of the budget gets a window of its
-    own and may exceed it.  Turns follow ``turn``, then role and text; repeated
+    A turn is never cut: one above a quarter of the budget shares its window with
+    repeated turns only, and may exceed the budget.  Turns follow ``turn``, then role and text; repeated
     rows are turns of their own.  NULL roles and texts count as empty, and a
     NULL ``conv_id`` is one conversation.  Other columns are left out.
     """
@@ -47,33 +47,33 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     )
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    long = F.col("tokens") > budget // 4
+    whole, own = Window.partitionBy("conv_id"), Window.partitionBy("conv_id", "window")
     rows = (
         rows.withColumn("place", F.row_number().over(in_order))
-        .withColumn("start", F.sum("tokens").over(so_far) - F.col("tokens"))
+        .withColumn("end", F.sum("tokens").over(so_far))
+        .withColumn("start", F.col("end") - F.col("tokens"))
         .withColumn("system", (F.col("place") == 1) & (F.col("role") == "system"))
-        .withColumn("long_next", F.coalesce(F.lead(long).over(in_order), F.lit(False)))
-        .withColumn("cut", (long | F.coalesce(F.lag(long).over(in_order), F.lit(False))).cast("int"))
+        .withColumn("system_tokens", F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(whole))
+        .withColumn("whole", F.max("end").over(whole) <= budget)
+        .withColumn("long", (F.col("tokens") > budget // 4) & ~F.col("whole"))
+        .withColumn("cut", (F.col("long") | F.coalesce(F.lag("long").over(in_order), F.lit(False))).cast("int"))
         .withColumn("stretch", F.sum("cut").over(so_far))
     )
     offset = F.col("start") - F.min("start").over(Window.partitionBy("conv_id", "stretch"))
-    rows = rows.withColumn("bucket", F.floor(offset / (budget // 2)))
+    rows = rows.withColumn("bucket", F.when(F.col("whole"), 0).otherwise(F.floor(offset / (budget // 2))))
     rows = rows.withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("stretch", "bucket")))
 
-    # The system turn goes to every window, a window's last turns also to the next.
-    whole, own = Window.partitionBy("conv_id"), Window.partitionBy("conv_id", "window")
-    system_tokens = F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(whole)
+    # The system turn goes to every window, another turn also to the later windows
+    # that end within the budget counted from its start.
+    ahead = Window.partitionBy("conv_id").orderBy("start").rangeBetween(0, budget)
     rows = (
         rows.withColumn("windows", F.max("window").over(whole))
-        .withColumn("room", budget // 4 - system_tokens)
-        .withColumn("to_next", F.max(F.col("start") + F.col("tokens")).over(own) - F.col("start"))
-        .withColumn("long_follows", F.max("long_next").over(own))
+        .withColumn("last", F.col("end") == F.max("end").over(own))
+        .withColumn("ends", F.collect_list(F.when(F.col("last"), F.struct("window", "end"))).over(ahead))
     )
-    again = (F.col("to_next") <= F.col("room")) & (F.col("window") < F.col("windows")) & ~F.col("long_follows")
-    held_by = (
-        F.when(F.col("system"), F.sequence(F.lit(1), F.col("windows")))
-        .when(again, F.array(F.col("window"), F.col("window") + 1))
-        .otherwise(F.array("window"))
+    reach = F.col("start") + budget - F.col("system_tokens")
+    held_by = F.when(F.col("system"), F.sequence(F.lit(1), F.col("windows"))).otherwise(
+        F.transform(F.filter("ends", lambda e: (e["window"] == F.col("window")) | (e["end"] <= reach)), lambda e: e["window"])
     )
     placed = rows.withColumn("holder", F.explode(held_by)).select(
         "conv_id", "holder", "place", "head", "body",

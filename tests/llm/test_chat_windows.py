@@ -38,6 +38,20 @@ def test_windows_repeat_system_and_history_within_budget(spark):
     assert all(w.repeated_turns >= 2 for w in windows[1:]) and windows[0].repeated_turns == 0
 
 
+def test_long_reply_keeps_its_question(spark):
+    # Made-up turns: a reply of 300 words, alone or late in a longer conversation.
+    talk = [("system", "be kind"), ("user", "why so"), ("assistant", "w " * 300), ("user", "and then"), ("assistant", "so")]
+    early = [("assistant" if i % 2 else "user", f"t{i} " * 100) for i in range(10)]
+    rows = [(1, i, *t) for i, t in enumerate(talk)] + [(2, i, *t) for i, t in enumerate(talk[:1] + early + talk[1:])]
+    windows = chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [w.repeated_turns for w in windows if w.conv_id == 1] == [0]
+    (reply,) = [w for w in windows if w.conv_id == 2 and any(s.length == 600 for s in w.loss_spans)]
+    # 5 + 303 + 5 tokens leave room for three turns of 203.
+    assert reply.text.count("<|end|>") == 6 and reply.repeated_turns == 5 and "why so" in reply.text
+    (after,) = [w for w in windows if w.conv_id == 2 and "and then" in w.text]
+    assert "w " * 300 in after.text and len(after.loss_spans) == 1
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert conversation_digests(chat_windows(none)).count() == 0
