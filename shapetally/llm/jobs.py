@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shapetally.llm.exact_copies import exact_copies
 from shapetally.llm.main_text import ChainField, main_texts, markup_labels
-from shapetally.llm.mixing import mix_sources, word_count
+from shapetally.llm.mixing import mix_sources
 from shapetally.llm.near_duplicates import near_duplicates
-from shapetally.llm.packing import pack_batches
+from shapetally.llm.packing import BATCH_TOKENS, pack_batches
 from shapetally.llm.personal_data import personal_data
 from shapetally.llm.tables import corpus_table
 from shapetally.llm.token_counts import prefix_token_counts
@@ -21,6 +21,13 @@ from shapetally.llm.vector_duplicates import vector_duplicates
 CONTEXT_TOKENS = 512
 
 
+def _vocabulary(tokenizer_dir: str | None) -> str:
+    """Content of the tokenizer file in ``tokenizer_dir``, or else in TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
 def exact_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its group of identical texts and the row that stays."""
     return exact_copies(corpus_table(spark, source_dir, "documents"))
@@ -33,9 +40,7 @@ def document_token_counts(
 
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        counts = prefix_token_counts(corpus_table(spark, source_dir, "documents"), file.read(), context)
+    counts = prefix_token_counts(corpus_table(spark, source_dir, "documents"), _vocabulary(tokenizer_dir), context)
     return counts.withColumn("over_limit", F.col("n_tokens") > context)
 
 
@@ -49,10 +54,18 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     return mix_sources(corpus_table(spark, source_dir, "documents")).documents
 
 
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Length bucket and batch of every row of ``docs``, lengths counted in tokens.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    counts = prefix_token_counts(docs, _vocabulary(tokenizer_dir), BATCH_TOKENS)
+    return pack_batches(counts, counts["n_tokens"])
+
+
 def packed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's length bucket and batch, lengths counted in words."""
-    docs = corpus_table(spark, source_dir, "documents")
-    return pack_batches(docs, word_count(docs["text"]))
+    """Every document's length bucket and batch."""
+    return pack_documents(corpus_table(spark, source_dir, "documents"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -245,13 +245,14 @@ def prefix_token_counts(
     extra = ", steps binary" if keep_steps else ""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(shared.value)
+        counter, last = PrefixCounter(shared.value), None
         for batch in batches:
             sizes, totals, fitting, kept = [], [], [], []
             for value in batch.column(1):
                 text = value.as_py() or ""
-                steps = counter.steps(text)
-                total = int(steps.sum(dtype=np.int64))
+                if text != last:  # copies of a text often follow each other
+                    steps, last = counter.steps(text), text
+                    total = int(steps.sum(dtype=np.int64))
                 sizes.append(len(text) if text.isascii() else len(text.encode()))
                 totals.append(total)
                 fitting.append(len(text) if total <= limit else fitting_prefix(steps, limit))
