@@ -1,6 +1,7 @@
 """Near-duplicate embeddings, found by searching a pruned neighbour graph.
 
-Vectors join the shards of their nearest centres, so shards overlap.  Every
+Vectors join the shards of their nearest centres, so shards overlap.  A label uses
+as many centres as its own vectors need.  Every
 shard links its vectors to near ones in clearly different directions (robust
 pruning), and the shards' adjacency lists are united.  Each vector then searches
 its own shard: from the medoid and itself, greedily towards closer vectors, and
@@ -32,6 +33,7 @@ _CANDIDATES = 48
 _SPREAD = 1.2
 _BEAM = 8
 _QUERIES = 256
+_ASSIGNED = 1024
 _AUDITED = 256
 _STEPS = 100_000
 
@@ -93,10 +95,14 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, le
             yield int(query), np.flatnonzero(row >= least)
 
 
-def _centres(heads: DataFrame, rows: int) -> np.ndarray:
-    """A bounded random sample of vectors, none close to another."""
-    labels = heads.select("label").distinct().count()
-    wanted = min(_MOST_CENTRES, partitions_for(rows, SHARD_VECTORS * max(labels, 1)))
+def _label_centres(heads: DataFrame) -> dict:
+    """How many centres each label needs; labels that fit one shard are left out."""
+    large = heads.groupBy("label").count().where(F.col("count") > SHARD_VECTORS).collect()
+    return {label: min(_MOST_CENTRES, partitions_for(rows, SHARD_VECTORS)) for label, rows in large}
+
+
+def _centres(heads: DataFrame, wanted: int) -> np.ndarray:
+    """A random sample of up to ``wanted`` vectors, none close to another."""
     sample = _matrix(pa.array([r[0] for r in heads.orderBy(F.xxhash64("row")).limit(wanted).select("vector").collect()]))
     chosen: list[int] = []
     for n in range(len(sample)):
@@ -105,26 +111,29 @@ def _centres(heads: DataFrame, rows: int) -> np.ndarray:
     return sample[chosen]
 
 
-def _links(heads: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
+def _links(heads: DataFrame, centres: np.ndarray, needed: dict, overlap: int, least: float) -> DataFrame:
     """What each shard finds on its linked rows.
 
+    A label's shards are those of the first ``needed`` centres, one if not given.
+
     Returns ``row``; ``partners``, the rows linked with it there; ``near``, the
     same with every copy counted; and ``other``, a row of the same linked group.
     Sums over a row's shards count each link once.
     """
-    shared = heads.sparkSession.sparkContext.broadcast(centres)
+    shared = heads.sparkSession.sparkContext.broadcast((centres, needed))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            order = np.argsort(-(_matrix(batch.column(2)) @ shared.value.T), axis=1, kind="stable")[:, :overlap]
-            places = pa.array(order.tolist(), pa.list_(pa.int64()))
+        centres, needed = shared.value
+        for batch in (b.slice(low, _ASSIGNED) for b in batches for low in range(0, len(b), _ASSIGNED)):
+            usable = np.minimum([needed.get(label, 1) for label in batch.column(1).to_pylist()], len(centres))
+            away = -(_matrix(batch.column(2)) @ centres.T)
+            away[np.arange(len(centres)) >= usable[:, None]] = np.inf
+            order = np.argsort(away, axis=1, kind="stable")[:, :overlap]
+            places = pa.array([row[:n] for row, n in zip(order.tolist(), usable)], pa.list_(pa.int64()))
+            whole = pa.RecordBatch.from_arrays([*batch.columns, places], names=["row", "label", "vector", "copies", "places"])
             for rank in range(order.shape[1]):
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, places, pa.array(order[:, rank], pa.int64())],
-                    names=["row", "label", "vector", "copies", "places", "centre"],
-                )
+                there = usable > rank
+                yield whole.filter(pa.array(there)).append_column("centre", pa.array(order[there, rank], pa.int64()))
 
     def build(table: pa.Table) -> pa.Table:
         rows = table.column("row").to_numpy()
@@ -227,11 +236,12 @@ def vector_duplicates(
     lone = rows.select(F.col("id").alias(id_column), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     if not count:
         return lone
-    centres, overlap = _centres(heads, count), OVERLAP
-    links = _links(heads, centres, overlap, least)
+    needed, overlap = _label_centres(heads), OVERLAP
+    centres = _centres(heads, max(needed.values(), default=1))
+    links = _links(heads, centres, needed, overlap, least)
     while overlap < len(centres) and measured_recall(heads, links, least) < RECALL:
         overlap *= 2
-        links = _links(heads, centres, overlap, least)
+        links = _links(heads, centres, needed, overlap, least)
 
     counts = links.groupBy("row").agg(F.sum("near").alias("near"))
     ties = links.where("row <> other").select(F.col("row").alias("a"), F.col("other").alias("b"))

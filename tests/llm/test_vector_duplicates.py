@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from shapetally.llm import vector_duplicates as module
 from shapetally.llm.vector_duplicates import vector_duplicates
 
 
@@ -36,6 +37,19 @@ def test_links_match_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in got if i >= 5000)
 
 
+def test_large_label_is_spread_over_shards(spark, monkeypatch):
+    frames, store = {}, module.stored
+    monkeypatch.setattr(module, "stored", lambda df, label: frames.setdefault(label, store(df, label)))
+    monkeypatch.setattr(module, "SHARD_VECTORS", 50)
+    monkeypatch.setattr(module, "RECALL", 0)
+    rng = np.random.default_rng(2)
+    rows = [(i, max(0, i - 1000), rng.normal(size=16).tolist()) for i in range(1040)]
+    frame = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    assert vector_duplicates(frame).count() == len(rows)
+    shards = frames["vector-shards"].groupBy("label", "centre").count().collect()
+    assert max(s["count"] for s in shards) < 400 and sum(s.label > 0 for s in shards) == 39
+
+
 def test_empty_and_lone(spark):
     schema = "vec_id long, label int, embedding array<float>"
     assert vector_duplicates(spark.createDataFrame([], schema)).count() == 0
