@@ -8,8 +8,9 @@ its own shard: from the medoid and itself, greedily towards closer vectors, and
 on through everything within range.  Found links are verified in double
 precision.  A shard hands on how many links each vector has and one link per
 vector that holds the found groups together, never all pairs of a group.  An
-audit compares a sample with brute force; if the recall is too low, shards
-overlap more and the search runs again.
+audit compares a sample with brute force; if the average recall of its linked
+vectors is too low, shards overlap more and the search runs again.  Where links
+are too rare for a sample, the overlap doubles until that adds hardly any.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ _SPREAD = 1.2
 _BEAM = 8
 _QUERIES = 256
 _ASSIGNED = 1024
-_AUDITED = 256
+_AUDITED = 1024
+_MOST_AUDITED = 16_384
+_LINKED = 256
 _STEPS = 100_000
 
 
@@ -187,25 +190,46 @@ def _links(heads: DataFrame, centres: np.ndarray, needed: dict, overlap: int, le
     return stored(found, "vector-links")
 
 
-def measured_recall(heads: DataFrame, links: DataFrame, least: float, sample: int = _AUDITED) -> float:
-    """Share of a sample's true links, by brute force over all vectors, that ``links`` counts."""
-    asked = heads.orderBy(F.xxhash64("row", F.lit("audit"))).limit(sample).select("row", "label", "vector").collect()
-    if not asked:
-        return 1.0
-    numbers, labels = np.array([r.row for r in asked]), np.array([r.label for r in asked])
-    matrix = _matrix(pa.array([r.vector for r in asked]))
+def average_recall(truth: DataFrame, links: DataFrame) -> float:
+    """Average share of a vector's links in ``truth`` (row, partners) that ``links`` counts; 1 if there are none."""
+    actual, found = (df.groupBy("row").agg(F.sum("partners").alias(name)) for df, name in ((truth, "actual"), (links, "found")))
+    share = F.coalesce(F.col("found"), F.lit(0)) / F.col("actual")
+    recall = actual.where("actual > 0").join(found, "row", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if recall is None else recall
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                hit = (_matrix(batch.column(2)) @ matrix.T >= least) & (batch.column(1).to_numpy()[:, None] == labels)
-                hit &= batch.column(0).to_numpy()[:, None] != numbers
-                yield pa.RecordBatch.from_pydict({"row": numbers, "true": hit.sum(axis=0)})
 
-    truth = heads.select("row", "label", "vector").mapInArrow(compare, "row bigint, true bigint")
-    total = truth.agg(F.sum("true")).first()[0]
-    found = links.where(F.col("row").isin(numbers.tolist())).agg(F.sum("partners")).first()[0]
-    return (found or 0) / total if total else 1.0
+def measured_recall(heads: DataFrame, links: DataFrame, least: float) -> float | None:
+    """Average recall of ``links`` per linked vector, by brute force over all vectors for a sample.
+
+    The sample grows until it holds enough vectors with links or the whole
+    table.  None if the largest sample has too few.
+    """
+    size = _AUDITED
+    while True:
+        asked = heads.orderBy(F.xxhash64("row", F.lit("audit"))).limit(size).select("row", "label", "vector").collect()
+        sample = np.array([r.row for r in asked]), np.array([r.label for r in asked]), _matrix(pa.array([r.vector for r in asked]))
+        shared = heads.sparkSession.sparkContext.broadcast(sample)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers, labels, matrix = shared.value
+            partners = np.zeros(len(numbers), np.int64)
+            for batch in batches:
+                if not len(batch):
+                    continue
+                rows, kinds, vectors = batch.column(0).to_numpy(), np.array(batch.column(1).to_pylist()), _matrix(batch.column(2))
+                for low in range(0, len(numbers), _QUERIES):
+                    part = slice(low, low + _QUERIES)
+                    near, other = np.nonzero(vectors @ matrix[part].T >= least)
+                    true = (kinds[near] == labels[part][other]) & (rows[near] != numbers[part][other])
+                    partners[part] += np.bincount(other[true], minlength=len(numbers[part]))
+            yield pa.RecordBatch.from_pydict({"row": numbers[partners > 0], "partners": partners[partners > 0]})
+
+        truth = stored(heads.select("row", "label", "vector").mapInArrow(compare, "row bigint, partners bigint"), "audited-vectors")
+        if len(asked) < size or truth.select("row").distinct().count() >= _LINKED:
+            return average_recall(truth, links)
+        if size >= _MOST_AUDITED:
+            return None
+        size *= 4
 
 
 def vector_duplicates(
@@ -239,9 +263,14 @@ def vector_duplicates(
     needed, overlap = _label_centres(heads), OVERLAP
     centres = _centres(heads, max(needed.values(), default=1))
     links = _links(heads, centres, needed, overlap, least)
-    while overlap < len(centres) and measured_recall(heads, links, least) < RECALL:
-        overlap *= 2
+    while overlap < len(centres):
+        recall = measured_recall(heads, links, least)
+        if recall is not None and recall >= RECALL:
+            break
+        before, overlap = links, overlap * 2
         links = _links(heads, centres, needed, overlap, least)
+        if recall is None and average_recall(links, before) >= RECALL:
+            break
 
     counts = links.groupBy("row").agg(F.sum("near").alias("near"))
     ties = links.where("row <> other").select(F.col("row").alias("a"), F.col("other").alias("b"))

@@ -50,6 +50,17 @@ def test_large_label_is_spread_over_shards(spark, monkeypatch):
     assert max(s["count"] for s in shards) < 400 and sum(s.label > 0 for s in shards) == 39
 
 
+def test_recall_counts_vectors_not_links(spark):
+    rng = np.random.default_rng(3)
+    group = rng.normal(size=16) + rng.normal(size=(300, 16)) * 0.01
+    pairs = np.repeat(rng.normal(size=(300, 16)), 2, axis=0) + rng.normal(size=(600, 16)) * 0.01
+    rows = [(i, 0, v.tolist()) for i, v in enumerate([*group, *pairs])]
+    heads = spark.createDataFrame(rows, "row long, label int, vector array<double>")
+    # Every link of the group is found, every pair is lost.
+    links = spark.createDataFrame([(i, 299) for i in range(300)], "row long, partners long")
+    assert 0.2 < module.measured_recall(heads, links, 0.98) < 0.5
+
+
 def test_empty_and_lone(spark):
     schema = "vec_id long, label int, embedding array<float>"
     assert vector_duplicates(spark.createDataFrame([], schema)).count() == 0
