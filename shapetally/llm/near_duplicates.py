@@ -1,9 +1,9 @@
-"""Near-duplicate texts: a Jaccard join over word shingles with a MinHash LSH forest.
+"""Near-duplicate texts: a Jaccard join over word shingles with MinHash bands.
 
-Each text gets one MinHash signature per tree.  In a tree's sorted prefix trie,
-two texts meet in a node when their signatures agree up to the matched prefix.
-The prefix starts at full depth and is shortened until a pair at the similarity
-threshold meets in some tree with the target recall.
+Each text gets one MinHash signature per tree, hashed to one node.  Two texts meet
+when all values of a signature agree.  Signatures are as long as the formula allows
+for a pair at the similarity threshold to meet in some tree with the target recall;
+the length is the same for all texts and does not follow the data.
 
 Texts that meet are chained into candidate clusters.  Every cluster's texts are
 then compared exactly, each pair once, in blocks of bounded size: only link
