@@ -108,13 +108,13 @@ STEP_CALENDAR_SQL = f"""
 _BACKFILL_PAIRS = f"SELECT DISTINCT day, step FROM ({STEP_CALENDAR_SQL}) WHERE step IN (1, 2)"
 
 
-def _step_report(pairs: str) -> str:
+def _step_report(pairs: str, same_group: str = "") -> str:
     counted = f"""
         SELECT c.*, p.ordinal AS step
         FROM ({_COUNTED}) c
         JOIN step p ON p.id = c.step_id AND p.project_id IS NOT NULL
         WHERE EXISTS (SELECT 1 FROM ({pairs}) q
-                      WHERE q.day = c.reporting_day AND q.step = p.ordinal)
+                      WHERE q.day = c.reporting_day AND q.step = p.ordinal {same_group})
     """
     return f"""
     SELECT CAST(step AS INTEGER) AS step, project_id, submission_date, task_id, shape_type,
@@ -450,6 +450,155 @@ DASHBOARD_REFRESH_SQL = f"""
     SELECT 'project_day_summary', CAST(COUNT(*) AS BIGINT) FROM ({PROJECT_DAY_SUMMARY_SQL})
 """
 
+# The latest load of each stored day, in UTC (Nairobi is three hours ahead all year).
+_LOADS = """
+    SELECT step, submission_date AS day, MAX(ingestion_timestamp) AS stamp,
+           MAX(ingestion_timestamp) - INTERVAL 3 HOUR AS loaded
+    FROM stored_step_report GROUP BY ALL
+"""
+
+_STALE_GROUPS = f"""
+    SELECT DISTINCT l.step, l.day, s.project_id, s.task_string_id
+    FROM submission s
+    JOIN step p ON p.id = s.step_id
+    JOIN ({_LOADS}) l ON l.step = p.ordinal AND l.day = {_DAY}
+    JOIN task t ON t.id = s.task_id
+    WHERE s.project_id IS NOT NULL
+      AND (t.last_update_timestamp IS NULL OR t.last_update_timestamp > l.loaded)
+"""
+
+_SAME_GROUP = "AND q.project_id = c.project_id AND q.task_string_id IS NOT DISTINCT FROM c.task_string_id"
+
+CHANGED_TASK_REFRESH_SQL = f"""
+    WITH stale AS MATERIALIZED ({_STALE_GROUPS})
+    SELECT *, TRUE AS refreshed FROM ({_step_report("SELECT * FROM stale", _SAME_GROUP)})
+    UNION ALL
+    SELECT DISTINCT r.step, r.project_id, r.submission_date, r.task_id, r.shape_type,
+           r.last_submission_count, r.last_submission_shape_count, FALSE
+    FROM stored_step_report r
+    JOIN ({_LOADS}) l ON l.step = r.step AND l.day = r.submission_date AND l.stamp = r.ingestion_timestamp
+    WHERE NOT EXISTS (SELECT 1 FROM stale q
+                      WHERE q.step = r.step AND q.day = r.submission_date
+                        AND CAST(q.project_id AS VARCHAR) = r.project_id
+                        AND q.task_string_id IS NOT DISTINCT FROM r.task_id)
+"""
+
+_REQUESTED = f"SELECT request_day AS day, step, last_publish FROM ({REQUEST_QUEUE_STATE_SQL})"
+
+REQUEST_OUTCOME_AUDIT_SQL = f"""
+    WITH keys AS (
+        SELECT p.ordinal AS step, j.reporting_day AS day,
+               COUNT(DISTINCT (j.project_id, j.task_string_id, j.shape_name)) AS report_rows
+        FROM ({_joined(_COUNTED)}) j
+        JOIN step p ON p.id = j.step_id AND p.project_id IS NOT NULL
+        GROUP BY ALL
+    )
+    SELECT q.day AS request_day, CAST(q.step AS INTEGER) AS step, q.last_publish, l.loaded AS last_load,
+           CAST(COALESCE(k.report_rows, 0) AS BIGINT) AS report_rows,
+           CASE WHEN l.loaded >= q.last_publish THEN 'loaded' WHEN l.loaded IS NOT NULL THEN 'outdated'
+                WHEN k.report_rows > 0 THEN 'lost' ELSE 'empty' END AS status
+    FROM ({_REQUESTED}) q
+    LEFT JOIN ({_LOADS}) l ON l.day = q.day AND l.step = q.step
+    LEFT JOIN keys k ON k.day = q.day AND k.step = q.step
+"""
+
+REPORT_RECONCILIATION_SQL = f"""
+    SELECT s.project_id, {_DAY} AS reporting_day,
+           CASE WHEN t.id IS NULL THEN 'no_task'
+                WHEN t.project_id IS NULL THEN 'task_out_of_scope'
+                WHEN t.state IS NULL OR t.state NOT IN {_STATES} THEN 'state_not_counted'
+                WHEN s.round IS NULL OR t.round IS NULL OR s.round <> t.round THEN 'other_round'
+                WHEN p.id IS NULL THEN 'no_step'
+                WHEN p.project_id IS NULL THEN 'step_out_of_scope'
+                WHEN p.ordinal IS NULL OR p.ordinal NOT IN (1, 2) THEN 'other_step'
+                ELSE 'step_' || p.ordinal END AS outcome,
+           COUNT(*) AS submissions
+    FROM submission s
+    LEFT JOIN task t ON t.id = s.task_id
+    LEFT JOIN step p ON p.id = s.step_id
+    WHERE s.project_id IS NOT NULL
+    GROUP BY ALL
+"""
+
+REPORT_VERSION_HISTORY_SQL = """
+    WITH loads AS (
+        SELECT step, submission_date, ingestion_timestamp,
+               ROW_NUMBER() OVER w AS n, LEAD(ingestion_timestamp) OVER w AS following
+        FROM (SELECT DISTINCT step, submission_date, ingestion_timestamp FROM stored_step_report)
+        WINDOW w AS (PARTITION BY step, submission_date ORDER BY ingestion_timestamp)
+    ), held AS (
+        SELECT DISTINCT r.*, l.n, l.following
+        FROM stored_step_report r JOIN loads l USING (step, submission_date, ingestion_timestamp)
+    ), marked AS (
+        SELECT *, LAG(n) OVER same AS n_before, LEAD(n) OVER same AS n_after
+        FROM held
+        WINDOW same AS (PARTITION BY step, project_id, submission_date, task_id, shape_type,
+                        last_submission_count, last_submission_shape_count ORDER BY n)
+    )
+    SELECT a.step, a.project_id, a.submission_date, a.task_id, a.shape_type, a.last_submission_count,
+           a.last_submission_shape_count, a.ingestion_timestamp AS valid_from,
+           (SELECT ARG_MIN(z.following, z.n) FROM marked z
+            WHERE z.step = a.step AND z.submission_date = a.submission_date
+              AND z.project_id = a.project_id
+              AND z.task_id IS NOT DISTINCT FROM a.task_id AND z.shape_type IS NOT DISTINCT FROM a.shape_type
+              AND z.last_submission_count IS NOT DISTINCT FROM a.last_submission_count
+              AND z.last_submission_shape_count IS NOT DISTINCT FROM a.last_submission_shape_count
+              AND z.n >= a.n AND (z.n_after IS NULL OR z.n_after > z.n + 1) AND z.following IS NOT NULL) AS valid_to
+    FROM marked a WHERE n_before IS NULL OR n_before < n - 1
+"""
+
+_REVIEWABLE = f"""
+    SELECT s.id, s.task_id, s.timestamp, t.project_id, {_DAY} AS day, p.ordinal
+    FROM submission s
+    JOIN task t ON t.id = s.task_id AND t.project_id IS NOT NULL AND t.state IN {_STATES}
+    JOIN step p ON p.id = s.step_id AND p.project_id IS NOT NULL AND p.ordinal IN (1, 2)
+    WHERE s.project_id IS NOT NULL
+"""
+
+REVIEW_BACKLOG_SQL = f"""
+    WITH taken AS ({_REVIEWABLE}),
+    days AS (SELECT CAST(d AS DATE) AS day FROM (SELECT MIN(day) AS a, MAX(day) AS b FROM taken), generate_series(a, b, INTERVAL 1 DAY) g(d)),
+    last_of_day AS (SELECT task_id, project_id, day, ARG_MAX(ordinal, (timestamp, id)) AS ordinal FROM taken GROUP BY ALL),
+    spans AS (SELECT *, LEAD(day) OVER (PARTITION BY task_id ORDER BY day) AS until FROM last_of_day),
+    waits AS (
+        SELECT d.day, s.project_id, s.task_id FROM days d
+        JOIN spans s ON s.day <= d.day AND (s.until IS NULL OR d.day < s.until) AND s.ordinal = 1
+    ),
+    grid AS (SELECT project_id, day FROM (SELECT DISTINCT project_id FROM task WHERE project_id IS NOT NULL), days)
+    SELECT g.project_id, g.day AS reporting_day,
+           (SELECT COUNT(*) FROM waits w WHERE w.day = g.day AND w.project_id = g.project_id) AS waiting,
+           (SELECT COUNT(*) FROM waits w LEFT JOIN waits b ON b.task_id = w.task_id AND b.day = w.day - 1
+            WHERE w.day = g.day AND w.project_id = g.project_id AND b.task_id IS NULL) AS entered,
+           (SELECT COUNT(*) FROM waits b LEFT JOIN waits w ON b.task_id = w.task_id AND b.day = w.day - 1
+            WHERE b.day = g.day - 1 AND b.project_id = g.project_id AND w.task_id IS NULL) AS cleared
+    FROM grid g
+"""
+
+REVIEW_CREDIT_SQL = f"""
+    WITH counted AS (
+        SELECT c.*, p.ordinal FROM ({_COUNTED}) c
+        JOIN step p ON p.id = c.step_id AND p.project_id IS NOT NULL AND p.ordinal IN (1, 2)
+    ), pairs AS (
+        SELECT r.submission_id AS review_id, ARG_MAX(w.submission_id, (w.timestamp, w.submission_id)) AS reviewed_id
+        FROM counted r LEFT JOIN counted w ON w.task_id = r.task_id AND w.ordinal = 1 AND w.timestamp <= r.timestamp
+        WHERE r.ordinal = 2 GROUP BY ALL
+    ), keyed AS (
+        SELECT submission_id, answer_id, shape_name, MIN(COALESCE(count, 0)) AS v, MAX(COALESCE(count, 0)) AS most
+        FROM ({_joined("SELECT * FROM counted")}) GROUP BY ALL
+    ), totals AS (SELECT submission_id, shape_name, SUM(v) AS total, BOOL_OR(v <> most) AS unclear FROM keyed GROUP BY ALL),
+    changes AS (
+        SELECT q.review_id, t.shape_name, SUM(CASE WHEN t.submission_id = q.review_id THEN total ELSE -total END) AS change,
+               BOOL_OR(unclear) AS unclear
+        FROM pairs q JOIN totals t ON t.submission_id IN (q.review_id, q.reviewed_id)
+        WHERE q.reviewed_id IS NOT NULL GROUP BY ALL
+    )
+    SELECT q.review_id, q.reviewed_id, w.project_id, w.reporting_day,
+           CAST(CASE WHEN NOT BOOL_OR(unclear) THEN SUM(GREATEST(change, 0)) END AS BIGINT) AS shapes_added,
+           CAST(CASE WHEN NOT BOOL_OR(unclear) THEN SUM(GREATEST(-change, 0)) END AS BIGINT) AS shapes_removed
+    FROM pairs q LEFT JOIN counted w ON w.submission_id = q.reviewed_id LEFT JOIN changes c USING (review_id)
+    GROUP BY ALL
+"""
+
 # Job name -> the SQL stating its result.
 BY_JOB: dict[str, str] = {
     "daily_step_report": DAILY_STEP_REPORT_SQL,
@@ -482,4 +631,10 @@ BY_JOB: dict[str, str] = {
     "backfill_requests_publish": BACKFILL_REQUESTS_PUBLISH_SQL,
     "submission_stream_intake": SUBMISSION_STREAM_INTAKE_SQL,
     "source_schema_check": SOURCE_SCHEMA_CHECK_SQL,
+    "changed_task_refresh": CHANGED_TASK_REFRESH_SQL,
+    "request_outcome_audit": REQUEST_OUTCOME_AUDIT_SQL,
+    "report_reconciliation": REPORT_RECONCILIATION_SQL,
+    "report_version_history": REPORT_VERSION_HISTORY_SQL,
+    "review_backlog": REVIEW_BACKLOG_SQL,
+    "review_credit": REVIEW_CREDIT_SQL,
 }

@@ -66,6 +66,11 @@ def utc_wall_clock(instant: Column | str) -> Column:
     return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
+def wall_clock_in_utc(time: Column | str, zone: str) -> Column:
+    """A zone-free wall-clock time of ``zone`` as UTC wall-clock time."""
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(time))
+
+
 def micros_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` of zone-free times in microseconds; NULL when either is NULL.
 

@@ -26,10 +26,10 @@ from shapetally.functions.scalar import timestamp_ntz_literal
 from shapetally.operators.calendar import step_calendar as expand_calendar
 from shapetally.operators.calendar import step_day_pairs
 from shapetally.operators.filters import ingestion_stamp, wall_clock_now
-from shapetally.plans import audits, measures, progress, reports, requests
-from shapetally.session import materialize, new_run_dir
-from shapetally.sinks.writers import append_load, overwrite_load, read_table
-from shapetally.sources.tables import load_control, load_sources, stream_table, table_path
+from shapetally.plans import audits, measures, progress, refresh, reports, requests, reviews, stored
+from shapetally.session import materialize, new_run_dir, path_exists
+from shapetally.sinks.writers import append_load, insert_json_rows, overwrite_load, read_table, reset_table
+from shapetally.sources.tables import load_control, load_sources, stream_table, table_path, table_scan
 from shapetally.streaming import intake
 from shapetally.streaming import requests as request_stream
 
@@ -249,6 +249,19 @@ def shared_task_reference_audit(spark: SparkSession, source_dir: str) -> DataFra
     return audits.shared_task_reference_audit(load_sources(spark, source_dir))
 
 
+def report_reconciliation(
+    spark: SparkSession,
+    source_dir: str,
+    project_ids: Iterable[int] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    day_partitions: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Per project and day: which report counts the submissions, or why none does."""
+    tables = load_sources(spark, source_dir, day_partitions)
+    return audits.report_reconciliation(tables, project_ids, start, end)
+
+
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared source columns and types against the stored tables."""
     return audits.source_schema_check(spark, source_dir)
@@ -272,6 +285,22 @@ def step_handoff_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return progress.step_handoff_lag(load_sources(spark, source_dir))
 
 
+def review_backlog(
+    spark: SparkSession,
+    source_dir: str,
+    project_ids: Iterable[int] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Per project and day: tasks that wait for review, joined and left the queue."""
+    return reviews.review_backlog(load_sources(spark, source_dir), project_ids, start, end)
+
+
+def review_credit(spark: SparkSession, source_dir: str, project_ids: Iterable[int] | None = None) -> DataFrame:
+    """Per review: the submission it looked at and the shapes it added and removed."""
+    return reviews.review_credit(load_sources(spark, source_dir), project_ids)
+
+
 # ---------------------------------------------------------------- requests
 
 
@@ -290,6 +319,40 @@ def request_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.request_lateness(load_control(spark, source_dir, "pull_request"))
 
 
+def _stored_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return table_scan(spark, table_path(source_dir, "stored_step_report"), schemas.STORED_STEP_REPORT)
+
+
+def request_outcome_audit(
+    spark: SparkSession, source_dir: str, project_ids: Iterable[int] | None = None,
+    day_partitions: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Per requested day and step: whether its report was loaded since, is outdated, lost or empty."""
+    return stored.request_outcome_audit(
+        load_control(spark, source_dir, "pull_request"), _stored_reports(spark, source_dir),
+        load_sources(spark, source_dir, day_partitions), project_ids,
+    )
+
+
+def report_drift_check(
+    spark: SparkSession, source_dir: str, project_ids: Iterable[int] | None = None,
+    day_partitions: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Stored report rows whose counts differ from the same days computed now."""
+    sources = load_sources(spark, source_dir, day_partitions)
+    return stored.stored_report_drift(_stored_reports(spark, source_dir), sources, project_ids)
+
+
+def latest_ingested_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of each step and day's latest load."""
+    return stored.latest_loads(_stored_reports(spark, source_dir), extra_keys=["step"])
+
+
+def report_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From when to when each stored report row held."""
+    return stored.report_version_history(_stored_reports(spark, source_dir))
+
+
 # ---------------------------------------------------------------- loads
 
 
@@ -410,6 +473,56 @@ def backfill_load(
     return request_stream.stored_step_days(spark, tables, pairs)
 
 
+def report_json_insert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Insert the report records sent as JSON text; return those that fail, with the reason.
+
+    ``target`` must be an existing report table.  By default a new, empty one is made.
+    """
+    records = table_scan(spark, table_path(source_dir, "report_record"), schemas.REPORT_RECORD)
+    if target is None:
+        target = f"{new_run_dir(spark, 'json-insert')}/report"
+        reset_table(spark, target, schemas.STORED_REPORT)
+    failed, result = insert_json_rows(records, target, schemas.STORED_REPORT, "record", skip_invalid=True)
+    log.info("json insert: %d rows loaded", result.rows)
+    return failed
+
+
+def changed_task_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    project_ids: Iterable[int] | None = None,
+    warehouse: str | None = None,
+    day_partitions: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Compute again only what changed tasks can affect in the stored step reports.
+
+    Works on the step tables under ``warehouse``; where there are none yet they
+    start with the loads kept in ``stored_step_report``.  Days with a changed
+    group are replaced whole, under the time this run began, so the next run
+    looks only at later changes; all other days stay as they are.  Name the
+    projects the tables are kept for: rows of others leave the replaced days.
+    Returns the up-to-date report rows, with whether they were computed again.
+    """
+    began = wall_clock_now()
+    tables = request_stream.StepTables(_warehouse(spark, warehouse, "refresh"))
+    steps = {step: tables.step_table(step) for step in reports.STEPS}
+    if not any(path_exists(spark, table) for table in steps.values()):
+        earlier = _stored_reports(spark, source_dir)
+        for step, table in steps.items():
+            append_load(earlier.where(F.col("step") == step).drop("step"), table, schemas.STORED_REPORT, ["submission_date"])
+    updates = table_scan(spark, table_path(source_dir, "task"), schemas.TASK_UPDATE)
+    result = refresh.refresh_step_reports(
+        load_sources(spark, source_dir, day_partitions), updates,
+        request_stream.stored_step_reports(spark, tables), reports.ReportScope.of(project_ids),
+    )
+    whole = result.rows.drop("refreshed").join(
+        result.pairs.withColumnRenamed("day", "submission_date"), ["submission_date", "step"], "left_semi"
+    )
+    rows = request_stream.load_step_days(whole, result.pairs, tables, now=began)
+    log.info("refresh: %d rows in the replaced days", rows)
+    return result.rows
+
+
 def request_stream_pull(
     spark: SparkSession,
     source_dir: str,

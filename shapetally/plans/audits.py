@@ -7,14 +7,17 @@ with conflicting counts, exact repeats and cross-project submissions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shapetally import schemas
-from shapetally.functions.scalar import micros_between
+from shapetally.functions.scalar import micros_between, reporting_date
+from shapetally.operators.filters import in_projects, project_filter, reporting_windows
+from shapetally.plans.reports import STEPS, ReportScope
 from shapetally.session import path_exists
 from shapetally.sources.tables import SourceTables, table_path
 
@@ -237,6 +240,53 @@ def shared_task_reference_audit(tables: SourceTables) -> DataFrame:
     )
 
 
+def report_reconciliation(
+    tables: SourceTables,
+    project_ids: Iterable[int] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    scope: ReportScope | None = None,
+) -> DataFrame:
+    """Where every submission of reporting days ``[start, end)`` went.
+
+    Each submission of a project in scope gets the first outcome that applies,
+    so the counts add up to all of them: a reason why no report counts it, a
+    reason why only the range report does, or the step report it is in.
+    """
+    scope = scope or ReportScope.of(project_ids)
+    ids = scope.project_ids
+    taken = reporting_windows(
+        project_filter(tables.submission, ids), "timestamp", [(start, end)],
+        scope.offset_minutes, tables.day_partitions.get("submission"),
+    )
+    # Counted before the joins, so a task with very many submissions is a few rows.
+    counted = taken.groupBy(
+        "project_id", reporting_date("timestamp", scope.offset_minutes).alias("reporting_day"), "task_id", "round", "step_id"
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    tasks = tables.task.select(
+        F.col("id").alias("_task"), F.col("project_id").alias("_task_project"), F.col("round").alias("_task_round"), "state"
+    )
+    steps = tables.step.select(F.col("id").alias("_step"), F.col("project_id").alias("_step_project"), "ordinal")
+    met = counted.join(tasks, F.col("task_id") == F.col("_task"), "left").join(steps, F.col("step_id") == F.col("_step"), "left")
+
+    def fails(condition: F.Column) -> F.Column:
+        return ~F.coalesce(condition, F.lit(False))
+
+    first, second = STEPS
+    outcome = (
+        F.when(F.col("_task").isNull(), "no_task")
+        .when(fails(in_projects("_task_project", ids)), "task_out_of_scope")
+        .when(fails(F.col("state").isin(list(scope.states))), "state_not_counted")
+        .when(fails(F.col("round") == F.col("_task_round")), "other_round")
+        .when(F.col("_step").isNull(), "no_step")
+        .when(fails(in_projects("_step_project", ids)), "step_out_of_scope")
+        .when(fails(F.col("ordinal").isin(list(STEPS))), "other_step")
+        .when(F.col("ordinal") == first, f"step_{first}")
+        .otherwise(f"step_{second}")
+    )
+    return met.groupBy("project_id", "reporting_day", outcome.alias("outcome")).agg(F.sum("rows").alias("submissions"))
+
+
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared (table, column) against what each table holds: ok, missing, mismatch.
 

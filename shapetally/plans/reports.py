@@ -248,6 +248,20 @@ def backfill_rows(
     return shape_rows(tables, scope, subs, windows)
 
 
+def step_report(rows: DataFrame) -> DataFrame:
+    """Report rows of shape rows that carry the ``step`` they belong to."""
+    report = _report(rows, extra_group=["step"])
+    return report.select(
+        F.col("step").cast("int").alias("step"),
+        F.col("project_id").cast("string").alias("project_id"),
+        F.col("reporting_day").alias("submission_date"),
+        F.col("task_string_id").alias("task_id"),
+        F.col("shape_name").alias("shape_type"),
+        F.col("submissions").cast("long").alias("last_submission_count"),
+        F.col("shapes").cast("long").alias("last_submission_shape_count"),
+    )
+
+
 def backfill_report(
     tables: SourceTables,
     project_ids: Iterable[int] | None,
@@ -260,17 +274,7 @@ def backfill_report(
     the union of the per-pair daily reports with a ``step`` column.
     """
     scope = scope or ReportScope.of(project_ids)
-    rows = backfill_rows(tables, scope, pairs)
-    report = _report(rows, extra_group=["step"])
-    return report.select(
-        F.col("step").cast("int").alias("step"),
-        F.col("project_id").cast("string").alias("project_id"),
-        F.col("reporting_day").alias("submission_date"),
-        F.col("task_string_id").alias("task_id"),
-        F.col("shape_name").alias("shape_type"),
-        F.col("submissions").cast("long").alias("last_submission_count"),
-        F.col("shapes").cast("long").alias("last_submission_shape_count"),
-    )
+    return step_report(backfill_rows(tables, scope, pairs))
 
 
 def backfill_row_counts(

@@ -60,6 +60,23 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "answer_to_shape": ANSWER_TO_SHAPE,
 }
 
+# When each task last changed.
+TASK_UPDATE = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("last_update_timestamp", T.TimestampNTZType())]
+)
+
+# The relations as a snapshot keeps them, and the time that dates their rows.
+SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {
+    **SOURCE_SCHEMAS,
+    "task": T.StructType([*TASK.fields, TASK_UPDATE["last_update_timestamp"]]),
+}
+SNAPSHOT_TIMES: dict[str, str] = {
+    "submission": "timestamp",
+    "task": "last_update_timestamp",
+    "answer": "submission_date",
+    "answer_to_shape": "submission_date",
+}
+
 # Captured report requests: a constant body and two text attributes.
 PULL_REQUEST = T.StructType(
     [
@@ -118,6 +135,9 @@ STORED_STEP_REPORT = T.StructType(
     [T.StructField("step", T.IntegerType())] + STORED_REPORT.fields
 )
 
+# Report records sent as JSON text.
+REPORT_RECORD = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("record", T.StringType())])
+
 # One backfill calendar entry per window and day.
 CALENDAR = T.StructType(
     [

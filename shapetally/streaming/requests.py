@@ -85,14 +85,20 @@ def log_batch(frame: DataFrame, target: str, schema: T.StructType, batch_id: int
 
 
 def load_step_days(
-    report: DataFrame, pairs: DataFrame, tables: StepTables, steps: Iterable[int] = (1, 2)
+    report: DataFrame,
+    pairs: DataFrame,
+    tables: StepTables,
+    steps: Iterable[int] = (1, 2),
+    now: dt.datetime | None = None,
 ) -> int:
     """Replace each (day, step) of ``pairs`` in that step's table; return rows written.
 
+    ``now`` is the load time to stamp, by default the current one.
+
     The report is computed once and stored with ``checkpoint()``; each step's
     load then reads its share of the stored rows.
     """
-    stamped = materialize(enforce_schema(ingestion_stamp(report), schemas.STORED_STEP_REPORT))
+    stamped = materialize(enforce_schema(ingestion_stamp(report, now=now), schemas.STORED_STEP_REPORT))
     written = 0
     for step in steps:
         rows = stamped.where(F.col("step") == F.lit(int(step))).drop("step")
@@ -159,6 +165,17 @@ def stored_step_days(spark, tables: StepTables, pairs: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def stored_step_reports(spark, tables: StepTables) -> DataFrame:
+    """Every load that both step tables hold, with a ``step`` column."""
+    first, second = (
+        read_table(spark, tables.step_table(step), schemas.STORED_REPORT).select(
+            F.lit(step).cast("int").alias("step"), *schemas.STORED_REPORT.fieldNames()
+        )
+        for step in STEPS
+    )
+    return first.unionByName(second)
+
+
 def served_reports(spark, tables: StepTables) -> DataFrame:
     """The stored report rows of every accepted (day, step), with ``step``."""
     accepted = read_table(spark, tables.accepted, ACCEPTED_SCHEMA).select(

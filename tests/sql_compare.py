@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("submission", "task", "step", "answer", "answer_to_shape", "pull_request", "backfill_range")
+TABLES = ("submission", "task", "step", "answer", "answer_to_shape", "pull_request", "backfill_range", "stored_step_report")
 
 
 def _norm(value):

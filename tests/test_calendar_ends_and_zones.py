@@ -11,7 +11,7 @@ from shapetally.functions.scalar import micros_between
 from shapetally.operators.calendar import step_calendar, step_day_pairs
 from shapetally.plans import reports
 from shapetally.plans.requests import validate_requests
-from shapetally.plans.stored import step_table_drift
+from shapetally.plans.stored import stored_report_drift
 from shapetally.sinks.writers import replace_days, stored_days
 from shapetally.sources.tables import catalog_table
 from shapetally.streaming.requests import StepTables
@@ -71,7 +71,7 @@ def test_replacing_a_long_calendar_lists_the_table_once(spark, scratch):
 
 def test_drift_of_a_day_loaded_without_rows(spark, scratch):
     loaded = spark.createDataFrame([(D(2021, 11, 13), 2)], "day date, step int")
-    drift = step_table_drift(spark, golden_tables(spark), scratch, [1, 2], loaded).collect()
+    drift = stored_report_drift(spark.createDataFrame([], schemas.STORED_STEP_REPORT), golden_tables(spark), [1, 2], loaded).collect()
     assert [(r.step, r.submission_date, r.status) for r in drift] == [(2, D(2021, 11, 13), "added")]
     assert StepTables(scratch).step_table(2).startswith(scratch)
 
