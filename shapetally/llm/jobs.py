@@ -13,6 +13,7 @@ from shapetally.llm.mixing import mix_sources
 from shapetally.llm.near_duplicates import near_duplicates
 from shapetally.llm.packing import BATCH_TOKENS, pack_batches
 from shapetally.llm.personal_data import personal_data
+from shapetally.llm.repeated_passages import repeated_passages
 from shapetally.llm.tables import corpus_table
 from shapetally.llm.token_counts import prefix_token_counts
 from shapetally.llm.toxicity import toxicity_scores
@@ -100,3 +101,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page, by a field trained on pages that mark their article."""
     pages = corpus_table(spark, source_dir, "pages")
     return main_texts(pages, ChainField.fit(markup_labels(pages)))
+
+
+def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the words it loses because their passage occurs again."""
+    return repeated_passages(corpus_table(spark, source_dir, "documents"))
