@@ -23,7 +23,7 @@ from shapetally.llm.shingles import word_hashes
 from shapetally.llm.tables import stored
 
 WINDOW = 35
-_SHORTEST = 8
+_SHORTEST = 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -146,12 +146,11 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: str = "d
         met = single.join(again, F.col("hash") == F.col("_hash"), "left_semi")
         return stored(met.groupBy("row").agg(F.collect_set("hash").alias("windows")), "repeated-windows")
 
-    def with_text(found: DataFrame) -> DataFrame:
-        """Texts of ``found``, without moving those that have no repeats where their list is small."""
+    def from_documents(found: DataFrame) -> DataFrame:
+        """The texts of ``found``, read from the documents (row, text, windows)."""
         named = found.join(profiles.select("row", F.col("id").alias("_id"), F.col("text_key").alias("_key")), "row")
-        wanted = stored(named.select("_id", "_key").distinct(), "texts-with-repeats")
         same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-        return texts.join(wanted, same, "left_semi").join(named, same).select("row", "text", "windows")
+        return texts.join(named, same).select("row", "text", "windows")
 
     def extend(length: int, longer: int):
         def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +159,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: str = "d
                     longer_windows(word_hashes(text.as_py()), windows.values.to_numpy().view(np.uint64), length, longer, window).view(np.int64)
                     for text, windows in zip(batch.column(1), batch.column(2))
                 ]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["row", "windows"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["row", "text", "windows"]
+                )
 
         return windows
 
@@ -175,11 +176,15 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: str = "d
             yield pa.RecordBatch.from_arrays([batch.column(0), ranges, pa.array(digests)], names=["row", "removed", "kept"])
 
     found = repeated(firsts.select("row", "windows"))
+    alive = from_documents(found)
     for length, longer in zip(lengths, lengths[1:]):
         if found.isEmpty():
             break
-        found = repeated(stored(with_text(found).mapInArrow(extend(length, longer), "row bigint, windows array<bigint>"), "longer-windows"))
-    marks = with_text(found).mapInArrow(mark, "row bigint, removed array<struct<start: bigint, end: bigint>>, kept string")
+        # The texts still in question go along, so later joins move only those.
+        extended = stored(alive.mapInArrow(extend(length, longer), "row bigint, text string, windows array<bigint>"), "longer-windows")
+        found = repeated(extended.select("row", "windows"))
+        alive = extended.select("row", "text").join(found, "row")
+    marks = alive.mapInArrow(mark, "row bigint, removed array<struct<start: bigint, end: bigint>>, kept string")
     marks = stored(marks.dropDuplicates(["row"]), "marked-texts").withColumnRenamed("row", "_row")
 
     copied = profiles.select("id", "text_key", "n_words", "sha256", "row").join(

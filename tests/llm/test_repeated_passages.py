@@ -46,7 +46,7 @@ def made_up_texts() -> list[str | None]:
     return out + [" ".join(text(30_000))]
 
 
-@pytest.mark.parametrize("window", [35, 7])
+@pytest.mark.parametrize("window", [35, 7, 70])
 def test_removed_words_equal_a_count_of_all_windows(spark, window):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "odd", "odd") for i, t in enumerate(texts)], SCHEMA).repartition(5)
