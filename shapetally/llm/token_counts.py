@@ -16,6 +16,7 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -218,6 +219,12 @@ class PrefixCounter(dict):
         return np.concatenate([*parts, self._plain_steps(text[at:])])
 
 
+@lru_cache(maxsize=1)
+def shared_counter(tokenizer_json: str) -> PrefixCounter:
+    """This process's counter: later tasks find the words that earlier ones met."""
+    return PrefixCounter(tokenizer_json)
+
+
 def fitting_prefix(steps: np.ndarray, limit: int) -> int:
     """Length of the longest prefix with at most ``limit`` tokens."""
     within = np.flatnonzero(np.cumsum(steps, dtype=np.int64) <= limit)
@@ -245,7 +252,7 @@ def prefix_token_counts(
     extra = ", steps binary" if keep_steps else ""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, last = PrefixCounter(shared.value), None
+        counter, last = shared_counter(shared.value), None
         for batch in batches:
             sizes, totals, fitting, kept = [], [], [], []
             for value in batch.column(1):
