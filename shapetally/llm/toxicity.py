@@ -1,12 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
-Words and word beginnings that go with the label form the vocabulary.  Texts
-and examples are TF-IDF vectors over it, with document frequencies from the
-whole corpus.  An inverted index keeps, per term and block of examples, the
-largest weight; blocks that cannot reach the nearest examples found so far are
-skipped, so the search is exact.  The neighbours vote by their closeness, and a
-logistic fit on the examples' own leave-one-out votes turns votes into
-probabilities.
+Texts and examples are TF-IDF vectors over all words of the examples and those
+word beginnings that go with the label.  Document frequencies come from the whole
+corpus.  A term counts more the more its presence depends on the label, but none
+is left out.  The search is exact: an inverted index adds up the rarer terms in
+full and keeps, for each frequent term and block of examples, the largest weight,
+so that frequent terms are looked up only in blocks that can still reach the
+nearest examples.  The few terms that a tenth of all examples hold make a dense
+matrix instead, multiplied for many texts at once.  The neighbours vote by their closeness, equally close ones
+together, and a logistic fit on the examples' own leave-one-out votes turns votes
+into probabilities.
 """
 
 from __future__ import annotations
@@ -15,22 +18,25 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapetally.llm.tables import stored
+from shapetally.llm.tables import partitions_for, stored
 
 EXAMPLES = 8000
-TERMS = 4000
 NEIGHBOURS = 25
-_LEAST_DOCUMENTS = 5
-_LEAST_CHI_SQUARE = 30.0
+_TELLING = 30.0  # chi-square at which a term gets half of its weight, and a word beginning counts
 _BEGINNINGS = (2, 3, 4, 5, 6, 7)
 _BLOCK = 64
-_CACHED_WORDS = 300_000
+_FREQUENT = 128
+_COMMON_SHARE = 0.1
+_TEXTS_AT_ONCE = 64
+_SAME = 1e-9  # cosines this close count as equal
+_SUMS_AT_ONCE = 8
 _WORDS = re.compile(r"\w+")
 
 
@@ -45,30 +51,41 @@ class Vocabulary(dict):
     def __init__(self, terms: list[str]):
         super().__init__()
         self._numbers = {term: n for n, term in enumerate(terms)}
+        self._openings = {term[: _BEGINNINGS[0]] for term in terms if term.endswith("*")}
+
+    def __missing__(self, word: str) -> list[int]:
+        numbers = self._numbers
+        if word in numbers:
+            self[word] = found = [numbers[t] for t in word_terms(word) if t in numbers]
+            return found
+        # Words outside the examples are too many to keep, and mostly seen once.
+        if word[: _BEGINNINGS[0]] not in self._openings:
+            return []
+        return [numbers[t] for t in word_terms(word) if t in numbers]
+
+    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Known terms of a text and how often each occurs."""
+        numbers, times = [], []
+        for word, count in Counter(_WORDS.findall(text.lower())).items():
+            found = self[word]
+            numbers += found
+            times += [count] * len(found)
+        terms, place = np.unique(np.array(numbers, np.int32), return_inverse=True)
+        return terms, np.bincount(place, times, len(terms)).astype(np.int32)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = tuple(self._numbers[t] for t in word_terms(word) if t in self._numbers)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = found
-        return found
 
-    def vector(self, text: str) -> tuple[list[int], list[int]]:
-        """Known terms of a text and how often each occurs."""
-        words = _WORDS.findall(text.lower())
-        known = [w for w in set(words) if self[w]]
-        if not known:
-            return [], []
-        counts, total = Counter(words), Counter()
-        for word in known:
-            for term in self[word]:
-                total[term] += counts[word]
-        terms = sorted(total)
-        return terms, [total[t] for t in terms]
+@lru_cache(maxsize=1)
+def shared_vocabulary(lines: str) -> Vocabulary:
+    """This process's vocabulary of one term a line, so later tasks find known words."""
+    return Vocabulary(lines.splitlines())
 
 
-def telling_terms(examples: DataFrame, terms: int = TERMS) -> list[str]:
-    """Terms whose presence depends most on the label, by chi-square (columns text, label)."""
+def term_weights(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All words of the examples (columns text, label) and their telling beginnings, each with a weight.
+
+    The weight is between 0 and 1 and grows with the chi-square of the term's
+    presence and the label.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, positive = Counter(), Counter()
@@ -86,95 +103,143 @@ def telling_terms(examples: DataFrame, terms: int = TERMS) -> list[str]:
             )
 
     totals = examples.agg(F.count("*"), F.sum("label")).first()
-    rows, positives = totals[0], totals[1] or 0
-    if not 0 < positives < rows:
-        return []
+    rows, positives = float(totals[0]), float(totals[1] or 0)
     counted = examples.select("text", "label").mapInArrow(count, "term string, seen bigint, positive bigint")
-    n, p = F.lit(float(rows)), F.lit(float(positives))
-    a, s = F.col("positive"), F.col("seen")
-    chi = n * F.pow(a * n - s * p, 2) / (s * (n - s) * p * (n - p))
+    a, s, n, p = F.col("positive"), F.col("seen"), F.lit(rows), F.lit(positives)
+    spread = s * (n - s) * p * (n - p)
+    chi = F.when(spread > 0, n * F.pow(a * n - s * p, 2) / spread).otherwise(0.0)
     chosen = (
         counted.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("positive").alias("positive"))
-        .where((s >= _LEAST_DOCUMENTS) & (s < n)).withColumn("chi", chi).where(F.col("chi") >= _LEAST_CHI_SQUARE)
-        .orderBy(F.desc("chi"), "term").limit(terms)
-    )
-    return sorted(r.term for r in chosen.collect())
+        .select("term", chi.alias("chi")).where(~F.endswith("term", F.lit("*")) | (F.col("chi") >= _TELLING))
+    ).toArrow().sort_by("term")
+    found = chosen.column("chi").to_numpy()
+    return chosen.column("term").to_pylist(), (found + 1) / (found + _TELLING)
+
+
+def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges, and the ranges' sizes."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum()), sizes
 
 
 @dataclass
 class ExampleIndex:
     """Block-max inverted index over unit TF-IDF vectors of labelled examples."""
 
-    idf: np.ndarray
+    weights: np.ndarray  # per term
     ids: np.ndarray
     labels: np.ndarray
-    starts: np.ndarray  # per term and block, where its postings begin
+    starts: np.ndarray  # per term, where its postings begin
     postings: np.ndarray
-    weights: np.ndarray
-    highest: np.ndarray  # per term and block
+    values: np.ndarray
+    rows: np.ndarray  # per term, its row below, or -1 if it is not frequent
+    block_starts: np.ndarray  # per frequent term and block, where its postings begin
+    highest: np.ndarray  # per frequent term and block
+    columns: np.ndarray  # per term, its row in ``common``, or -1
+    common: np.ndarray  # weights of the commonest terms in all examples
     prior: float
     slope: float = 1.0
     shift: float = 0.0
 
     @classmethod
-    def build(cls, examples: list[tuple], idf: np.ndarray) -> ExampleIndex:
-        """``examples`` holds (id, label, terms, counts) rows."""
-        blank = [label for _, label, terms, _ in examples if not terms]
-        examples = sorted((e for e in examples if e[2]), key=lambda e: (e[2], e[3], e[0]))
-        blocks = max(1, -(-len(examples) // _BLOCK))
-        highest = np.zeros((len(idf), blocks))
-        entries = []
-        for number, (_, _, terms, counts) in enumerate(examples):
-            values = _unit(terms, counts, idf)
-            np.maximum.at(highest, (terms, number // _BLOCK), values)
-            entries += zip(terms, [number] * len(terms), values)
-        entries.sort()
-        term, postings, weights = (np.array(x) for x in zip(*entries)) if entries else (np.empty(0),) * 3
-        keys = term.astype(np.int64) * blocks + postings.astype(np.int64) // _BLOCK
-        starts = np.searchsorted(keys, np.arange(len(idf) * blocks + 1))
-        index = cls(
-            idf, np.array([e[0] for e in examples], np.int64), np.array([e[1] for e in examples], float),
-            starts, postings.astype(np.int64), weights.astype(float), highest, (sum(blank) + 0.1) / (len(blank) + 1),
-        )
-        votes = [index.vote(terms, counts, own=n)[0] for n, (_, _, terms, counts) in enumerate(examples)]
+    def build(cls, ids, labels, sizes, terms, counts, weights: np.ndarray) -> ExampleIndex:
+        """``terms`` and ``counts`` hold the examples' vectors one after the other, ``sizes`` their lengths."""
+        ids, labels, sizes, terms, counts = (np.asarray(x) for x in (ids, labels, sizes, terms, counts))
+        blank = labels[sizes == 0]
+        owner = np.repeat(np.cumsum(sizes > 0) - 1, sizes)
+        ids, labels = ids[sizes > 0].astype(np.int64), labels[sizes > 0].astype(float)
+        values = (1 + np.log(counts)) * weights[terms]
+        values = values / np.sqrt(np.bincount(owner, values**2, len(ids)))[owner]
+        # Examples with the same strongest term share a block, which keeps the blocks' maxima apart.
+        by_value = np.lexsort((values, owner))
+        strongest = terms[by_value[np.flatnonzero(np.diff(owner[by_value], append=-1))]]
+        order = np.lexsort((labels, strongest))
+        owner = np.argsort(order)[owner]
+        by_term = np.lexsort((owner, terms))
+        terms, owner, values = terms[by_term], owner[by_term], values[by_term]
+        starts = np.searchsorted(terms, np.arange(len(weights) + 1))
+        blocks = max(1, -(-len(ids) // _BLOCK))
+        held = np.diff(starts)
+        commonest = held > max(_FREQUENT, _COMMON_SHARE * len(ids))
+        columns = np.where(commonest, np.cumsum(commonest) - 1, -1)
+        common = np.zeros((commonest.sum(), blocks * _BLOCK))
+        inside = commonest[terms]
+        common[columns[terms[inside]], owner[inside]] = values[inside]
+        frequent = np.flatnonzero((held > _FREQUENT) & ~commonest)
+        rows = np.full(len(weights), -1)
+        rows[frequent] = np.arange(len(frequent))
+        keys = terms.astype(np.int64) * blocks + owner // _BLOCK
+        block_starts = np.searchsorted(keys, (frequent[:, None] * blocks + np.arange(blocks + 1)).ravel())
+        highest = np.zeros((len(frequent), blocks))
+        inside = rows[terms] >= 0
+        np.maximum.at(highest, (rows[terms[inside]], owner[inside] // _BLOCK), values[inside])
+        prior = (blank.sum() + 0.1) / (len(blank) + 1)
+        index = cls(weights, ids[order], labels[order], starts, owner, values, rows, block_starts, highest, columns, common, prior)
+        by_owner = np.argsort(owner, kind="stable")
+        places = np.split(by_owner, np.cumsum(np.bincount(owner, minlength=len(ids)))[:-1]) if len(ids) else []
+        near = index.nearest([(terms[at], values[at]) for at in places], NEIGHBOURS, leave_out=True)
+        votes = [index._share(*found) for found in near]
         index._calibrate(np.array(votes), index.labels)
         return index
 
-    def nearest(self, terms: list[int], values: np.ndarray, count: int, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` examples of highest cosine, and their cosines."""
-        bounds = values @ self.highest[terms]
-        runs = np.asarray(terms) * self.highest.shape[1]
-        best, found = np.empty(0), np.empty(0, np.int64)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) == count and bounds[block] < best[-1]):
-                break
-            low, high = self.starts[runs + block], self.starts[runs + block + 1]
-            sizes = high - low
-            at = np.repeat(high - np.cumsum(sizes), sizes) + np.arange(sizes.sum())  # all terms' postings in the block
-            scores = np.bincount(self.postings[at] - block * _BLOCK, np.repeat(values, sizes) * self.weights[at], _BLOCK)
-            if own // _BLOCK == block:
-                scores[own % _BLOCK] = 0
-            hit = np.flatnonzero(scores > 0)
-            best, found = np.concatenate([best, scores[hit]]), np.concatenate([found, hit + block * _BLOCK])
-            order = np.lexsort((found, -best))[:count]
-            best, found = best[order], found[order]
-        return found, best
-
-    def vote(self, terms: list[int], counts: list[int], own: int = -1) -> tuple[float, list[int]]:
-        """Closeness-weighted share of positive neighbours, and the nearest ones' ids."""
-        if not len(terms):
-            return self.prior, []
-        found, cosines = self.nearest(terms, _unit(terms, counts, self.idf), NEIGHBOURS, own)
+    def unit(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        values = (1 + np.log(counts)) * self.weights[terms]
+        return values / np.linalg.norm(values)
+
+    def nearest(
+        self, vectors: list[tuple[np.ndarray, np.ndarray]], count: int, leave_out: bool = False
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per unit vector the ``count`` examples of highest cosine, those as close as the last included, and their cosines.
+
+        With ``leave_out`` the vectors are the examples themselves, and none finds itself.
+        """
+        for start in range(0, len(vectors), _TEXTS_AT_ONCE):
+            part = vectors[start : start + _TEXTS_AT_ONCE]
+            dense = np.zeros((len(part), len(self.common)))
+            for row, (terms, values) in zip(dense, part):
+                columns = self.columns[terms]
+                row[columns[columns >= 0]] = values[columns >= 0]
+            for n, (vector, scores) in enumerate(zip(part, dense @ self.common), start):
+                yield self._nearest(*vector, scores, count, n if leave_out else -1)
+
+    def _nearest(self, terms: np.ndarray, values: np.ndarray, scores: np.ndarray, count: int, own: int) -> tuple[np.ndarray, np.ndarray]:
+        """Complete the ``scores`` that the commonest terms give, as far as needed."""
+        rows, blocks, index = self.rows[terms], self.highest.shape[1], self.columns[terms] < 0
+        rare, frequent = index & (rows < 0), rows >= 0
+        at, sizes = _runs(self.starts[terms[rare]], self.starts[terms[rare] + 1])
+        scores = scores + np.bincount(self.postings[at], np.repeat(values[rare], sizes) * self.values[at], len(scores))
+        if own >= 0:
+            scores[own] = 0
+        # What there is so far is a lower bound, so many blocks are out before a frequent term is looked up.
+        rows, values = rows[frequent], values[frequent]
+        bounds = scores.reshape(blocks, _BLOCK).max(axis=1) + values @ self.highest[rows]
+        least = np.partition(scores, -count)[-count] if len(scores) > count else 0.0
+        left = np.flatnonzero(bounds >= least - _SAME)
+        begin = (rows * (blocks + 1))[:, None] + left
+        at, sizes = _runs(self.block_starts[begin].ravel(), self.block_starts[begin + 1].ravel())
+        scores += np.bincount(self.postings[at], np.repeat(np.repeat(values, len(left)), sizes) * self.values[at], len(scores))
+        if own >= 0:
+            scores[own] = 0
+        scores = scores.reshape(blocks, _BLOCK)[left].ravel()
+        least = np.partition(scores, -count)[-count] if len(scores) > count else 0.0
+        found = np.flatnonzero((scores >= least - _SAME) & (scores > 0))
+        return left[found // _BLOCK] * _BLOCK + found % _BLOCK, scores[found]
+
+    def _share(self, found: np.ndarray, cosines: np.ndarray) -> float:
+        """Closeness-weighted share of positive neighbours."""
         closeness = cosines**2
-        share = (closeness @ self.labels[found] + 0.5 * self.prior) / (closeness.sum() + 0.5)
-        return float(share), self.ids[found[:3]].tolist()
-
-    def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[int]]:
-        """Calibrated probability of label 1, with the nearest examples as evidence."""
-        share, evidence = self.vote(terms, counts)
-        if not len(terms):
-            return share, evidence
-        return float(1 / (1 + np.exp(-np.clip(self.slope * _logit(share) + self.shift, -30, 30)))), evidence
+        return float((closeness @ self.labels[found] + 0.5 * self.prior) / (closeness.sum() + 0.5))
+
+    def score(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int]]]:
+        """Calibrated probability of label 1 for terms and their counts, with the nearest examples as evidence."""
+        near = self.nearest([(terms, self.unit(terms, counts)) for terms, counts in vectors if len(terms)], NEIGHBOURS)
+        for terms, _ in vectors:
+            if not len(terms):
+                yield float(self.prior), []
+                continue
+            found, cosines = next(near)
+            evidence = self.ids[found[np.lexsort((self.ids[found], -np.round(cosines, 9)))[:3]]].tolist()
+            yield float(1 / (1 + np.exp(-np.clip(self.slope * _logit(self._share(found, cosines)) + self.shift, -30, 30)))), evidence
 
     def _calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
         """Fit a logistic curve to the votes by Newton's method, lightly regularised."""
@@ -195,9 +260,10 @@ def _logit(share):
     return np.log(share / (1 - share))
 
 
-def _unit(terms, counts, idf: np.ndarray) -> np.ndarray:
-    values = (1 + np.log(counts)) * idf[terms]
-    return values / np.linalg.norm(values)
+def _lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths and joined content of a column of lists."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return np.diff(column.offsets.to_numpy()), column.flatten().to_numpy()
 
 
 def toxicity_scores(
@@ -214,51 +280,78 @@ def toxicity_scores(
     most.  Returns one row per input row: the id, ``score`` (0 to 1),
     ``predicted`` (1 from a score of 0.5), ``evidence`` (ids of the nearest
     examples) and ``text_key``, the text's ``xxhash64``.  A NULL or empty text, or
-    one without telling terms, scores the rate of label 1 among such examples.
-    Other columns are left out.
+    one that shares no word with an example, scores the rate of label 1 among
+    empty examples.  Other columns are left out.
     """
     spark = docs.sparkSession
     labelled = examples.where("label is not null")
     share = most_examples / max(labelled.count(), 1)
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+        labelled = labelled.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
     labelled = stored(labelled.select("id", "text", F.col("label").cast("int").alias("label")), "labelled-examples")
-    terms = telling_terms(labelled)
-    shared = spark.sparkContext.broadcast(terms)
+    terms, relevance = term_weights(labelled)
+    shared = spark.sparkContext.broadcast("\n".join(terms))
+    size = len(terms)
+    names = ["id", "extra", "terms", "counts", "summary"]
+    lists = pa.list_(pa.int32())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
+        """Each text's terms, and at the end how many of the task's texts hold each term."""
+        vocabulary, seen, ids = shared_vocabulary(shared.value), np.zeros(size, np.int32), None
         for batch in batches:
-            vectors = [vocabulary.vector(text.as_py() or "") for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0), batch.column(1),
-                    pa.array([t for t, _ in vectors], pa.list_(pa.int32())), pa.array([c for _, c in vectors], pa.list_(pa.int32())),
-                ],
-                names=["id", "extra", "terms", "counts"],
-            )
+            vectors, ids = [vocabulary.vector(text.as_py() or "") for text in batch.column(2)], batch.schema.types[0]
+            for held, _ in vectors:
+                seen[held] += 1
+            columns = [pa.array([v[n] for v in vectors], lists) for n in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, pa.array([False] * len(vectors))], names=names)
+        if ids is not None:
+            held = np.flatnonzero(seen)
+            columns = [pa.array([x], lists) for x in (held.astype(np.int32), seen[held])]
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, ids), pa.nulls(1, pa.int64()), *columns, pa.array([True])], names=names)
 
     def vectors(rows: DataFrame) -> DataFrame:
         kind = rows.schema["id"].dataType.simpleString()
-        return rows.mapInArrow(describe, f"id {kind}, extra bigint, terms array<int>, counts array<int>")
+        return rows.mapInArrow(describe, f"id {kind}, extra bigint, terms array<int>, counts array<int>, summary boolean")
 
     key = F.xxhash64(F.coalesce(docs[text_column], F.lit("")))
     texts = stored(vectors(docs.select(docs[id_column].alias("id"), key.alias("extra"), docs[text_column].alias("text"))), "text-terms")
-    seen = dict(texts.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    total = texts.count()
-    idf = np.array([np.log((1 + total) / (1 + seen.get(n, 0))) + 1 for n in range(len(terms))])
-    known = vectors(labelled.select("id", F.col("label").cast("bigint").alias("extra"), "text")).collect()
-    index = spark.sparkContext.broadcast(ExampleIndex.build([tuple(r) for r in known], idf))
+    total = texts.where("not summary").count()
+    idf = np.log((1 + total) / (1 + _document_frequencies(texts.where("summary"), size))) + 1
+    known = vectors(labelled.select("id", F.col("label").cast("bigint").alias("extra"), "text")).where("not summary").toArrow()
+    (sizes, held), (_, counts) = _lists(known.column("terms")), _lists(known.column("counts"))
+    index = ExampleIndex.build(known.column("id").to_numpy(), known.column("extra").to_numpy(), sizes, held, counts, idf * relevance)
+    index = spark.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [index.value.score(t.as_py(), c.as_py()) for t, c in zip(batch.column(2), batch.column(3))]
+            scored = list(index.value.score([(t.values.to_numpy(), c.values.to_numpy()) for t, c in zip(batch.column(2), batch.column(3))]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([s for s, _ in scored], pa.float64()), pa.array([e for _, e in scored], pa.list_(pa.int64()))],
                 names=["id", "text_key", "score", "evidence"],
             )
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return texts.mapInArrow(score, f"id {kind}, text_key bigint, score double, evidence array<bigint>").select(
+    scored = texts.where("not summary").drop("summary").mapInArrow(score, f"id {kind}, text_key bigint, score double, evidence array<bigint>")
+    return scored.select(
         F.col("id").alias(id_column), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence", "text_key"
     )
+
+
+def _document_frequencies(summaries: DataFrame, terms: int) -> np.ndarray:
+    """Sum of the tasks' counts (columns terms, counts), added up on the executors until few rows are left."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(terms, np.int64)
+        for batch in batches:
+            for held, counts in zip(batch.column(0), batch.column(1)):
+                total[held.values.to_numpy()] += counts.values.to_numpy()
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array([held], pa.list_(pa.int64())), pa.array([total[held]], pa.list_(pa.int64()))], names=["terms", "counts"])
+
+    rows, left = summaries.select("terms", "counts"), summaries.count()
+    while left > _SUMS_AT_ONCE:
+        left = partitions_for(left, _SUMS_AT_ONCE)
+        rows = rows.repartition(left).mapInArrow(add, "terms array<bigint>, counts array<bigint>")
+    found = rows.toArrow()
+    (_, held), (_, counts) = _lists(found.column("terms")), _lists(found.column("counts"))
+    return np.bincount(held, counts, terms)

@@ -8,8 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from shapetally.llm import jobs
-from shapetally.llm.toxicity import ExampleIndex, _unit, toxicity_scores
+from shapetally.llm import jobs, toxicity
+from shapetally.llm.toxicity import toxicity_scores
 
 BAD = ["grumblest", "grumbling", "grumbles", "snarkify"]
 
@@ -25,23 +25,41 @@ def _texts(rng, count):
     return rows
 
 
-def test_search_is_exact():
+def test_search_is_exact(monkeypatch):
+    monkeypatch.setattr(toxicity, "_FREQUENT", 60)  # so all three kinds of terms occur
+    monkeypatch.setattr(toxicity, "_COMMON_SHARE", 0.2)
     rng = np.random.default_rng(0)
-    idf = rng.random(40) + 0.5
-    draw = lambda: sorted(rng.choice(40, rng.integers(1, 7), replace=False).tolist())
-    examples = [(n, int(rng.random() < 0.5), t := draw(), rng.integers(1, 5, len(t)).tolist()) for n in range(500)]
-    index = ExampleIndex.build(examples, idf)
-    place = {int(i): n for n, i in enumerate(index.ids)}
-    dense = np.zeros((500, 40))
-    for n, _, terms, counts in examples:
-        dense[place[n], terms] = _unit(terms, counts, idf)
-    for _ in range(50):
-        terms = draw()
-        query = _unit(terms, [1] * len(terms), idf)
-        found, cosines = index.nearest(terms, query, 25)
-        expected = np.sort(dense[:, terms] @ query)[::-1][:25]
-        assert cosines == pytest.approx(expected[expected > 0])
-        assert dense[found][:, terms] @ query == pytest.approx(cosines)
+    weights, chances = rng.random(40) + 0.5, np.linspace(0.02, 0.3, 40)
+    draw = lambda: np.flatnonzero(rng.random(40) < chances)
+    vectors = [(terms := draw(), rng.integers(1, 5, len(terms))) for _ in range(700)]
+    index = toxicity.ExampleIndex.build(
+        np.arange(700), rng.random(700) < 0.5, [len(t) for t, _ in vectors], *map(np.concatenate, zip(*vectors)), weights
+    )
+    assert len(index.highest) and len(index.common) and len(index.highest) + len(index.common) < 40
+    dense = np.zeros((len(index.ids), 40))
+    for place, n in enumerate(index.ids):
+        terms, counts = vectors[n]
+        dense[place, terms] = index.unit(terms, counts)
+    for _ in range(100):
+        if not len(terms := draw()):
+            continue
+        query = index.unit(terms, np.ones(len(terms)))
+        [(found, cosines)] = index.nearest([(terms, query)], 25)
+        exact = dense[:, terms] @ query
+        assert exact[found] == pytest.approx(cosines)
+        # All that are as close as the 25th are there, and nothing else.
+        assert set(found) == set(np.flatnonzero((exact >= np.sort(exact)[-25] - 1e-9) & (exact > 0)))
+
+
+def test_ids_never_decide_a_score(spark):
+    texts = _texts(random.Random(2), 300)
+    texts = [(n, text, label) for n, (_, text, label) in enumerate(texts + [(0, t, 1 - l) for _, t, l in texts[:150]])]
+    scores = []
+    for ids in (range(len(texts)), range(len(texts), 0, -1)):
+        rows = spark.createDataFrame([(i, t, l) for i, (_, t, l) in zip(ids, texts)], "id long, text string, label int")
+        got = toxicity_scores(rows.withColumnRenamed("id", "doc_id"), rows).collect()
+        scores.append([s for _, s in sorted((abs(r.doc_id - ids[0]), r.score) for r in got)])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
 
 
 def test_held_out_accuracy(spark):
