@@ -40,9 +40,11 @@ _NOT_MAIN_NAMES = re.compile(
 )
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|main|body|text)(?:$|[\s_-])", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Inside a tag, quotes count only around the value behind an equals sign.
+_ATTRIBUTES = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*(?![^\s>])|(?=>)))*"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({_ATTRIBUTES})>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 FEATURES = (
@@ -50,6 +52,14 @@ FEATURES = (
     "heading", "paragraph", "under 5 words", "5 to 15 words", "over 15 words", "mostly links", "ends a sentence", "first", "last",
 )
 
+# Weights fitted on 400 pages that mark their article; used where no page does.
+_USUAL_WEIGHTS = {
+    "always": -0.4, "in article": 1.5, "surrounding tag": -2.5, "surrounding name": -2.7, "list item": -0.7, "heading": 2.3,
+    "paragraph": 2.6, "under 5 words": -0.3, "5 to 15 words": -0.6, "over 15 words": 0.5, "mostly links": -0.7,
+    "ends a sentence": -0.5, "first": -0.6, "last": -1.4,
+}
+_USUAL_STEPS = ((0.1, -1.1), (-0.3, 1.3))
+
 
 @dataclass
 class Block:
@@ -141,16 +151,21 @@ class ChainField:
 
     @classmethod
     def fit(cls, pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 300, rate: float = 0.1, shrink: float = 1e-3) -> ChainField:
-        """Maximise the likelihood of (features, labels) sequences, all pages at once."""
-        size = max((len(y) for _, y in pages), default=0)
+        """Maximise the likelihood of (features, labels) sequences, all pages at once.
+
+        Without pages the field has weights that were fitted before.
+        """
+        if not pages:
+            return cls(np.array([_USUAL_WEIGHTS.get(name, 0.0) for name in FEATURES]), np.array(_USUAL_STEPS))
+        size = max(len(y) for _, y in pages)
         inputs, labels = np.zeros((len(pages), size, len(FEATURES))), np.zeros((len(pages), size), np.int64)
         real = np.zeros((len(pages), size), bool)
         for n, (x, y) in enumerate(pages):
             inputs[n, : len(y)], labels[n, : len(y)], real[n, : len(y)] = x, y, True
         theta = np.zeros(len(FEATURES) + 4)
         mean, spread = np.zeros_like(theta), np.zeros_like(theta)
-        total = max(real.sum(), 1)
-        for turn in range(1, rounds + 1 if size else 0):
+        total = real.sum()
+        for turn in range(1, rounds + 1):
             steps = theta[-4:].reshape(2, 2)
             score = np.stack([np.zeros(labels.shape), inputs @ theta[:-4]], 2)
             ahead, back = np.zeros_like(score), np.zeros_like(score)

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shapetally.llm.main_text import FEATURES, ChainField, leaf_blocks, main_texts, markup_labels
 
@@ -43,6 +44,29 @@ def test_sample_pages_yield_their_article(spark, data_dir, field):
         assert row.text == "\n".join(b.text for b in leaf_blocks(article[0]))
 
 
+def test_pages_that_mark_no_article(spark, data_dir, field):
+    pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
+    plain = pages.withColumn("html", F.regexp_replace("html", "<(/?)(article|main)\\b", "<$1div"))
+    assert markup_labels(plain) == []
+    found = {r.page_id: r.text for r in main_texts(plain, ChainField.fit([])).collect()}
+    assert found == {r.page_id: r.text for r in main_texts(pages, field).collect()} and all(found.values())
+    assert main_texts(pages.limit(0), field).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<p title=it's>One long sentence isn't here.</p>", ["One long sentence isn't here."]),
+        ('<p>A</p><img alt="5" tall"><p>B</p>', ["A", "B"]),
+        ("<p title='a > b' class=x>C</p>", ["C"]),
+        ('<p><a href=/x?q="y>D</a> e', ["D e"]),
+        ("<p hidden=>F</p><p\nid = \"<b>\">G", ["F", "G"]),
+    ],
+)
+def test_quotes_in_tags(page, texts):
+    assert [block.text for block in leaf_blocks(page)] == texts
+
+
 def test_decoding_finds_the_best_path():
     rng = np.random.default_rng(3)
     for _ in range(40):
