@@ -40,8 +40,8 @@ def matched_prefix(similarity: float, trees: int = TREES, depth: int = DEPTH, re
     return depth
 
 
-class Forest:
-    """Trie nodes of a shingle set: per tree, a hash of its signature prefix."""
+class Bands:
+    """MinHash bands of a shingle set: per tree, a hash of its signature."""
 
     def __init__(self, trees: int, prefix: int):
         random = np.random.default_rng(7)
@@ -61,8 +61,8 @@ class Forest:
         return (keys ^ (keys >> np.uint64(31))).view(np.int64)
 
 
-def _signatures(texts: DataFrame, words: int, forest: Forest) -> DataFrame:
-    """Shingle-set key and trie nodes of each text (columns row, text)."""
+def _signatures(texts: DataFrame, words: int, bands: Bands) -> DataFrame:
+    """Shingle-set key and bands of each text (columns row, text)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +71,7 @@ def _signatures(texts: DataFrame, words: int, forest: Forest) -> DataFrame:
                 shingles = shingle_set(value.as_py(), words)
                 counts.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                nodes.append(forest.nodes(shingles) if len(shingles) else None)
+                nodes.append(bands.nodes(shingles) if len(shingles) else None)
             columns = {name: batch.column(name) for name in ("id", "row", "text_key", "n_bytes")}
             yield pa.RecordBatch.from_pydict(
                 columns
@@ -156,15 +156,15 @@ def near_duplicates(
         F.octet_length(docs[text_column]).alias("n_bytes"),
         F.coalesce(docs[text_column], F.lit("")).alias("text"),
     )
-    forest = Forest(TREES, matched_prefix(similarity))
-    signed = stored(_signatures(texts, words, forest), "text-signatures")
+    bands = Bands(TREES, matched_prefix(similarity))
+    signed = stored(_signatures(texts, words, bands), "text-signatures")
 
     # One representative for all texts with the same shingles.
     sets = signed.where("shingles > 0").groupBy("set_key").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
     sets = stored(sets, "shingle-sets")
     heads = signed.join(sets.select("row", "copies"), "row").select("row", "copies", "id", "text_key", "n_bytes", "nodes")
 
-    # Texts that meet in a trie node hang on the node's first text.
+    # Texts that agree in a band hang on the band's first text.
     placed = heads.select("row", F.posexplode("nodes").alias("tree", "node"))
     nodes = placed.groupBy("tree", "node").agg(F.min("row").alias("first"), F.count("*").alias("size"))
     met = placed.join(nodes.where("size > 1"), ["tree", "node"]).select(F.col("row").alias("a"), F.col("first").alias("b"))
