@@ -13,6 +13,7 @@ from shapetally.operators.aggregates import by_submission
 from shapetally.operators.filters import project_filter, state_filter, step_filter
 from shapetally.operators.joins import join_step
 from shapetally.plans.reports import STEPS, ReportScope, counted_submissions, shape_rows
+from shapetally.session import materialize
 from shapetally.sources.tables import SourceTables
 
 _WORK, _REVIEW = STEPS
@@ -45,18 +46,15 @@ def review_backlog(
     )
     days = days.join(tasks, F.col("task_id") == F.col("task"))
     before = F.coalesce(F.lag("waits").over(Window.partitionBy("task_id").orderBy("day")), F.lit(False))
-    moves = days.withColumn("before", before).groupBy("project", "day").agg(
+    moves = materialize(days.withColumn("before", before).groupBy("project", "day").agg(
         F.count_if(F.col("waits") & ~F.col("before")).alias("entered"), F.count_if(~F.col("waits") & F.col("before")).alias("cleared")
-    )
-    ends = moves.agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    first = F.col("first") if start is None else date_literal(start)
-    last = F.col("last") if end is None else F.date_sub(date_literal(end), 1)
-    span = ends.select(first.alias("first"), last.alias("last")).where("first <= last")
-    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"), "first")
-    projects = project_filter(tables.task, ids).select(F.col("project_id").alias("project")).distinct()
-    # Every project meets every day: as many rows as the result has.
-    grid = projects.withColumn("_all", F.lit(1)).join(calendar.withColumn("_all", F.lit(1)), "_all").drop("_all")
-    earlier = moves.join(span, F.col("day") < F.col("first")).groupBy("project").agg(F.sum(F.col("entered") - F.col("cleared")).alias("at_start"))
+    ))
+    ends = moves.agg(F.min("day"), F.max("day")).first()
+    first = F.lit(ends[0]).cast("date") if start is None else date_literal(start)
+    last = F.lit(ends[1]).cast("date") if end is None else F.date_sub(date_literal(end), 1)
+    calendar = F.when(first <= last, F.sequence(first, last))
+    grid = project_filter(tables.task, ids).select(F.col("project_id").alias("project")).distinct().withColumn("day", F.explode(calendar))
+    earlier = moves.where(F.col("day") < first).groupBy("project").agg(F.sum(F.col("entered") - F.col("cleared")).alias("at_start"))
     so_far = Window.partitionBy("project").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     filled = grid.join(moves, ["project", "day"], "left").join(earlier, "project", "left").fillna(0, ["entered", "cleared", "at_start"])
     return filled.select(

@@ -12,7 +12,7 @@ from shapetally.plans import reports
 from shapetally.plans.audits import report_reconciliation
 from shapetally.plans.refresh import refresh_step_reports
 from shapetally.plans.reports import ReportScope
-from shapetally.plans.reviews import review_credit
+from shapetally.plans.reviews import review_backlog, review_credit
 from shapetally.plans.snapshot import land_sources
 from shapetally.plans.stored import report_version_history, request_outcome_audit
 from shapetally.sources.tables import SourceTables
@@ -126,6 +126,13 @@ def test_review_is_credited_to_the_latest_work_before_it(spark):
     assert golden.rows(out) == {(11, 1, 1, D13, 0, 3)}
 
 
+def test_backlog_of_a_range_starts_from_what_waited_before(spark):
+    tables = golden.golden_tables(spark)
+    whole = golden.rows(review_backlog(tables, [1, 2]))
+    assert golden.rows(review_backlog(tables, [1, 2], D13, D14)) == {row for row in whole if row[1] == D13}
+    assert review_backlog(tables, [1, 2], D14, D13).count() == review_backlog(tables, []).count() == 0
+
+
 def test_landed_times_ignore_the_session_zone(spark, scratch):
     tables = golden.golden_tables(spark)
     zone = spark.conf.get("spark.sql.session.timeZone")
