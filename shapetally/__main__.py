@@ -5,7 +5,8 @@
         daily_pull /data/annotation --day 2025-6-14 --step 1 --warehouse /data/reports
 
 Jobs that load report tables (daily_pull, range_pull, backfill_load,
-request_stream_pull, submission_stream_intake) write them themselves; ``--out``
+request_stream_pull, submission_stream_intake,
+live_submission_totals) write them themselves; ``--out``
 then also stores what they return.
 """
 

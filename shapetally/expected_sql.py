@@ -442,6 +442,26 @@ SUBMISSION_STREAM_INTAKE_SQL = """
     FROM submission
 """
 
+LIVE_SUBMISSION_TOTALS_SQL = """
+    WITH keys AS (
+        SELECT answer_id, submission_date, shape_name, MIN(COALESCE(count, 0)) AS low, MAX(COALESCE(count, 0)) AS high
+        FROM answer_to_shape GROUP BY ALL
+    ), held AS (
+        SELECT s.id, a.answer_id, k.low, k.high
+        FROM (SELECT DISTINCT id, timestamp FROM submission) s
+        JOIN (SELECT DISTINCT answer_id, submission_id, submission_date FROM answer) a
+          ON a.submission_id = s.id AND a.submission_date = s.timestamp
+        LEFT JOIN keys k ON k.answer_id = a.answer_id AND k.submission_date = a.submission_date
+    ), totals AS (
+        SELECT id, COUNT(DISTINCT answer_id) AS answers,
+               CASE WHEN COUNT(*) FILTER (low <> high) = 0 THEN COALESCE(SUM(low), 0) END AS shapes
+        FROM held GROUP BY id
+    )
+    SELECT DISTINCT s.id AS submission_id, s.project_id, CAST(s.timestamp - INTERVAL 210 MINUTE AS DATE) AS reporting_day,
+           COALESCE(t.answers, 0) AS answers, CAST(CASE WHEN t.id IS NULL THEN 0 ELSE t.shapes END AS BIGINT) AS shapes
+    FROM submission s LEFT JOIN totals t ON t.id = s.id
+"""
+
 DASHBOARD_REFRESH_SQL = f"""
     SELECT 'range_report' AS view, CAST(COUNT(*) AS BIGINT) AS rows FROM ({RANGE_REPORT_SQL})
     UNION ALL
@@ -630,6 +650,7 @@ BY_JOB: dict[str, str] = {
     "request_lateness": REQUEST_LATENESS_SQL,
     "backfill_requests_publish": BACKFILL_REQUESTS_PUBLISH_SQL,
     "submission_stream_intake": SUBMISSION_STREAM_INTAKE_SQL,
+    "live_submission_totals": LIVE_SUBMISSION_TOTALS_SQL,
     "source_schema_check": SOURCE_SCHEMA_CHECK_SQL,
     "changed_task_refresh": CHANGED_TASK_REFRESH_SQL,
     "request_outcome_audit": REQUEST_OUTCOME_AUDIT_SQL,

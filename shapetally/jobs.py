@@ -30,7 +30,7 @@ from shapetally.plans import audits, measures, progress, refresh, reports, reque
 from shapetally.session import materialize, new_run_dir, path_exists
 from shapetally.sinks.writers import append_load, insert_json_rows, overwrite_load, read_table, reset_table
 from shapetally.sources.tables import load_control, load_sources, stream_table, table_path, table_scan
-from shapetally.streaming import intake
+from shapetally.streaming import intake, live_totals
 from shapetally.streaming import requests as request_stream
 
 log = logging.getLogger("shapetally.jobs")
@@ -564,3 +564,12 @@ def submission_stream_intake(
     query.awaitTermination()
     return intake.stored_submissions(spark, root)
 
+
+def live_submission_totals(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Answers and shapes of every submission, from streams of the three tables in any order."""
+    root = store.rstrip("/") if store else new_run_dir(spark, "live-totals")
+    names = ("submission", "answer", "answer_to_shape")
+    streams = [stream_table(spark, source_dir, name, schemas.SOURCE_SCHEMAS[name]) for name in names]
+    live_totals.keep_live_totals(live_totals.arriving_rows(*streams), root).awaitTermination()
+    return live_totals.live_totals(spark, root)
+

@@ -107,6 +107,7 @@ WRITING_JOBS = {
     "request_stream_pull",
     "backfill_requests_publish",
     "submission_stream_intake",
+    "live_submission_totals",
     "source_schema_check",
 }
 READ_ONLY_JOBS = sorted(
