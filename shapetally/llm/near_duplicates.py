@@ -1,9 +1,11 @@
-"""Near-duplicate texts: a Jaccard join over word shingles with MinHash bands.
+"""Near-duplicate texts: a Jaccard join over word shingles with a MinHash LSH forest.
 
-Each text gets one MinHash signature per tree, hashed to one node.  Two texts meet
-when all values of a signature agree.  Signatures are as long as the formula allows
-for a pair at the similarity threshold to meet in some tree with the target recall;
-the length is the same for all texts and does not follow the data.
+Each text gets one MinHash signature per tree, a string of bytes.  The signatures of
+a tree form a prefix trie, and two texts meet below a node when their signatures
+share its prefix.  Prefixes start as long as pairs at the similarity threshold are
+expected to allow for the target recall.  The links of a sample of texts, found by
+comparing the sample with every text, then show which share of links really meets,
+and the prefixes are shortened until that share reaches the target too.
 
 Texts that meet are chained into candidate clusters.  Every cluster's texts are
 then compared exactly, each pair once, in blocks of bounded size: only link
@@ -13,7 +15,8 @@ shingles are compared once, however many copies there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,13 @@ from shapetally.llm.components import connected_components
 from shapetally.llm.shingles import shingle_set
 from shapetally.llm.tables import stored
 
+log = logging.getLogger("shapetally.near_duplicates")
+
 TREES = 24
 DEPTH = 12
 RECALL = 0.995
+_AUDIT_TEXTS = 512
+_AUDIT_BYTES = 16 << 10  # longest audited text; recall does not depend on length
 _BLOCK_TEXTS = 512
 _BLOCK_BYTES = 8 << 20
 _COLUMNS = 4096
@@ -40,51 +47,110 @@ def matched_prefix(similarity: float, trees: int = TREES, depth: int = DEPTH, re
     return depth
 
 
-class Bands:
-    """MinHash bands of a shingle set: per tree, a hash of its signature."""
+class Forest:
+    """MinHash signatures of shingle sets: per tree, ``depth`` bytes that spell a path from its root."""
 
-    def __init__(self, trees: int, prefix: int):
+    def __init__(self, trees: int, depth: int):
         random = np.random.default_rng(7)
-        self.trees, self.prefix = trees, prefix
-        self._factor = random.integers(1, 2**31, (trees * prefix, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-        self._offset = random.integers(0, 2**32, (trees * prefix, 1), dtype=np.uint32)
-        self._level = random.integers(1, 2**63, prefix, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.trees, self.depth = trees, depth
+        self._factor = random.integers(1, 2**31, (trees * depth, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        self._offset = random.integers(0, 2**32, (trees * depth, 1), dtype=np.uint32)
 
-    def nodes(self, shingles: np.ndarray) -> np.ndarray:
+    def paths(self, shingles: np.ndarray) -> np.ndarray:
+        """One row of bytes per tree."""
         values = (shingles >> np.uint64(32)).astype(np.uint32)
-        low = np.full(self.trees * self.prefix, 0xFFFFFFFF, np.uint32)
+        low = np.full(self.trees * self.depth, 0xFFFFFFFF, np.uint32)
         for start in range(0, len(values), 4096):
             hashed = values[start : start + 4096] * self._factor + self._offset
             np.minimum(low, hashed.min(axis=1), out=low)
-        signature = low.reshape(self.trees, self.prefix).astype(np.uint64) + np.uint64(1)
-        keys = (signature * self._level).sum(axis=1, dtype=np.uint64)
-        return (keys ^ (keys >> np.uint64(31))).view(np.int64)
+        return low.astype(np.uint8).reshape(self.trees, self.depth)
+
+
+class Audit:
+    """Sampled texts that are compared with every text, to see how deep linked texts meet."""
+
+    def __init__(self, texts: Iterable[str], words: int, similarity: float, forest: Forest):
+        sets = {s.tobytes(): s for s in (shingle_set(t, words) for t in texts) if len(s)}
+        sets = list(sets.values())
+        self._similarity = similarity
+        self._sizes = np.array([len(s) for s in sets], np.int64)
+        self._paths = [forest.paths(s) for s in sets]
+        shingles = np.concatenate([*sets, np.empty(0, np.uint64)])
+        order = np.argsort(shingles, kind="stable")
+        self._owner = np.repeat(np.arange(len(sets), dtype=np.int32), self._sizes)[order]
+        self._known, self._first, self._uses = np.unique(shingles[order], return_index=True, return_counts=True)
+
+    def meetings(self, shingles: np.ndarray, paths: np.ndarray) -> list[dict]:
+        """Per audited text linked with this one, the longest prefix they share in any tree."""
+        if not len(self._known):
+            return []
+        at = np.minimum(np.searchsorted(self._known, shingles), len(self._known) - 1)
+        at = at[self._known[at] == shingles]
+        if not len(at):
+            return []
+        uses = self._uses[at]
+        within = np.arange(int(uses.sum())) - np.repeat(np.cumsum(uses) - uses, uses)
+        common = np.bincount(self._owner[np.repeat(self._first[at], uses) + within], minlength=len(self._sizes))
+        union = self._sizes + len(shingles) - common
+        # Equal sets always meet and would hide what other pairs do.
+        links = np.flatnonzero((common >= self._similarity * union - 1e-9) & (common < union))
+        return [
+            {"audited": int(i), "shared": int(np.logical_and.accumulate(self._paths[i] == paths, axis=1).sum(axis=1).max())}
+            for i in links
+        ]
+
+
+def shortened_prefix(prefix: int, meetings: Iterable[tuple[int, int, int]], recall: float = RECALL) -> tuple[int, float | None]:
+    """Shorten ``prefix`` until audited links meet often enough; returns it and the recall measured.
+
+    ``meetings`` holds audited text, longest shared prefix and number of links.
+    Every audited text with links weighs the same, so that one large group
+    cannot hide what others lose.  Without links nothing is measured.
+    """
+    links: dict[int, dict[int, int]] = {}
+    for audited, shared, count in meetings:
+        links.setdefault(audited, {})[shared] = count
+    if not links:
+        return prefix, None
+
+    def found(length: int) -> float:
+        shares = (sum(n for shared, n in own.items() if shared >= length) / sum(own.values()) for own in links.values())
+        return sum(shares) / len(links)
+
+    while prefix > 1 and found(prefix) < recall:
+        prefix -= 1
+    return prefix, found(prefix)
 
 
-def _signatures(texts: DataFrame, words: int, bands: Bands) -> DataFrame:
-    """Shingle-set key and bands of each text (columns row, text)."""
+def _signatures(texts: DataFrame, words: int, forest: Forest, audit: Audit) -> DataFrame:
+    """Shingle-set key, signatures and audited links of each text (columns row, text)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts, nodes = [], [], []
+            keys, counts, paths, meetings = [], [], [], []
             for value in batch.column("text"):
                 shingles = shingle_set(value.as_py(), words)
                 counts.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                nodes.append(bands.nodes(shingles) if len(shingles) else None)
+                own = forest.paths(shingles) if len(shingles) else None
+                paths.append(None if own is None else own.tobytes())
+                meetings.append([] if own is None else audit.meetings(shingles, own))
             columns = {name: batch.column(name) for name in ("id", "row", "text_key", "n_bytes")}
             yield pa.RecordBatch.from_pydict(
                 columns
                 | {
                     "set_key": pa.array(keys, pa.binary()),
                     "shingles": pa.array(counts, pa.int64()),
-                    "nodes": pa.array(nodes, pa.list_(pa.int64())),
+                    "paths": pa.array(paths, pa.binary()),
+                    "meetings": pa.array(meetings, pa.list_(pa.struct([("audited", pa.int32()), ("shared", pa.int32())]))),
                 }
             )
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(
-        sign, f"id {kind}, row bigint, text_key bigint, n_bytes int, set_key binary, shingles bigint, nodes array<bigint>"
+        sign,
+        f"id {kind}, row bigint, text_key bigint, n_bytes int, set_key binary, shingles bigint, paths binary, "
+        "meetings array<struct<audited int, shared int>>",
     )
 
 
@@ -156,16 +222,23 @@ def near_duplicates(
         F.octet_length(docs[text_column]).alias("n_bytes"),
         F.coalesce(docs[text_column], F.lit("")).alias("text"),
     )
-    bands = Bands(TREES, matched_prefix(similarity))
-    signed = stored(_signatures(texts, words, bands), "text-signatures")
+    forest = Forest(TREES, matched_prefix(similarity))
+    sample = texts.where(f"n_bytes <= {_AUDIT_BYTES}").orderBy(F.xxhash64("id", "text_key", F.lit("audit")), "id", "text_key")
+    audit = Audit((r.text for r in sample.select("text").limit(_AUDIT_TEXTS).collect()), words, similarity, forest)
+    signed = stored(_signatures(texts, words, forest, audit), "text-signatures")
+    met = signed.select(F.explode("meetings").alias("met")).groupBy("met.audited", "met.shared").count()
+    prefix, measured = shortened_prefix(forest.depth, map(tuple, met.collect()))
+    log.info("prefixes of %d bytes; measured recall: %s", prefix, measured)
 
     # One representative for all texts with the same shingles.
     sets = signed.where("shingles > 0").groupBy("set_key").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
     sets = stored(sets, "shingle-sets")
-    heads = signed.join(sets.select("row", "copies"), "row").select("row", "copies", "id", "text_key", "n_bytes", "nodes")
+    heads = signed.join(sets.select("row", "copies"), "row").select("row", "copies", "id", "text_key", "n_bytes", "paths")
 
-    # Texts that agree in a band hang on the band's first text.
-    placed = heads.select("row", F.posexplode("nodes").alias("tree", "node"))
+    # Texts below one node of a tree hang on the node's first text.
+    trees = F.sequence(F.lit(0), F.lit(TREES - 1))
+    node = lambda tree: F.xxhash64(tree, F.substring("paths", tree * forest.depth + 1, F.lit(prefix)))
+    placed = heads.select("row", F.posexplode(F.transform(trees, node)).alias("tree", "node"))
     nodes = placed.groupBy("tree", "node").agg(F.min("row").alias("first"), F.count("*").alias("size"))
     met = placed.join(nodes.where("size > 1"), ["tree", "node"]).select(F.col("row").alias("a"), F.col("first").alias("b"))
     clusters = connected_components(met.where("a <> b")).select(F.col("node").alias("row"), F.col("component").alias("cluster"))
