@@ -25,21 +25,23 @@ _BROADCAST_FINGERPRINTS = 1_000_000  # 8 MB
 
 
 class QuotientFilter:
-    """Counted fingerprints of one slice: runs of sorted remainders by slot."""
+    """Counted fingerprints of one slice: runs of sorted remainders, for filled slots only."""
 
-    def __init__(self, fingerprints: np.ndarray, counts: np.ndarray, slice_bits: int):
+    def __init__(self, slots: np.ndarray, runs: np.ndarray, remainders: np.ndarray, slice_bits: int):
+        self.slots, self.runs, self.remainders = slots, runs, remainders
+        self.remainder_bits = np.uint64(64 - slice_bits - _SLOT_BITS)
+
+    @classmethod
+    def of(cls, fingerprints: np.ndarray, slice_bits: int) -> QuotientFilter:
         """``fingerprints`` (uint64) are sorted, distinct and share their slice."""
-        self.remainder_bits = 64 - slice_bits - _SLOT_BITS
-        shift, mask = np.uint64(self.remainder_bits), np.uint64((1 << self.remainder_bits) - 1)
-        slots = (fingerprints >> shift) & np.uint64((1 << _SLOT_BITS) - 1)
-        self.runs = np.bincount(slots.astype(np.int64), minlength=1 << _SLOT_BITS).astype(np.uint32)
-        self.remainders = fingerprints & mask
-        self.counts = counts.astype(np.int64)
+        bits = np.uint64(64 - slice_bits - _SLOT_BITS)
+        slots = (fingerprints >> bits) & np.uint64((1 << _SLOT_BITS) - 1)
+        filled, runs = np.unique(slots.astype(np.uint16), return_counts=True)
+        return cls(filled, runs.astype(np.uint32), fingerprints & ((np.uint64(1) << bits) - np.uint64(1)), slice_bits)
 
     def within_slice(self) -> np.ndarray:
         """Slot and remainder joined again, in ascending order."""
-        slots = np.repeat(np.arange(1 << _SLOT_BITS, dtype=np.uint64), self.runs)
-        return (slots << np.uint64(self.remainder_bits)) | self.remainders
+        return (np.repeat(self.slots.astype(np.uint64), self.runs) << self.remainder_bits) | self.remainders
 
 
 def merge_sorted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,29 +65,29 @@ def repeated_fingerprints(fingerprints: DataFrame, rows: int) -> DataFrame:
         slices = (keys >> np.uint64(63 - slice_bits)) >> np.uint64(1)
         cuts = [0, *(np.flatnonzero(slices[1:] != slices[:-1]) + 1).tolist(), len(keys)]
         for start, end in zip(cuts, cuts[1:]):
-            block = QuotientFilter(keys[start:end], counts[start:end], slice_bits)
+            block = QuotientFilter.of(keys[start:end], slice_bits)
             yield pa.RecordBatch.from_pydict(
                 {
                     "slice": pa.array([int(slices[start])], pa.int64()),
+                    "slots": [block.slots.tobytes()],
                     "runs": [block.runs.tobytes()],
                     "remainders": [block.remainders.tobytes()],
-                    "counts": [block.counts.tobytes()],
+                    "counts": [counts[start:end].astype(np.int64).tobytes()],
                 }
             )
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         keys, counts = [], []
         for row in table.to_pylist():
-            block = QuotientFilter(np.empty(0, np.uint64), np.empty(0, np.int64), slice_bits)
-            block.runs = np.frombuffer(row["runs"], np.uint32)
-            block.remainders = np.frombuffer(row["remainders"], np.uint64)
+            parts = (np.frombuffer(row[n], t) for n, t in (("slots", np.uint16), ("runs", np.uint32), ("remainders", np.uint64)))
+            block = QuotientFilter(*parts, slice_bits)
             keys.append(block.within_slice())
             counts.append(np.frombuffer(row["counts"], np.int64))
         merged, total = merge_sorted(keys, counts)
         top = np.uint64((key[0].as_py() << (64 - slice_bits)) if slice_bits else 0)
         return pa.table({"fingerprint": (merged[total > 1] | top).view(np.int64)})
 
-    filters = fingerprints.mapInArrow(build, "slice bigint, runs binary, remainders binary, counts binary")
+    filters = fingerprints.mapInArrow(build, "slice bigint, slots binary, runs binary, remainders binary, counts binary")
     return filters.groupBy("slice").applyInArrow(merge, "fingerprint bigint")
 
 
