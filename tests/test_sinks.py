@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shapetally import schemas
 from shapetally.plans import reports
@@ -96,6 +97,18 @@ def test_schema_is_enforced(spark, tables, scratch):
         )
 
 
+def test_schema_load_with_and_without_a_declared_schema(spark, scratch):
+    frame = spark.createDataFrame([("box", 3)], "shape string, n int")
+    writers.schema_load(frame, f"{scratch}/own", "append")
+    assert spark.read.parquet(f"{scratch}/own").schema.simpleString() == "struct<shape:string,n:int>"
+    declared = T.StructType([T.StructField("n", T.LongType()), T.StructField("shape", T.StringType())])
+    writers.schema_load(frame, f"{scratch}/declared", "append", declared)
+    stored = spark.read.parquet(f"{scratch}/declared")
+    assert stored.schema.simpleString() == "struct<n:bigint,shape:string>" and [tuple(r) for r in stored.collect()] == [(3, "box")]
+    with pytest.raises(ValueError, match="stored table"):
+        writers.schema_load(frame, f"{scratch}/declared", "append")
+
+
 def test_reset_filled_and_missing(spark, tables, scratch):
     filled = f"{scratch}/filled"
     writers.append_load(_step1(tables), filled, schemas.REPORT)
