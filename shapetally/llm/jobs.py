@@ -11,11 +11,11 @@ from shapetally.llm.exact_copies import exact_copies
 from shapetally.llm.main_text import ChainField, main_texts, markup_labels
 from shapetally.llm.mixing import mix_sources
 from shapetally.llm.near_duplicates import near_duplicates
-from shapetally.llm.packing import BATCH_TOKENS, pack_batches
+from shapetally.llm.packing import pack_batches
 from shapetally.llm.personal_data import personal_data
 from shapetally.llm.repeated_passages import repeated_passages
 from shapetally.llm.tables import corpus_table
-from shapetally.llm.token_counts import prefix_token_counts
+from shapetally.llm.token_counts import prefix_token_counts, token_totals
 from shapetally.llm.toxicity import toxicity_scores
 from shapetally.llm.vector_duplicates import vector_duplicates
 
@@ -60,7 +60,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
-    counts = prefix_token_counts(docs, _vocabulary(tokenizer_dir), BATCH_TOKENS)
+    counts = token_totals(docs, _vocabulary(tokenizer_dir))
     return pack_batches(counts, counts["n_tokens"])
 
 

@@ -7,6 +7,9 @@ ends where it starts, and add one.  Words repeat, so their results are kept
 and a text only joins them.  The stored steps answer "how many tokens are the
 first n characters" and "how much text fits into k tokens" without encoding
 anything again.
+
+Where only the totals of whole texts are needed, ``token_totals`` takes them
+from a compiled encoder of the same vocabulary.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -27,6 +31,7 @@ _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _CACHED_WORDS = 400_000
 _CACHED_PAIRS = 400_000
 _CACHED_LENGTH = 64
+_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def _ranges(major: str, last: int) -> str:
@@ -275,3 +280,41 @@ def prefix_token_counts(
         count, f"id {id_type}, n_bytes bigint, n_tokens bigint, fitting_chars bigint{extra}"
     )
     return counted.withColumnRenamed("id", id_column)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> tiktoken.Encoding:
+    """This process's compiled encoder of a byte-level BPE tokenizer file."""
+    spec = json.loads(tokenizer_json)
+    alphabet = _byte_alphabet()
+    ranks = {bytes([b]): b for b in range(256)}
+    for rank, merge in enumerate(spec["model"]["merges"], 256):
+        token = merge.replace(" ", "") if isinstance(merge, str) else "".join(merge)
+        ranks.setdefault(bytes(alphabet[c] for c in token), rank)
+    special = {t["content"]: len(ranks) + i for i, t in enumerate(spec.get("added_tokens", []))}
+    return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_totals(
+    docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Count the tokens of each whole text: the id and ``n_tokens``, as ``prefix_token_counts`` has them.
+
+    NULL texts count as empty.  One row per input row; other columns are left out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    id_type = docs.schema[id_column].dataType.simpleString()
+
+    def total(text: str) -> int:
+        try:
+            return len(shared_encoder(shared.value).encode(text, allowed_special="all"))
+        except ValueError:  # its split pattern gives up on very long white space
+            return int(shared_counter(shared.value).steps(text).sum(dtype=np.int64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = pa.array((total(text.as_py() or "") for text in batch.column(1)), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), totals], names=["id", "n_tokens"])
+
+    counted = docs.select(docs[id_column], docs[text_column]).mapInArrow(count, f"id {id_type}, n_tokens bigint")
+    return counted.withColumnRenamed("id", id_column)

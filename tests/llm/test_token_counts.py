@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from shapetally.llm.token_counts import PrefixCounter, fitting_prefix, prefix_token_counts
+from shapetally.llm.token_counts import PrefixCounter, fitting_prefix, prefix_token_counts, token_totals
 
 # Made up for the tests: odd spacing, contractions cut short, special strings, rare scripts.
 TEXTS = [
@@ -57,3 +57,13 @@ def test_nulls_repeats_and_empty_table(spark, vocabulary):
     assert prefix_token_counts(docs.limit(0), content).count() == 0
     kept = prefix_token_counts(docs.where("doc_id is null"), content, keep_steps=True).first()
     assert np.frombuffer(bytes(kept.steps), np.int8).sum() == kept.n_tokens == 2
+
+
+def test_totals_agree_with_prefix_counts(spark, vocabulary):
+    content = open(vocabulary, encoding="utf-8").read()
+    texts = [*TEXTS, None, " " * 2_000_000 + "x", "\n" * 70_000, "word" * 100_000, "a\u2003\u2003b \x1c\x1d c\x85"]
+    docs = spark.createDataFrame([(i % 9, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens string")
+    counter = PrefixCounter(content)
+    expected = sorted((i % 9, int(counter.steps(t or "").sum(dtype=np.int64))) for i, t in enumerate(texts))
+    assert sorted(map(tuple, token_totals(docs, content).collect())) == expected
+    assert token_totals(docs.limit(0), content).count() == 0
