@@ -13,8 +13,19 @@ from pyspark.sql import functions as F
 
 BUDGET = 1024
 _TURN, _SAYS, _END = "<|turn|>", "<|says|>", "<|end|>"
-_TOKENS = r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]"
-_MARK_TOKENS = 3
+_PIECES = r"[A-Za-z]{1,2}|[^A-Za-z ]| (?= )"
+_WIDE = r"[\x{800}-\x{10FFFF}]"
+_MARK_TOKENS = 18  # a turn's marks and role, spelled out as ordinary text
+
+
+def estimated_tokens(text: Column) -> Column:
+    """About how many byte-level BPE tokens a text takes, rather too many than too few.
+
+    Two letters count as a token, so does any other character but a single
+    blank; characters of three or more bytes count as three.  In prose that is
+    some 15% above the true count.
+    """
+    return F.regexp_count(text, F.lit(_PIECES)) + 2 * F.regexp_count(text, F.lit(_WIDE))
 
 
 def escaped(text: Column) -> Column:
@@ -28,8 +39,11 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def chat_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
-    """Format ``turns`` (conv_id, turn, role, text) as windows of about ``budget`` tokens.
+def chat_windows(turns: DataFrame, budget: int = BUDGET, text_tokens: Column | None = None) -> DataFrame:
+    """Format ``turns`` (conv_id, turn, role, text) as windows within ``budget`` tokens.
+
+    ``text_tokens`` is the length of a turn's text in tokens, where it is known
+    (NULL counts as 0); otherwise ``estimated_tokens`` of the escaped text.
 
     Returns one row per window: ``conv_id``, ``window`` (from 1), ``text``,
     ``loss_spans`` (start and length, in code points, of the text to train on) and
@@ -40,10 +54,11 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     NULL ``conv_id`` is one conversation.  Other columns are left out.
     """
     role, text = (F.coalesce(turns[c], F.lit("")) for c in ("role", "text"))
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).select(
+    length = estimated_tokens(escaped(text)) if text_tokens is None else F.coalesce(text_tokens, F.lit(0))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), length.alias("length")).select(
         "conv_id", "turn", "role", "text",
         F.concat(F.lit(_TURN), escaped(F.col("role")), F.lit(_SAYS)).alias("head"), escaped(F.col("text")).alias("body"),
-        (F.regexp_count("text", F.lit(_TOKENS)) + _MARK_TOKENS).cast("bigint").alias("tokens"),
+        (F.col("length") + _MARK_TOKENS).cast("bigint").alias("tokens"),
     )
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)

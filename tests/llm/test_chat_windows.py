@@ -1,8 +1,13 @@
 """Chat windows: exact round trip of conversations made up for the tests."""
 
+import os
 import random
 
-from shapetally.llm.chat_windows import chat_windows, conversation_digests, read_conversations
+import pytest
+from pyspark.sql import functions as F
+
+from shapetally.llm.chat_windows import BUDGET, chat_windows, conversation_digests, read_conversations
+from shapetally.llm.token_counts import shared_encoder
 
 
 def _rows():
@@ -34,7 +39,7 @@ def test_windows_repeat_system_and_history_within_budget(spark):
     assert len(windows) > 5
     for window in windows:
         assert window.text.startswith("<|turn|>system<|says|>be kind<|end|>")
-        assert 23 * (window.text.count("<|end|>") - 1) + 5 <= 200
+        assert 38 * (window.text.count("<|end|>") - 1) + 21 <= 200
     assert all(w.repeated_turns >= 2 for w in windows[1:]) and windows[0].repeated_turns == 0
 
 
@@ -46,12 +51,35 @@ def test_long_reply_keeps_its_question(spark):
     windows = chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert [w.repeated_turns for w in windows if w.conv_id == 1] == [0]
     (reply,) = [w for w in windows if w.conv_id == 2 and any(s.length == 600 for s in w.loss_spans)]
-    # 5 + 303 + 5 tokens leave room for three turns of 203.
+    # 21 + 318 + 21 tokens leave room for three turns of 218.
     assert reply.text.count("<|end|>") == 6 and reply.repeated_turns == 5 and "why so" in reply.text
     (after,) = [w for w in windows if w.conv_id == 2 and "and then" in w.text]
     assert "w " * 300 in after.text and len(after.loss_spans) == 1
 
 
+def test_windows_hold_their_budget_in_real_tokens(spark, data_dir):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = shared_encoder(file.read())
+    size = lambda text: len(encoder.encode_ordinary(text))
+    turns = spark.read.parquet(os.path.join(data_dir, "sf0.01", "conversations.parquet"))
+    windows = chat_windows(turns).collect()
+    assert len(windows) > turns.select("conv_id").distinct().count()
+    for window in windows:
+        system, *others = (size(turn) for turn in window.text.split("<|end|>")[:-1])
+        assert size(window.text) <= BUDGET or system + max(others, default=0) > BUDGET - 10
+
+
+def test_known_token_counts_decide(spark):
+    rows = [(1, i, "user" if i % 2 else "assistant", "x", 82) for i in range(1, 7)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, n_tokens int")
+    assert chat_windows(turns, 600, F.col("n_tokens")).count() == 1
+    windows = chat_windows(turns, 400, F.col("n_tokens")).orderBy("window").collect()
+    assert [w.text.count("<|end|>") - w.repeated_turns for w in windows] == [2, 2, 2]
+    assert all(w.text.count("<|end|>") <= 4 for w in windows) and windows[-1].repeated_turns == 2
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert conversation_digests(chat_windows(none)).count() == 0
