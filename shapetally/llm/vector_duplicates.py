@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found by searching a pruned neighbour graph.
 
 Vectors join the shards of their nearest centres, so shards overlap.  A label uses
-as many centres as its own vectors need.  Every
+as many centres as its own vectors need.  Where there are too few for that, each
+centre's vectors are split again, by the direction in which they lie from it.  Every
 shard links its vectors to near ones in clearly different directions (robust
 pruning), and the shards' adjacency lists are united.  Each vector then searches
 its own shard: from the medoid and itself, greedily towards closer vectors, and
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapetally.llm.components import connected_components
@@ -98,15 +99,20 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, le
             yield int(query), np.flatnonzero(row >= least)
 
 
-def _label_centres(heads: DataFrame) -> dict:
-    """How many centres each label needs; labels that fit one shard are left out."""
+def _label_shards(heads: DataFrame) -> dict:
+    """How many shards each label needs; labels that fit one are left out."""
     large = heads.groupBy("label").count().where(F.col("count") > SHARD_VECTORS).collect()
-    return {label: min(_MOST_CENTRES, partitions_for(rows, SHARD_VECTORS)) for label, rows in large}
+    return {label: partitions_for(rows, SHARD_VECTORS) for label, rows in large}
 
 
-def _centres(heads: DataFrame, wanted: int) -> np.ndarray:
-    """A random sample of up to ``wanted`` vectors, none close to another."""
-    sample = _matrix(pa.array([r[0] for r in heads.orderBy(F.xxhash64("row")).limit(wanted).select("vector").collect()]))
+def _sampled(heads: DataFrame, wanted: int, *seed: Column) -> np.ndarray:
+    """A random sample of up to ``wanted`` vectors, at most ``_MOST_CENTRES``."""
+    sample = heads.orderBy(F.xxhash64("row", *seed)).limit(min(wanted, _MOST_CENTRES)).select("vector")
+    return _matrix(pa.array([r[0] for r in sample.collect()]))
+
+
+def _spread_out(sample: np.ndarray) -> np.ndarray:
+    """Those unit vectors of ``sample`` that are not close to one before them."""
     chosen: list[int] = []
     for n in range(len(sample)):
         if not chosen or (sample[chosen] @ sample[n]).max() < 0.9:
@@ -114,29 +120,61 @@ def _centres(heads: DataFrame, wanted: int) -> np.ndarray:
     return sample[chosen]
 
 
-def _links(heads: DataFrame, centres: np.ndarray, needed: dict, overlap: int, least: float) -> DataFrame:
+def _directions(heads: DataFrame, centres: np.ndarray, wanted: int) -> np.ndarray:
+    """Up to ``wanted`` directions in which sampled vectors lie from their nearest centre."""
+    if wanted <= 1:
+        return centres[:1]
+    sample = _sampled(heads, wanted, F.lit("directions"))
+    away = sample - centres[(sample @ centres.T).argmax(axis=1)]
+    length = np.linalg.norm(away, axis=1)
+    away = away[length > 1e-6] / length[length > 1e-6, None]
+    return _spread_out(away) if len(away) else centres[:1]
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray, usable: np.ndarray, most: int) -> np.ndarray:
+    """Each vector's ``most`` nearest among its first ``usable`` centres, padded with -1."""
+    away = -(vectors @ centres.T)
+    away[np.arange(len(centres)) >= usable[:, None]] = np.inf
+    order = np.argsort(away, axis=1, kind="stable")[:, :most]
+    return np.where(np.arange(order.shape[1]) < usable[:, None], order, -1)
+
+
+def shard_places(
+    vectors: np.ndarray, shards: np.ndarray, centres: np.ndarray, directions: np.ndarray, overlap: int
+) -> np.ndarray:
+    """The shards each vector joins, its home first, padded with -1; its label has ``shards`` of them."""
+    usable = np.minimum(shards, len(centres))
+    parts = np.minimum(np.maximum(shards // usable, 1), len(directions))
+    places = []
+    for centre in _nearest(vectors, centres, usable, overlap).T:
+        part = _nearest(vectors - centres[centre], directions, parts, overlap)
+        places.append(np.where((centre[:, None] >= 0) & (part >= 0), centre[:, None] * len(directions) + part, -1))
+    return np.concatenate(places, axis=1)
+
+
+def _links(
+    heads: DataFrame, centres: np.ndarray, directions: np.ndarray, needed: dict, overlap: int, least: float
+) -> DataFrame:
     """What each shard finds on its linked rows.
 
-    A label's shards are those of the first ``needed`` centres, one if not given.
+    A label has about ``needed`` shards, one if not given.
 
     Returns ``row``; ``partners``, the rows linked with it there; ``near``, the
     same with every copy counted; and ``other``, a row of the same linked group.
     Sums over a row's shards count each link once.
     """
-    shared = heads.sparkSession.sparkContext.broadcast((centres, needed))
+    shared = heads.sparkSession.sparkContext.broadcast((centres, directions, needed))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres, needed = shared.value
+        centres, directions, needed = shared.value
         for batch in (b.slice(low, _ASSIGNED) for b in batches for low in range(0, len(b), _ASSIGNED)):
-            usable = np.minimum([needed.get(label, 1) for label in batch.column(1).to_pylist()], len(centres))
-            away = -(_matrix(batch.column(2)) @ centres.T)
-            away[np.arange(len(centres)) >= usable[:, None]] = np.inf
-            order = np.argsort(away, axis=1, kind="stable")[:, :overlap]
-            places = pa.array([row[:n] for row, n in zip(order.tolist(), usable)], pa.list_(pa.int64()))
+            shards = np.array([needed.get(label, 1) for label in batch.column(1).to_pylist()], np.int64)
+            joined = shard_places(_matrix(batch.column(2)), shards, centres, directions, overlap)
+            places = pa.array([row[row >= 0] for row in joined], pa.list_(pa.int64()))
             whole = pa.RecordBatch.from_arrays([*batch.columns, places], names=["row", "label", "vector", "copies", "places"])
-            for rank in range(order.shape[1]):
-                there = usable > rank
-                yield whole.filter(pa.array(there)).append_column("centre", pa.array(order[there, rank], pa.int64()))
+            for place in joined.T:
+                there = place >= 0
+                yield whole.filter(pa.array(there)).append_column("centre", pa.array(place[there], pa.int64()))
 
     def build(table: pa.Table) -> pa.Table:
         rows = table.column("row").to_numpy()
@@ -260,15 +298,17 @@ def vector_duplicates(
     lone = rows.select(F.col("id").alias(id_column), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     if not count:
         return lone
-    needed, overlap = _label_centres(heads), OVERLAP
-    centres = _centres(heads, max(needed.values(), default=1))
-    links = _links(heads, centres, needed, overlap, least)
-    while overlap < len(centres):
+    needed, overlap = _label_shards(heads), OVERLAP
+    most = max(needed.values(), default=1)
+    centres = _spread_out(_sampled(heads, most))
+    directions = _directions(heads, centres, most // len(centres))
+    links = _links(heads, centres, directions, needed, overlap, least)
+    while overlap < max(len(centres), len(directions)):
         recall = measured_recall(heads, links, least)
         if recall is not None and recall >= RECALL:
             break
         before, overlap = links, overlap * 2
-        links = _links(heads, centres, needed, overlap, least)
+        links = _links(heads, centres, directions, needed, overlap, least)
         if recall is None and average_recall(links, before) >= RECALL:
             break
 

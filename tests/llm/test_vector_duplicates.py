@@ -50,6 +50,20 @@ def test_large_label_is_spread_over_shards(spark, monkeypatch):
     assert max(s["count"] for s in shards) < 400 and sum(s.label > 0 for s in shards) == 39
 
 
+def test_few_centres_are_split_by_direction(spark, monkeypatch):
+    frames, store = {}, module.stored
+    monkeypatch.setattr(module, "stored", lambda df, label: frames.setdefault(label, store(df, label)) if label == "vector-shards" else store(df, label))
+    monkeypatch.setattr(module, "SHARD_VECTORS", 50)
+    monkeypatch.setattr(module, "_MOST_CENTRES", 5)
+    rng = np.random.default_rng(4)
+    pairs = np.repeat(rng.normal(size=(600, 16)), 2, axis=0) + rng.normal(size=(1200, 16)) * 0.01
+    rows = [(i, 0, v.tolist()) for i, v in enumerate(pairs)] + [(2000, 1, pairs[0].tolist())]
+    got = {r.vec_id: r for r in vector_duplicates(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).collect()}
+    assert np.mean([got[i].component_id == i - i % 2 and got[i].n_links == 1 for i in range(1200)]) > 0.9
+    assert got[2000].n_links == 0
+    assert frames["vector-shards"].where("label = 0").select("centre").distinct().count() > 15
+
+
 def test_recall_counts_vectors_not_links(spark):
     rng = np.random.default_rng(3)
     group = rng.normal(size=16) + rng.normal(size=(300, 16)) * 0.01
