@@ -100,6 +100,21 @@ class Audit:
         ]
 
 
+def audited_texts(texts: DataFrame, count: int = _AUDIT_TEXTS) -> list[str]:
+    """The distinct texts of the ``count`` rows with the lowest hashes (columns id, text_key, n_bytes, text).
+
+    Every partition offers ``count`` rows to the choice, so these are hashes
+    only; the texts are fetched once it is made.
+    """
+    short = texts.where(f"n_bytes <= {_AUDIT_BYTES}").select(F.xxhash64("id", "text_key", F.lit("audit")).alias("rank"), "text")
+    ranks = [r.rank for r in short.select("rank").orderBy("rank").limit(count).collect()]
+    if not ranks:
+        return []
+    # Copies of a row share its hash; only one of their texts is sent.
+    chosen = short.where(F.col("rank") <= ranks[-1]).groupBy("rank").agg(F.first("text").alias("text"))
+    return [r.text for r in chosen.collect()]
+
+
 def shortened_prefix(prefix: int, meetings: Iterable[tuple[int, int, int]], recall: float = RECALL) -> tuple[int, float | None]:
     """Shorten ``prefix`` until audited links meet often enough; returns it and the recall measured.
 
@@ -223,8 +238,7 @@ def near_duplicates(
         F.coalesce(docs[text_column], F.lit("")).alias("text"),
     )
     forest = Forest(TREES, matched_prefix(similarity))
-    sample = texts.where(f"n_bytes <= {_AUDIT_BYTES}").orderBy(F.xxhash64("id", "text_key", F.lit("audit")), "id", "text_key")
-    audit = Audit((r.text for r in sample.select("text").limit(_AUDIT_TEXTS).collect()), words, similarity, forest)
+    audit = Audit(audited_texts(texts), words, similarity, forest)
     signed = stored(_signatures(texts, words, forest, audit), "text-signatures")
     met = signed.select(F.explode("meetings").alias("met")).groupBy("met.audited", "met.shared").count()
     prefix, measured = shortened_prefix(forest.depth, map(tuple, met.collect()))
@@ -244,14 +258,13 @@ def near_duplicates(
     clusters = connected_components(met.where("a <> b")).select(F.col("node").alias("row"), F.col("component").alias("cluster"))
 
     # The clusters' texts, dealt into blocks; every pair of blocks is compared once.
-    wanted = heads.select("row", "copies", "id", "text_key", "n_bytes").join(clusters, "row")
-    bodies = texts.select(F.col("id").alias("own_id"), F.col("text_key").alias("own_key"), "text")
-    sizes = wanted.groupBy("cluster").agg(
+    clustered = heads.select("row", "copies", "id", "text_key", "n_bytes").join(clusters, "row")
+    sizes = clustered.groupBy("cluster").agg(
         F.ceil(F.greatest(F.count("*") / _BLOCK_TEXTS, F.sum("n_bytes") / _BLOCK_BYTES)).alias("blocks")
     )
-    fetched = bodies.join(
-        wanted, bodies.own_id.eqNullSafe(wanted.id) & (bodies.own_key == wanted.text_key)
-    ).join(sizes, "cluster")
+    wanted = clustered.join(sizes, "cluster")
+    bodies = texts.select(F.col("id").alias("own_id"), F.col("text_key").alias("own_key"), "text")
+    fetched = bodies.join(wanted, bodies.own_id.eqNullSafe(wanted.id) & (bodies.own_key == wanted.text_key))
     dealt = fetched.select("cluster", "row", "copies", "text", "blocks").withColumn(
         "block", F.pmod(F.xxhash64("row"), F.col("blocks"))
     )
