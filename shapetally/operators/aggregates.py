@@ -64,9 +64,12 @@ def by_submission(rows: DataFrame, submission_col: str = "submission_id") -> Dat
     """Hash rows by submission so every per-submission aggregate needs no shuffle.
 
     Ids are unique per submission, so no partition can hold more than its
-    share; the partition count is left to adaptive execution.
+    share.  The count is the session's ``spark.sql.shuffle.partitions`` and
+    stays so: adaptive execution would merge partitions by their compressed
+    size, while each aggregate of a task holds its rows uncompressed.
     """
-    return rows.repartition(F.col(submission_col))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, F.col(submission_col))
 
 
 def group_report(

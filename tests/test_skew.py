@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shapetally import schemas
+from shapetally.operators.aggregates import by_submission
 from shapetally.operators.filters import current_round
 
 SKEW_CONF = {
@@ -62,3 +63,10 @@ def test_hot_task_is_split(spark, skew_conf):
     assert qe.toRdd().count() == n
     plan = qe.executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_submission_partitions_are_not_merged(spark):
+    rows = spark.range(4000).select(F.col("id").alias("submission_id"))
+    parts = by_submission(rows).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert len(parts) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r["count"] for r in parts) == 4000 and max(r["count"] for r in parts) < 1000
