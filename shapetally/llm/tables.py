@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shapetally.session import new_run_dir
@@ -27,3 +30,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def partitions_for(rows: int, per_partition: int) -> int:
     """How many partitions hold ``rows`` at ``per_partition`` rows each."""
     return max(1, -(-int(rows) // int(per_partition)))
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``rows`` at a time, so that what a task derives from them stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapetally.llm.tables import partitions_for, stored
+from shapetally.llm.tables import in_slices, partitions_for, stored
 
 EXAMPLES = 8000
 NEIGHBOURS = 25
@@ -37,6 +37,7 @@ _COMMON_SHARE = 0.1
 _TEXTS_AT_ONCE = 64
 _SAME = 1e-9  # cosines this close count as equal
 _SUMS_AT_ONCE = 8
+_KEPT_WORDS = 50_000
 _WORDS = re.compile(r"\w+")
 
 
@@ -46,7 +47,11 @@ def word_terms(word: str) -> list[str]:
 
 
 class Vocabulary(dict):
-    """Maps a word to the numbers of its known terms."""
+    """Maps a word to the numbers of its known terms.
+
+    The words met first are kept with their numbers, as they include the
+    common ones; most others are rare and looked up anew.
+    """
 
     def __init__(self, terms: list[str]):
         super().__init__()
@@ -56,7 +61,9 @@ class Vocabulary(dict):
     def __missing__(self, word: str) -> list[int]:
         numbers = self._numbers
         if word in numbers:
-            self[word] = found = [numbers[t] for t in word_terms(word) if t in numbers]
+            found = [numbers[t] for t in word_terms(word) if t in numbers]
+            if len(self) < _KEPT_WORDS:
+                self[word] = found
             return found
         # Words outside the examples are too many to keep, and mostly seen once.
         if word[: _BEGINNINGS[0]] not in self._openings:
@@ -174,7 +181,7 @@ class ExampleIndex:
         inside = rows[terms] >= 0
         np.maximum.at(highest, (rows[terms[inside]], owner[inside] // _BLOCK), values[inside])
         prior = (blank.sum() + 0.1) / (len(blank) + 1)
-        index = cls(weights, ids[order], labels[order], starts, owner, values, rows, block_starts, highest, columns, common, prior)
+        index = cls(weights, ids[order], labels[order], starts, owner.astype(np.int32), values, rows, block_starts, highest, columns, common, prior)
         by_owner = np.argsort(owner, kind="stable")
         places = np.split(by_owner, np.cumsum(np.bincount(owner, minlength=len(ids)))[:-1]) if len(ids) else []
         near = index.nearest([(terms[at], values[at]) for at in places], NEIGHBOURS, leave_out=True)
@@ -298,7 +305,7 @@ def toxicity_scores(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's terms, and at the end how many of the task's texts hold each term."""
         vocabulary, seen, ids = shared_vocabulary(shared.value), np.zeros(size, np.int32), None
-        for batch in batches:
+        for batch in in_slices(batches):
             vectors, ids = [vocabulary.vector(text.as_py() or "") for text in batch.column(2)], batch.schema.types[0]
             for held, _ in vectors:
                 seen[held] += 1
@@ -323,7 +330,8 @@ def toxicity_scores(
     index = spark.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        shared_vocabulary.cache_clear()  # scoring needs the index only, and a process outlives its task
+        for batch in in_slices(batches):
             scored = list(index.value.score([(t.values.to_numpy(), c.values.to_numpy()) for t, c in zip(batch.column(2), batch.column(3))]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([s for s, _ in scored], pa.float64()), pa.array([e for _, e in scored], pa.list_(pa.int64()))],

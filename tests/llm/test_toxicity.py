@@ -6,9 +6,11 @@ All texts are made up for the tests; "grumble" words stand for toxic ones.
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shapetally.llm import jobs, toxicity
+from shapetally.llm.tables import in_slices
 from shapetally.llm.toxicity import toxicity_scores
 
 BAD = ["grumblest", "grumbling", "grumbles", "snarkify"]
@@ -51,6 +53,23 @@ def test_search_is_exact(monkeypatch):
         assert set(found) == set(np.flatnonzero((exact >= np.sort(exact)[-25] - 1e-9) & (exact > 0)))
 
 
+def test_vocabulary_keeps_few_words_but_knows_all():
+    words = sorted(f"w{n}" for n in range(60_000))
+    vocabulary = toxicity.Vocabulary(words)
+    for _ in range(2):
+        terms, counts = vocabulary.vector(" ".join([*words, *words[-5:]]))
+        assert terms.tolist() == list(range(60_000))
+        assert counts.tolist() == [1] * 59_995 + [2] * 5
+    assert 0 < len(vocabulary) <= 50_000
+
+
+def test_slices_hold_every_row_once():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(start, end))}) for start, end in ((0, 1300), (1300, 1300), (1300, 1812))]
+    slices = list(in_slices(iter(batches)))
+    assert [n for part in slices for n in part.column(0).to_pylist()] == list(range(1812))
+    assert max(part.num_rows for part in slices) <= 512
+
+
 def test_ids_never_decide_a_score(spark):
     texts = _texts(random.Random(2), 300)
     texts = [(n, text, label) for n, (_, text, label) in enumerate(texts + [(0, t, 1 - l) for _, t, l in texts[:150]])]
